@@ -48,6 +48,24 @@ def lower_keys(fields: Column) -> Column:
     return F.map_from_entries(entries)
 
 
+def explode_records(pages: DataFrame) -> DataFrame:
+    """One row per record occurrence of the given pages (no de-duplication).
+
+    Works on streams as well as on tables.
+    """
+    body = F.from_json("body", BODY_SCHEMA)
+    return pages.select(
+        "source_table", "request_day", "page_no", F.posexplode(body["records"]).alias("_i", "_r")
+    ).select(
+        "source_table",
+        "request_day",
+        "page_no",
+        (F.col("_i") + 1).alias("record_pos"),
+        F.col("_r.id").alias("record_id"),
+        lower_keys(F.col("_r.fields")).alias("fields"),
+    )
+
+
 def unwrap_pages(pages: DataFrame) -> DataFrame:
     """One row per record occurrence of the distinct pages.
 
@@ -55,16 +73,4 @@ def unwrap_pages(pages: DataFrame) -> DataFrame:
     the page), record_id (envelope id), fields (map from lower-cased field
     name to value text; JSON null stays a null value).
     """
-    body = F.from_json("body", BODY_SCHEMA)
-    return (
-        distinct_pages(pages)
-        .select("source_table", "request_day", "page_no", F.posexplode(body["records"]).alias("_i", "_r"))
-        .select(
-            "source_table",
-            "request_day",
-            "page_no",
-            (F.col("_i") + 1).alias("record_pos"),
-            F.col("_r.id").alias("record_id"),
-            lower_keys(F.col("_r.fields")).alias("fields"),
-        )
-    )
+    return explode_records(distinct_pages(pages))
