@@ -16,22 +16,29 @@ from eventloom.sources import read_table
 
 
 def tagged_visits(web: DataFrame) -> DataFrame:
-    """Identified web rows that carry a campaign tag, with the six tag columns.
+    """Identified web rows with ``tagged`` and the six tag columns.
 
     A row is tagged when its query string yields a tag (any ``utm_`` key) or
     its metadata has a member whose name starts with 'utm' and whose value is
-    not null; the query string wins a clash.
+    not null; the query string wins a clash. Untagged rows stay (with
+    ``tagged`` false) so that no filter on the parsed tags is pushed below the
+    parsing projection, which would parse every row twice.
     """
     e = enrich(web.where(F.col("user_id").isNotNull()).select("id", "user_id", "created_at", "metadata"))
     t = e.withColumn("utm", tag_map()).withColumn("_all", campaign_tags(F.col("utm"), F.col("meta")))
-    return t.where(F.size("_all") > 0).select(
-        "id", "user_id", "created_at", *[F.col("_all")[c].alias(c) for c in TAG_COLUMNS]
+    return t.select(
+        "id", "user_id", "created_at", (F.size("_all") > 0).alias("tagged"),
+        *[F.col("_all")[c].alias(c) for c in TAG_COLUMNS],
     )
 
 
-def first_touch(tagged: DataFrame) -> DataFrame:
-    """One row per user from their tagged visit first by created_at, then id."""
-    first = first_row_per_key(tagged, "user_id", ["created_at", "id"], TAG_COLUMNS)
+def first_touch(visits: DataFrame) -> DataFrame:
+    """One row per user from their tagged visit first by created_at, then id.
+
+    ``visits`` is the output of :func:`tagged_visits`; users without a tagged
+    visit give no row.
+    """
+    first = first_row_per_key(visits, "user_id", ["created_at", "id"], TAG_COLUMNS, where="tagged")
     return first.select("user_id", F.col("created_at").alias("visited_at"), *TAG_COLUMNS)
 
 
@@ -122,10 +129,8 @@ def campaign_first_touch_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def untagged_identified_users(spark: SparkSession, root: str) -> DataFrame:
     """Identified users with web visits but no tagged web visit."""
-    ev = read_table(spark, root, "event_store").where(is_web() & F.col("user_id").isNotNull())
-    e = enrich(ev.select("user_id", "created_at", "metadata")).withColumn("utm", tag_map())
-    tagged = F.size(campaign_tags(F.col("utm"), F.col("meta"))) > 0
-    per_user = e.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n_web"), F.min("created_at").alias("first_visit_at"), F.bool_or(tagged).alias("_t")
+    visits = tagged_visits(read_table(spark, root, "event_store").where(is_web()))
+    per_user = visits.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_web"), F.min("created_at").alias("first_visit_at"), F.bool_or("tagged").alias("_t")
     )
     return per_user.where(~F.col("_t")).select("user_id", "n_web", "first_visit_at")

@@ -141,9 +141,9 @@ def stream_first_touch_attribution(
     work = work or scratch_root(spark, "stream-attribution")
     history = spark.read.parquet(table_path(root, "attribution_store")).select("user_id").distinct()
     web_rows = stream_table(spark, root, "web_staged", files_per_batch=files_per_batch)
-    tagged = attr.tagged_visits(web_rows).join(history, "user_id", "left_anti")
-    best = F.min(F.struct(F.col("created_at").alias("visited_at"), "id", *TAG_COLUMNS)).alias("_b")
-    firsts = tagged.groupBy("user_id").agg(best).select(
+    visits = attr.tagged_visits(web_rows).join(history, "user_id", "left_anti")
+    best = F.min(F.when(F.col("tagged"), F.struct(F.col("created_at").alias("visited_at"), "id", *TAG_COLUMNS))).alias("_b")
+    firsts = visits.groupBy("user_id").agg(best).where(F.col("_b").isNotNull()).select(
         "user_id", "_b.visited_at", "_b.id", *[F.col(f"_b.{c}").alias(c) for c in TAG_COLUMNS]
     )
     q = (
