@@ -56,6 +56,8 @@ class FileTransport:
     """Responses saved as files, keyed by table, day and request offset."""
 
     def __init__(self, pages_dir: str):
+        if pages_dir.startswith("file:"):
+            pages_dir = urllib.parse.urlparse(pages_dir).path
         self.pages_dir = pages_dir.rstrip("/")
 
     def fetch(self, table: str, day: str, offset: str | None) -> tuple[int, str | None]:
@@ -159,6 +161,12 @@ class PagedRecordsSource(DataSource):
 
 
 def register(spark) -> None:
+    """Register the data source; its classes travel to the executors by value."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(PagedRecordsSource)
 
 
