@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.functions import json_object_map, mentions_utm, percent_decode, query_pairs, utm_pairs
+from eventloom.functions import json_object_map, mentions_utm, percent_decode, query_pairs, utc_date, utm_pairs
 from eventloom.schemas import EVENT_COLUMNS, TAG_COLUMNS
 from eventloom.sources import read_table
 
@@ -75,6 +75,29 @@ def metadata_members(df: DataFrame, keep=("id", "day")) -> DataFrame:
     )
 
 
+def key_inventory(events: DataFrame) -> DataFrame:
+    """Every top-level metadata key of valid metadata objects with row and day counts and clash flags.
+
+    Keys are counted once per row. The first aggregate is per (key, day), so
+    a key present in most rows costs one row per day and map task in the
+    shuffle; clash detection runs over the distinct keys only.
+    """
+    keys = events.select(
+        utc_date("created_at").alias("_day"),
+        F.explode(F.map_keys(json_object_map(F.col("metadata")))).alias("key"),
+    )
+    per_day = keys.groupBy("key", "_day").agg(F.count(F.lit(1)).alias("_n"))
+    per_key = per_day.groupBy("key").agg(F.sum("_n").cast("long").alias("n_rows"), F.count(F.lit(1)).alias("n_days"))
+    folded = per_key.groupBy(F.lower("key").alias("_lower")).agg(F.count(F.lit(1)).alias("_variants"))
+    return per_key.join(folded, F.lower(per_key["key"]) == folded["_lower"]).select(
+        "key",
+        "n_rows",
+        "n_days",
+        (F.col("_variants") > 1).alias("case_clash"),
+        F.lower("key").isin(EVENT_COLUMNS).alias("column_clash"),
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -129,6 +152,11 @@ def extract_page_search(spark: SparkSession, root: str) -> DataFrame:
     return e.select("id", "day", "page_search", F.col("has_page_search").alias("has_key"))
 
 
+def metadata_key_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Top-level metadata keys of stored events with counts and clash flags."""
+    return key_inventory(read_table(spark, root, "event_store").select("created_at", "metadata"))
+
+
 def flatten_metadata_long(spark: SparkSession, root: str) -> DataFrame:
     """Top-level metadata members of staged web events as key/value rows."""
     return metadata_members(_web(spark, root))
