@@ -19,6 +19,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventloom.functions import slugify
 from eventloom.plans import attribution as attr
 from eventloom.plans import ingest, metrics, quality, sequence, web
 from eventloom.plans.events import union_staged
@@ -37,16 +38,15 @@ class StopRequested(RuntimeError):
 
 def stage_from_pages(wh: Warehouse, pages: DataFrame, day: dt.date, *, allow_empty: bool = False) -> DataFrame:
     """Stage the saved pages of ``day``; broken records go to the quarantine table."""
-    records = unwrap_pages(pages.where(F.col("request_day") == F.lit(day))).checkpoint()
-    bad = ingest.quarantine(records)
-    wh.write_side(
-        "quarantine",
-        bad.select(F.regexp_replace(F.lower("source_table"), "[^a-z0-9]", "_").alias("source"), "request_day", "record_id", "reason")
-        .withColumnRenamed("request_day", "day"),
-        "source",
-        "day",
+    records = ingest.load_rule_breaks(unwrap_pages(pages.where(F.col("request_day") == F.lit(day)))).checkpoint()
+    bad = records.select(
+        slugify("source_table").alias("source"),
+        F.col("request_day").alias("day"),
+        "record_id",
+        F.explode("reasons").alias("reason"),
     )
-    clean = records.join(bad.select("source_table", "request_day", "record_id").distinct(), ["source_table", "request_day", "record_id"], "left_anti")
+    wh.write_side("quarantine", bad, "source", "day")
+    clean = records.where(F.size("reasons") == 0).drop("reasons")
     staged = ingest.stage(clean, lenient=True)
     if not allow_empty:
         counts = {r.source_table: r.n_records for r in ingest.record_counts(pages.where(F.col("request_day") == F.lit(day))).collect()}

@@ -51,8 +51,15 @@ def stage(records: DataFrame, *, lenient: bool = True) -> DataFrame:
     return staged.where(in_day(F.col("created_at"), F.col("day")))
 
 
-def quarantine(records: DataFrame) -> DataFrame:
-    """One row per record occurrence and broken load rule, with the rule as ``reason``."""
+def load_rule_breaks(records: DataFrame) -> DataFrame:
+    """Add ``reasons``: the load rules a record breaks (empty when it is loadable).
+
+    * ``bad_json``: metadata or event_properties present but not valid JSON;
+    * ``bad_time``: created_at null, absent or not an ISO 8601 instant;
+    * ``outside_day``: created_at outside the requested UTC day;
+    * ``missing_required``: id, ip_address, device_id or uuid absent or null,
+      or event_type for App events.
+    """
     f = F.col("fields")
     created = parse_instant(f["created_at"])
     bad_json = F.lit(False)
@@ -68,9 +75,13 @@ def quarantine(records: DataFrame) -> DataFrame:
         F.when(created.isNotNull() & ~in_day(created, F.col("request_day")), F.lit("outside_day")),
         F.when(missing, F.lit("missing_required")),
     )
-    return (
-        records.select("source_table", "request_day", "record_id", F.explode(reasons).alias("reason"))
-        .where(F.col("reason").isNotNull())
+    return records.withColumn("reasons", F.filter(reasons, lambda r: r.isNotNull()))
+
+
+def quarantine(records: DataFrame) -> DataFrame:
+    """One row per record occurrence and broken load rule, with the rule as ``reason``."""
+    return load_rule_breaks(records).select(
+        "source_table", "request_day", "record_id", F.explode("reasons").alias("reason")
     )
 
 
