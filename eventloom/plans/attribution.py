@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eventloom.functions import campaign_tags, day_start, in_day, is_web, utc_date
 from eventloom.operators import first_row_per_key
 from eventloom.plans.events import DEFAULT_DAY
-from eventloom.plans.web import enrich, tag_map
+from eventloom.plans.web import enrich, may_carry_tags, tag_map
 from eventloom.schemas import ATTRIBUTION_COLUMNS, TAG_COLUMNS
 from eventloom.sources import read_table
 
@@ -24,7 +24,10 @@ def tagged_visits(web: DataFrame) -> DataFrame:
     ``tagged`` false) so that no filter on the parsed tags is pushed below the
     parsing projection, which would parse every row twice.
     """
-    e = enrich(web.where(F.col("user_id").isNotNull()).select("id", "user_id", "created_at", "metadata"))
+    e = enrich(
+        web.where(F.col("user_id").isNotNull()).select("id", "user_id", "created_at", "metadata"),
+        only_if=may_carry_tags(),
+    )
     t = e.withColumn("utm", tag_map()).withColumn("_all", campaign_tags(F.col("utm"), F.col("meta")))
     return t.select(
         "id", "user_id", "created_at", (F.size("_all") > 0).alias("tagged"),

@@ -17,9 +17,27 @@ from eventloom.sources import read_table
 _VENTRIES = "array<struct<key:string,value:variant>>"
 
 
-def with_meta(df: DataFrame, source: str = "metadata") -> DataFrame:
-    """Add ``meta`` (top-level metadata members as a map), ``page_search`` and ``has_page_search``."""
-    return df.withColumn("meta", json_object_map(F.col(source))).select(
+def may_carry_tags(source: str = "metadata"):
+    """Cheap, exact pre-check: can this metadata text carry a campaign tag at all?
+
+    A tag needs the letters 'utm' in a decoded key or in page_search. JSON
+    text produces letters either literally or through a \\u escape, so a text
+    with neither 'utm' nor '\\u' cannot carry a tag and need not be parsed.
+    """
+    c = F.col(source)
+    return c.contains("utm") | c.contains("\\u")
+
+
+def with_meta(df: DataFrame, source: str = "metadata", *, only_if=None) -> DataFrame:
+    """Add ``meta`` (top-level metadata members as a map), ``page_search`` and ``has_page_search``.
+
+    With ``only_if`` (a boolean Column) rows where it is false get a null map
+    without being parsed.
+    """
+    meta = json_object_map(F.col(source))
+    if only_if is not None:
+        meta = F.when(only_if, meta)
+    return df.withColumn("meta", meta).select(
         "*",
         F.col("meta")["page_search"].alias("page_search"),
         F.coalesce(F.map_contains_key("meta", F.lit("page_search")), F.lit(False)).alias("has_page_search"),
@@ -31,9 +49,9 @@ def with_tags(df: DataFrame) -> DataFrame:
     return df.withColumn("tags", utm_pairs(F.col("page_search")))
 
 
-def enrich(df: DataFrame) -> DataFrame:
-    """Web events with ``meta``, ``page_search`` and ``tags`` added."""
-    return with_tags(with_meta(df))
+def enrich(df: DataFrame, *, only_if=None) -> DataFrame:
+    """Web events with ``meta``, ``page_search`` and ``tags`` added (see :func:`with_meta`)."""
+    return with_tags(with_meta(df, only_if=only_if))
 
 
 def tag_map(tags: str = "tags"):
