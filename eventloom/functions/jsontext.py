@@ -35,16 +35,24 @@ def json_field(text: Column | str, name: str) -> Column:
     return F.from_json(_col(text), f"struct<`{name}`:string>")[name]
 
 
+def _single_value(c: Column) -> Column:
+    # The variant parser stops after the first complete value; wrapping the
+    # text in brackets makes anything after that value an error or a second
+    # array element.
+    return F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+
+
 def normalize_json(text: Column | str) -> Column:
     """Canonical JSON text of the same value, or null when the text is not valid JSON.
 
-    Duplicate keys and NaN make a text invalid. Key order and spacing of the
-    result are Spark's own; the value is unchanged.
+    Duplicate keys, NaN and text after the value make a text invalid. Key
+    order and spacing of the result are Spark's own; the value is unchanged.
     """
-    return F.to_json(F.try_parse_json(_col(text)))
+    c = _col(text)
+    return F.when(_single_value(c), F.to_json(F.try_parse_json(c)))
 
 
 def is_valid_json(text: Column | str) -> Column:
     """True for valid JSON text, false for invalid text, null for null."""
     c = _col(text)
-    return F.when(c.isNotNull(), F.try_parse_json(c).isNotNull())
+    return F.when(c.isNotNull(), F.coalesce(_single_value(c), F.lit(False)) & F.try_parse_json(c).isNotNull())
