@@ -31,37 +31,37 @@ def batch_report(staged: DataFrame, expected: DataFrame, sources=(APP_SLUG, WEB_
     ``staged`` has the event columns, ``day`` and ``source`` (storage name);
     ``expected`` has source (storage name), column_name and not_null. Every
     day present is checked for every configured source. One aggregation
-    counts rows and non-null values of all columns per batch; a second finds
-    repeated ids.
+    counts rows and non-null values of all columns per batch (a few rows per
+    day); a second finds repeated ids. Everything after those two runs on
+    the small per-batch rows.
     """
-    days = staged.select("day").distinct()
-    pairs = days.select(F.explode(F.array(*[F.lit(s) for s in sources])).alias("source"), "day")
     counts = staged.groupBy("source", "day").agg(
         F.count(F.lit(1)).alias("_rows"), *[F.count(c).alias(f"_nn_{c}") for c in EVENT_COLUMNS]
     )
-    batches = pairs.join(counts, ["source", "day"], "left")
+    pairs = counts.select("day").distinct().select(
+        F.explode(F.array(*[F.lit(s) for s in sources])).alias("source"), "day"
+    )
+    batches = pairs.join(counts, ["source", "day"], "left").select(
+        "source",
+        "day",
+        F.coalesce("_rows", F.lit(0)).alias("_rows"),
+        F.map_from_arrays(
+            F.array(*[F.lit(c) for c in EVENT_COLUMNS]),
+            F.array(*[F.coalesce(f"_nn_{c}", F.lit(0)) for c in EVENT_COLUMNS]),
+        ).alias("_nn"),
+    )
     rows_check = batches.select(
         "source",
         "day",
         F.lit("rows").alias("check"),
         F.lit(None).cast("string").alias("column_name"),
-        F.coalesce("_rows", F.lit(0)).cast("long").alias("value"),
-        (F.coalesce("_rows", F.lit(0)) == 0).alias("failed"),
+        F.col("_rows").cast("long").alias("value"),
+        (F.col("_rows") == 0).alias("failed"),
     )
-    long = batches.select(
-        "source",
-        "day",
-        F.coalesce("_rows", F.lit(0)).alias("_rows"),
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.coalesce(f"_nn_{c}", F.lit(0)).alias("_nn")) for c in EVENT_COLUMNS])
-        ).alias("c"),
-    ).select("source", "day", "_rows", "c.column_name", "c._nn")
     exp = expected.select("source", "column_name", "not_null").distinct()
-    per_col = (
-        batches.select("source", "day", F.coalesce("_rows", F.lit(0)).alias("_rows"))
-        .join(exp, "source")
-        .join(long.drop("_rows"), ["source", "day", "column_name"], "left")
-        .select("source", "day", "column_name", "not_null", "_rows", F.coalesce("_nn", F.lit(0)).alias("_nn"))
+    per_col = batches.join(exp, "source").select(
+        "source", "day", "column_name", "not_null", "_rows",
+        F.coalesce(F.col("_nn")[F.col("column_name")], F.lit(0)).alias("_nn"),
     )
     absent = per_col.where(F.col("_nn") == 0).select(
         "source", "day", F.lit("absent_column").alias("check"), "column_name",
