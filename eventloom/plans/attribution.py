@@ -15,7 +15,7 @@ from eventloom.schemas import ATTRIBUTION_COLUMNS, TAG_COLUMNS
 from eventloom.sources import read_table
 
 
-def tagged_visits(web: DataFrame) -> DataFrame:
+def tagged_visits(web: DataFrame, tags=TAG_COLUMNS) -> DataFrame:
     """Identified web rows with ``tagged`` and the six tag columns.
 
     A row is tagged when its query string yields a tag (any ``utm_`` key) or
@@ -31,18 +31,19 @@ def tagged_visits(web: DataFrame) -> DataFrame:
     t = e.withColumn("utm", tag_map()).withColumn("_all", campaign_tags(F.col("utm"), F.col("meta")))
     return t.select(
         "id", "user_id", "created_at", (F.size("_all") > 0).alias("tagged"),
-        *[F.col("_all")[c].alias(c) for c in TAG_COLUMNS],
+        *[F.col("_all")[c].alias(c) for c in tags],
     )
 
 
-def first_touch(visits: DataFrame) -> DataFrame:
+def first_touch(visits: DataFrame, tags=TAG_COLUMNS) -> DataFrame:
     """One row per user from their tagged visit first by created_at, then id.
 
-    ``visits`` is the output of :func:`tagged_visits`; users without a tagged
-    visit give no row.
+    ``visits`` is the output of :func:`tagged_visits` with the same ``tags``
+    (the output tag columns; any tag qualifies a visit); users without a
+    tagged visit give no row.
     """
-    first = first_row_per_key(visits, "user_id", ["created_at", "id"], TAG_COLUMNS, where="tagged")
-    return first.select("user_id", F.col("created_at").alias("visited_at"), *TAG_COLUMNS)
+    first = first_row_per_key(visits, "user_id", ["created_at", "id"], list(tags), where="tagged")
+    return first.select("user_id", F.col("created_at").alias("visited_at"), *tags)
 
 
 def new_attributions(web_batch: DataFrame, history: DataFrame, day: dt.date) -> DataFrame:

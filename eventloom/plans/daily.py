@@ -126,7 +126,7 @@ def seeded_warehouse(spark: SparkSession, root: str, name: str) -> Warehouse:
     return wh
 
 
-def _staged_days(staged: DataFrame) -> list[dt.date]:
+def staged_days(staged: DataFrame) -> list[dt.date]:
     return sorted(r.day for r in staged.select("day").distinct().collect())
 
 
@@ -171,14 +171,14 @@ def backfill_range(spark: SparkSession, root: str) -> DataFrame:
     """The attribution table after running every staged day in ascending order."""
     staged = union_staged(read_table(spark, root, "app_staged"), read_table(spark, root, "web_staged"), with_source=True)
     wh = seeded_warehouse(spark, root, "backfill")
-    backfill(wh, staged, _staged_days(staged))
+    backfill(wh, staged, staged_days(staged))
     return _public_attribution(wh)
 
 
 def resume_backfill(spark: SparkSession, root: str, stop_at: str = "attribution", stop_on_call: int = 4) -> DataFrame:
     """A backfill interrupted in the middle of a day and restarted; returns the final attribution table."""
     staged = union_staged(read_table(spark, root, "app_staged"), read_table(spark, root, "web_staged"), with_source=True)
-    days = _staged_days(staged)
+    days = staged_days(staged)
     wh = seeded_warehouse(spark, root, "resume")
     calls = {"n": 0}
 

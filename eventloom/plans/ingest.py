@@ -25,12 +25,14 @@ def conform(records: DataFrame, columns=EVENT_COLUMNS) -> DataFrame:
     return records.select("*", *[F.col("fields")[c].alias(c) for c in columns])
 
 
-def stage(records: DataFrame, *, lenient: bool = True) -> DataFrame:
+def stage(records: DataFrame, *, lenient: bool = True, compat: bool = False) -> DataFrame:
     """Staged event rows of the records that fall inside their requested day.
 
     JSON columns keep the same value in canonical form; with ``lenient`` text
     that is not valid JSON is kept unchanged, otherwise it becomes null (the
-    caller is expected to have failed the batch before).
+    caller is expected to have failed the batch before). ``compat`` applies
+    the original extraction window, which excludes an event at exactly
+    midnight.
     """
     conformed = conform(records)
     created = parse_instant(F.col("created_at"))
@@ -48,7 +50,7 @@ def stage(records: DataFrame, *, lenient: bool = True) -> DataFrame:
         F.col("request_day").alias("day"),
         *cols,
     )
-    return staged.where(in_day(F.col("created_at"), F.col("day")))
+    return staged.where(in_day(F.col("created_at"), F.col("day"), strict_start=compat))
 
 
 def load_rule_breaks(records: DataFrame) -> DataFrame:
