@@ -73,10 +73,19 @@ def run_staged_day(
     day: dt.date,
     *,
     rebuild_sequence: bool = True,
+    incremental_sequence: bool = False,
     stop: Callable[[str], None] | None = None,
 ) -> None:
-    """Steps of the daily run after staging: parse, load, metrics, attribution, sequence, mark done."""
+    """Steps of the daily run after staging: parse, load, metrics, attribution, sequence, mark done.
+
+    With ``incremental_sequence`` only the chains of users with rows added or
+    removed by the load are rebuilt (and only their buckets rewritten);
+    otherwise the sequence table is rebuilt in full when ``rebuild_sequence``.
+    """
     stop = stop or (lambda step: None)
+    affected = None
+    if incremental_sequence:
+        affected = sequence.affected_users(wh.events(), staged_day, day).checkpoint()
     web_day = staged_day.where(F.col("source") == WEB_SLUG)
     parsed = web.enrich(web_day.select(*EVENT_COLUMNS, "day")).select(*EVENT_COLUMNS, "day", "meta", web.tag_map().alias("utm"))
     wh.write_side("web_parsed", parsed, "day")
@@ -90,7 +99,9 @@ def run_staged_day(
     new = attr.new_attributions(web_day, history, day)
     wh.replace_attribution_day(new, day)
     stop("attribution")
-    if rebuild_sequence:
+    if affected is not None:
+        wh.refresh_sequence(affected, sequence.sequence(wh.events().join(affected, "user_id", "left_semi")))
+    elif rebuild_sequence:
         wh.write_sequence(sequence.sequence(wh.events()))
     wh.mark_done(day)
 
@@ -146,14 +157,19 @@ def staged_roundtrip(spark: SparkSession, root: str, day: dt.date = dt.date(2025
 
 
 def run_day(spark: SparkSession, root: str) -> DataFrame:
-    """One daily run for the first day of the saved pages; returns row counts of the tables after it."""
+    """One daily run for the first day of the saved pages; returns row counts of the tables after it.
+
+    The warehouse is seeded with the stored tables (and their sequence);
+    the day then refreshes only the chains of users it touches.
+    """
     pages = read_table(spark, root, "api_pages")
     day = pages.agg(F.min("request_day")).first()[0]
     wh = seeded_warehouse(spark, root, "run-day")
     staged = stage_from_pages(wh, pages, day)
     expected = quality.expected_columns(read_table(spark, root, "source_columns"))
     check_batch(wh, staged, expected, day, stop_on_failure=True)
-    run_staged_day(wh, staged, day)
+    wh.write_sequence(sequence.sequence(wh.events()))
+    run_staged_day(wh, staged, day, incremental_sequence=True)
     counts = [
         wh.events().select(F.lit("event").alias("table_name")),
         wh.sequence().select(F.lit("event_sequence").alias("table_name")),

@@ -174,6 +174,26 @@ class Warehouse:
         else:
             _dynamic(rows.where(F.col("bucket").isin(buckets)), self.path("event_sequence"), "bucket")
 
+    def refresh_sequence(self, affected: DataFrame, rebuilt: DataFrame) -> None:
+        """Replace the chains of ``affected`` users by ``rebuilt``, rewriting only their buckets.
+
+        Rows of other users in those buckets are carried over unchanged. The
+        new bucket contents are checkpointed before the overwrite because
+        they are read from the same table.
+        """
+        users = affected.select("user_id").distinct().withColumn("bucket", user_bucket())
+        buckets = sorted(r.bucket for r in users.select("bucket").distinct().collect())
+        if not buckets:
+            return
+        kept = (
+            self.sequence()
+            .where(F.col("bucket").isin(buckets))
+            .join(users.select("user_id"), "user_id", "left_anti")
+            .select("id", "user_id", "previous_id", "next_id")
+        )
+        rows = kept.unionByName(rebuilt.select("id", "user_id", "previous_id", "next_id")).checkpoint()
+        self.write_sequence(rows, buckets=buckets)
+
     def mark_done(self, day: dt.date) -> None:
         row = self.spark.createDataFrame([(dt.datetime.now(dt.timezone.utc), day)], RUNS_SCHEMA)
         _dynamic(row, self.path("_runs"), "day")

@@ -63,3 +63,18 @@ def test_backfill_equals_day_by_day_and_restart(spark):
     for step, call in [("attribution", 3), ("events", 1)]:
         got = daily.resume_backfill(spark, folder, stop_at=step, stop_on_call=call)
         assert_same_rows(got.collect(), expected)
+
+
+def test_incremental_sequence_equals_full_rebuild(spark, scratch):
+    from eventloom.plans import sequence
+
+    folder = data_dir("odd")
+    wh = Warehouse(spark, scratch)
+    store = spark.read.parquet(f"{folder}/event_store.parquet")
+    wh.import_tables(store, spark.read.parquet(f"{folder}/attribution_store.parquet"), spark.read.parquet(f"{folder}/metrics_store.parquet"))
+    wh.write_sequence(sequence.sequence(wh.events()))
+    day_batch = staged(spark, folder).where(F.col("day") == F.lit(DAY))
+    wh.write_staged(day_batch)
+    daily.run_staged_day(wh, wh.staged().where(F.col("day") == F.lit(DAY)), DAY, incremental_sequence=True)
+    full = sequence.sequence(events.replace_day(store, day_batch, DAY))
+    assert_same_rows(wh.sequence().drop("bucket").collect(), full.collect())
