@@ -1,0 +1,21 @@
+"""Spread CPU-heavy row work over the cluster when the input has too few splits."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` itself, or ``df`` repartitioned to the default parallelism when it has fewer partitions.
+
+    A table stored as one large row group is scanned by one task; parsing its
+    rows (JSON, query strings) would then use one core. Large inputs already
+    have more splits than cores and are returned unchanged, so no shuffle is
+    added where the scan is parallel. Streams are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.functions import json_object_map, mentions_utm, percent_decode, query_pairs, utc_date, utm_pairs
+from eventloom.operators import spread
 from eventloom.schemas import EVENT_COLUMNS, TAG_COLUMNS
 from eventloom.sources import read_table
 
@@ -37,7 +38,7 @@ def with_meta(df: DataFrame, source: str = "metadata", *, only_if=None) -> DataF
     meta = json_object_map(F.col(source))
     if only_if is not None:
         meta = F.when(only_if, meta)
-    return df.withColumn("meta", meta).select(
+    return spread(df).withColumn("meta", meta).select(
         "*",
         F.col("meta")["page_search"].alias("page_search"),
         F.coalesce(F.map_contains_key("meta", F.lit("page_search")), F.lit(False)).alias("has_page_search"),
