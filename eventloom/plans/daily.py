@@ -45,7 +45,7 @@ def stage_from_pages(wh: Warehouse, pages: DataFrame, day: dt.date, *, allow_emp
         "record_id",
         F.explode("reasons").alias("reason"),
     )
-    wh.write_side("quarantine", bad, "source", "day")
+    wh.replace_day_folder("quarantine", bad, day, "source")
     clean = records.where(F.size("reasons") == 0).drop("reasons")
     staged = ingest.stage(clean, lenient=True)
     if not allow_empty:
@@ -53,14 +53,14 @@ def stage_from_pages(wh: Warehouse, pages: DataFrame, day: dt.date, *, allow_emp
         empty = [s for s, n in counts.items() if n == 0]
         if empty:
             raise BatchCheckFailed(f"no records for {empty} on {day}")
-    wh.write_staged(staged)
+    wh.replace_staged_day(staged, day)
     return wh.staged().where(F.col("day") == F.lit(day))
 
 
 def check_batch(wh: Warehouse, staged: DataFrame, expected: DataFrame, day: dt.date, *, stop_on_failure: bool) -> None:
     """Write the quality report beside the batch; raise when a check failed and stopping is asked for."""
     report = quality.batch_report(staged, expected).checkpoint()
-    wh.write_side("validation", report, "source", "day")
+    wh.replace_day_folder("validation", report, day, "source")
     if stop_on_failure:
         failed = report.where("failed").select("source", "check", "column_name").limit(20).collect()
         if failed:
@@ -88,7 +88,7 @@ def run_staged_day(
         affected = sequence.affected_users(wh.events(), staged_day, day).checkpoint()
     web_day = staged_day.where(F.col("source") == WEB_SLUG)
     parsed = web.enrich(web_day.select(*EVENT_COLUMNS, "day")).select(*EVENT_COLUMNS, "day", "meta", web.tag_map().alias("utm"))
-    wh.write_side("web_parsed", parsed, "day")
+    wh.replace_day_folder("web_parsed", parsed, day)
     stop("parsed")
     touched = wh.replace_event_day(staged_day.select(*EVENT_COLUMNS), day)
     stop("events")
@@ -119,7 +119,7 @@ def backfill(
         if day in done:
             continue
         batch = staged.where(F.col("day") == F.lit(day)).checkpoint()
-        wh.write_staged(batch)
+        wh.replace_staged_day(batch, day)
         run_staged_day(wh, wh.staged().where(F.col("day") == F.lit(day)), day, rebuild_sequence=False, stop=stop)
         if stop:
             stop(f"done {day}")

@@ -2,10 +2,13 @@
 
 Layout (all Parquet):
 
-* ``staged/source=<slug>/day=<batch day>``: staged batches, replaced per (source, day).
-* ``quarantine/source=<slug>/day=<batch day>``: records that broke a load rule.
-* ``validation/source=<slug>/day=<batch day>``: the quality report of each batch.
+* ``staged/day=<batch day>/source=<slug>``: staged batches.
+* ``quarantine/day=<batch day>/source=<slug>``: records that broke a load rule.
+* ``validation/day=<batch day>/source=<slug>``: the quality report of each batch.
 * ``web_parsed/day=<batch day>``: web events with metadata and tag maps.
+
+A daily run replaces the whole ``day=D`` folder of each of these, so a
+rerun that finds fewer rows (or none) leaves nothing stale behind.
 * ``event/day=<UTC date of created_at>/load_day=<batch day>``: the event table.
 * ``attribution/visit_day=<UTC date of visited_at>/load_day=<batch day>``.
 * ``event_metrics/date=<date>``: one row per date.
@@ -29,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventloom.functions import utc_date
-from eventloom.schemas import ATTRIBUTION_COLUMNS, ATTRIBUTION_SCHEMA, EVENT_COLUMNS, EVENT_SCHEMA, METRICS_SCHEMA, SEQUENCE_SCHEMA, STAGED_SCHEMA
+from eventloom.schemas import ATTRIBUTION_COLUMNS, ATTRIBUTION_SCHEMA, EVENT_COLUMNS, EVENT_SCHEMA, METRICS_SCHEMA, SEQUENCE_SCHEMA
 from eventloom.sources import read_or_empty
 
 SEQUENCE_BUCKETS = 64
@@ -43,7 +46,7 @@ EVENT_TABLE_SCHEMA = _with(EVENT_SCHEMA, T.StructField("day", T.DateType()), T.S
 ATTRIBUTION_TABLE_SCHEMA = _with(
     ATTRIBUTION_SCHEMA, T.StructField("visit_day", T.DateType()), T.StructField("load_day", T.DateType())
 )
-STAGED_TABLE_SCHEMA = _with(STAGED_SCHEMA, T.StructField("source", T.StringType()))
+STAGED_TABLE_SCHEMA = T.StructType([*EVENT_SCHEMA.fields, T.StructField("day", T.DateType()), T.StructField("source", T.StringType())])
 SEQUENCE_TABLE_SCHEMA = _with(SEQUENCE_SCHEMA, T.StructField("bucket", T.IntegerType()))
 RUNS_SCHEMA = T.StructType([T.StructField("finished_at", T.TimestampType()), T.StructField("day", T.DateType())])
 
@@ -129,12 +132,16 @@ class Warehouse:
         _static(metrics.select("nb_app_events", "nb_web_events", "date"), self.path("event_metrics"), "date")
 
     def write_staged(self, staged: DataFrame) -> None:
-        """Replace the (source, day) partitions present in ``staged``."""
-        _dynamic(staged.select(*EVENT_COLUMNS, "source", "day"), self.path("staged"), "source", "day")
+        """Replace the (day, source) partitions present in ``staged`` (several days at once)."""
+        _dynamic(staged.select(*EVENT_COLUMNS, "day", "source"), self.path("staged"), "day", "source")
+
+    def replace_staged_day(self, staged: DataFrame, day: dt.date) -> None:
+        """Replace the staged batches of ``day`` (all sources) by the rows of ``staged``."""
+        self.replace_day_folder("staged", staged.select(*EVENT_COLUMNS, "source"), day, "source")
 
-    def write_side(self, table: str, df: DataFrame, *cols: str) -> None:
-        """Replace the partitions of a side table (quarantine, validation, web_parsed)."""
-        _dynamic(df, self.path(table), *cols)
+    def replace_day_folder(self, table: str, df: DataFrame, day: dt.date, *cols: str) -> None:
+        """Replace the folder ``<table>/day=<day>`` by ``df`` (without its day column)."""
+        _static(df.drop("day"), f"{self.path(table)}/day={_date_dir(day)}", *cols)
 
     def replace_event_day(self, batch: DataFrame, day: dt.date) -> list[dt.date]:
         """Delete ``[day, day + 1)`` from the event table and insert the batch as one load.
