@@ -14,8 +14,9 @@ Options:
 
 * ``tables``: comma-separated table names; ``days``: comma-separated ISO dates.
 * ``base_url`` and ``token`` for HTTP. Each request asks for records created
-  on the day (``IS_AFTER``/``IS_BEFORE`` on ``CREATED_AT``) and passes the
-  cursor as ``offset``. The token is sent as a bearer header and never logged.
+  in ``[day, day + 1)`` (a filter formula on ``CREATED_AT``) and passes the
+  cursor as ``offset``. The token is sent as a bearer header and never logged;
+  records outside the day are dropped again after the scan in any case.
 * ``pages_dir`` instead of ``base_url``: read responses from files, laid out
   as ``<pages_dir>/source_table=<slug>/request_day=<day>/key=<md5 of offset>/``
   (one JSON body per line; the first page's offset is the empty string).
@@ -86,7 +87,8 @@ class HttpTransport:
 
     def fetch(self, table: str, day: str, offset: str | None) -> tuple[int, str | None]:
         start = dt.date.fromisoformat(day)
-        formula = 'AND(IS_AFTER(CREATED_AT, "{}"), IS_BEFORE(CREATED_AT, "{}"))'.format(
+        # [day, day + 1): NOT(IS_BEFORE(...)) keeps an event at exactly midnight.
+        formula = 'AND(NOT(IS_BEFORE(CREATED_AT, "{}")), IS_BEFORE(CREATED_AT, "{}"))'.format(
             start.isoformat(), (start + dt.timedelta(days=1)).isoformat()
         )
         params = {"filterByFormula": formula}
