@@ -48,6 +48,11 @@ def link_chain(
         .repartitionByRange(n, F.col(key), *order_cols)
         .withColumn("_slice", F.spark_partition_id())
     )
+    # Both branches below must see the same slices. Spark reuses the one
+    # range exchange they share; if exchange reuse is switched off, the
+    # sliced rows are materialised once instead.
+    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
+        sliced = sliced.checkpoint()
     local = Window.partitionBy(key, "_slice").orderBy(*order_cols)
     within = sliced.select(
         "*",
