@@ -2,26 +2,90 @@
 
 A plain ``lag``/``lead`` window partitioned by the key sends every row of a
 key to one task; a single user holding a large share of all events would then
-be sorted by one core. Instead the rows are range-partitioned on the full
-ordering ``(key, order...)``, so a hot key is cut into several contiguous
-slices of bounded size. Links and positions are computed inside each
-``(key, slice)`` group, and a small per-slice summary (at most one row per key
-and slice, so at most ``keys + slices`` rows) stitches the slices together.
+be sorted by one core. Instead each row gets a *slice*: 0 for ordinary keys,
+and for a hot key (more rows than a fair share ``total / slices``) the
+consecutive time range its row falls in, so that a hot key is cut into
+contiguous pieces of about a fair share each. Links and positions are
+computed by a window over ``(key, slice)`` (one shuffle of the rows), and a
+small per-slice summary stitches the pieces of a hot key together.
+
+Slices come from two small aggregates: per-key row counts and time bounds
+(hot keys are at most ``slices`` keys), and row counts per fine time bucket
+of each hot key (at most ``32 * slices`` buckets in all). Both are broadcast
+with that proven bound. Fine buckets are merged into slices by running
+counts, so a slice exceeds the fair share only when one fine bucket of a hot
+key (1/16 of a fair share of its time range) holds more rows than that.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Fine time buckets per fair share of a hot key's rows.
+FINE_PER_SLICE = 16
 
 
 def _slice_count(df: DataFrame, slices: int | None) -> int:
     if slices:
         return slices
-    conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    return max(int(conf), 1)
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+
+
+def _as_long(df: DataFrame, name: str) -> Column:
+    dtype = df.schema[name].dataType
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(F.col(name).cast("timestamp"))
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(F.col(name)).cast("long")
+    return F.col(name).cast("long")
+
+
+def with_slices(df: DataFrame, key: str, order: Sequence[str], *, slices: int | None = None) -> DataFrame:
+    """``df`` (rows with a non-null key) plus ``_slice``: 0, or the piece of a hot key the row belongs to."""
+    n = _slice_count(df, slices)
+    base = df.where(F.col(key).isNotNull())
+    pos = _as_long(df, order[0])
+    total = base.count()
+    share = max(-(-total // n), 1)
+    hot = (
+        base.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_c"), F.min(pos).alias("_lo"), F.max(pos).alias("_hi"))
+        .where(F.col("_c") > share)
+        .select(
+            key,
+            "_lo",
+            (F.lit(FINE_PER_SLICE) * F.ceil(F.col("_c") / F.lit(share))).cast("long").alias("_nf"),
+            ((F.col("_hi") - F.col("_lo") + 1) / (F.lit(FINE_PER_SLICE) * F.ceil(F.col("_c") / F.lit(share)))).alias("_w"),
+        )
+    )
+    # At most `n` keys have more than a fair share of the rows.
+    hot = F.broadcast(hot)
+    fine = F.least(F.floor((pos - F.col("_lo")) / F.col("_w")), F.col("_nf") - 1).cast("long")
+    fine_counts = (
+        base.select(key, pos.alias("_p"))
+        .join(hot, key)
+        .groupBy(key, F.least(F.floor((F.col("_p") - F.col("_lo")) / F.col("_w")), F.col("_nf") - 1).cast("long").alias("_fine"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    running = Window.partitionBy(key).orderBy("_fine").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # One row per non-empty fine bucket of a hot key: at most 32 * n rows.
+    fine_to_slice = F.broadcast(
+        fine_counts.select(
+            key,
+            "_fine",
+            (F.floor((F.sum("_n").over(running) - F.col("_n")) / F.lit(share)) + 1).cast("int").alias("_slice"),
+        )
+    )
+    with_fine = base.join(hot, key, "left").withColumn("_fine", F.when(F.col("_lo").isNotNull(), fine))
+    return (
+        with_fine.join(fine_to_slice, [key, "_fine"], "left")
+        .withColumn("_slice", F.coalesce(F.col("_slice"), F.lit(0)))
+        .drop("_lo", "_nf", "_w", "_fine")
+    )
 
 
 def link_chain(
@@ -33,26 +97,17 @@ def link_chain(
     slices: int | None = None,
     positions: bool = False,
 ) -> DataFrame:
-    """Add ``previous_<id>``/``next_<id>`` style links along ``order`` within ``key``.
+    """Add ``previous_id`` and ``next_id`` along ``order`` within ``key``.
 
-    Adds ``previous_id`` and ``next_id`` (ids of the neighbouring rows of the
-    same key, null at the ends). With ``positions=True`` it also adds
-    ``position`` (1-based place in the chain) and ``chain_length``.
-    Rows with a null key are removed. Rows equal in all order columns and the
-    id are interchangeable. Every input row yields one output row.
+    ``previous_id``/``next_id`` hold ``id_col`` of the neighbouring rows of
+    the same key (null at the ends). With ``positions=True`` it also adds
+    ``position`` (1-based place in the chain) and ``chain_length``. Rows with
+    a null key are removed. Rows equal in all order columns are
+    interchangeable. Every input row yields one output row. The first order
+    column must be a timestamp, date or number (it defines the time slices).
     """
-    n = _slice_count(df, slices)
     order_cols = [F.col(c) for c in order]
-    sliced = (
-        df.where(F.col(key).isNotNull())
-        .repartitionByRange(n, F.col(key), *order_cols)
-        .withColumn("_slice", F.spark_partition_id())
-    )
-    # Both branches below must see the same slices. Spark reuses the one
-    # range exchange they share; if exchange reuse is switched off, the
-    # sliced rows are materialised once instead.
-    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
-        sliced = sliced.checkpoint()
+    sliced = with_slices(df, key, order, slices=slices)
     local = Window.partitionBy(key, "_slice").orderBy(*order_cols)
     within = sliced.select(
         "*",
@@ -86,7 +141,5 @@ def link_chain(
         out = out.withColumn("position", (F.col("_before") + F.col("_rn")).cast("long")).withColumn(
             "chain_length", F.col("_total").cast("long")
         )
-    helper = [
-        "_slice", "_prev", "_next", "_rn", "_n", "_prev_slice_last", "_next_slice_first", "_before", "_total",
-    ]
+    helper = ["_slice", "_prev", "_next", "_rn", "_n", "_prev_slice_last", "_next_slice_first", "_before", "_total"]
     return out.drop(*helper)

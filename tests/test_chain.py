@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from eventloom.operators import link_chain
+from eventloom.operators.chain import with_slices
 from tests.compare import assert_same_rows
 
 
@@ -41,6 +42,9 @@ def test_links_and_positions_match_window(spark, slices):
 
 def test_hot_key_is_split_across_slices(spark):
     df = spark.createDataFrame(rows(3000, 1), "id string, user_id string, t int")
-    sliced = df.where("user_id = 'hot'").repartitionByRange(16, "user_id", "t", "id")
-    used = sliced.select(F.spark_partition_id().alias("p")).distinct().count()
-    assert used > 4
+    sliced = with_slices(df, "user_id", ["t", "id"], slices=16)
+    sizes = {r._slice: r["count"] for r in sliced.where("user_id = 'hot'").groupBy("_slice").count().collect()}
+    share = -(-sliced.count() // 16)
+    assert len(sizes) > 4 and 0 not in sizes
+    assert max(sizes.values()) <= 2 * share
+    assert sliced.where("user_id != 'hot'").where("_slice != 0").count() == 0
