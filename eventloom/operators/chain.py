@@ -7,14 +7,16 @@ and for a hot key (more rows than a fair share ``total / slices``) the
 consecutive time range its row falls in, so that a hot key is cut into
 contiguous pieces of about a fair share each. Links and positions are
 computed by a window over ``(key, slice)`` (one shuffle of the rows), and a
-small per-slice summary stitches the pieces of a hot key together.
+small per-slice summary of the hot keys stitches their pieces together.
 
-Slices come from two small aggregates: per-key row counts and time bounds
-(hot keys are at most ``slices`` keys), and row counts per fine time bucket
-of each hot key (at most ``32 * slices`` buckets in all). Both are broadcast
-with that proven bound. Fine buckets are merged into slices by running
-counts, so a slice exceeds the fair share only when one fine bucket of a hot
-key (1/16 of a fair share of its time range) holds more rows than that.
+Slices come from two small aggregates that reach the driver with a proven
+bound: the hot keys with their time bounds (at most ``slices`` keys, since
+each holds more than ``1 / slices`` of the rows) and the row counts per fine
+time bucket of each hot key (at most ``32 * slices`` buckets in all). Fine
+buckets are merged into slices by running counts, so a slice exceeds the fair
+share only when one fine bucket of a hot key (1/16 of a fair share of its
+time range) holds more rows than that. Without hot keys the chain is a plain
+window over the key.
 """
 
 from __future__ import annotations
@@ -46,45 +48,54 @@ def _as_long(df: DataFrame, name: str) -> Column:
 
 def with_slices(df: DataFrame, key: str, order: Sequence[str], *, slices: int | None = None) -> DataFrame:
     """``df`` (rows with a non-null key) plus ``_slice``: 0, or the piece of a hot key the row belongs to."""
+    spark = df.sparkSession
     n = _slice_count(df, slices)
     base = df.where(F.col(key).isNotNull())
     pos = _as_long(df, order[0])
-    total = base.count()
-    share = max(-(-total // n), 1)
-    hot = (
-        base.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_c"), F.min(pos).alias("_lo"), F.max(pos).alias("_hi"))
-        .where(F.col("_c") > share)
-        .select(
-            key,
-            "_lo",
-            (F.lit(FINE_PER_SLICE) * F.ceil(F.col("_c") / F.lit(share))).cast("long").alias("_nf"),
-            ((F.col("_hi") - F.col("_lo") + 1) / (F.lit(FINE_PER_SLICE) * F.ceil(F.col("_c") / F.lit(share)))).alias("_w"),
-        )
+    share = max(-(-base.count() // n), 1)
+    per_key = base.groupBy(key).agg(F.count(F.lit(1)).alias("_c"), F.min(pos).alias("_lo"), F.max(pos).alias("_hi"))
+    hot_rows = per_key.where(F.col("_c") > share).collect()
+    if not hot_rows:
+        return base.withColumn("_slice", F.lit(0))
+    key_type = df.schema[key].dataType
+    hot = spark.createDataFrame(
+        [(r[key], r["_lo"], FINE_PER_SLICE * -(-r["_c"] // share), r["_hi"] - r["_lo"] + 1) for r in hot_rows],
+        T.StructType(
+            [
+                T.StructField(key, key_type),
+                T.StructField("_lo", T.LongType()),
+                T.StructField("_nf", T.LongType()),
+                T.StructField("_span", T.LongType()),
+            ]
+        ),
     )
-    # At most `n` keys have more than a fair share of the rows.
-    hot = F.broadcast(hot)
-    fine = F.least(F.floor((pos - F.col("_lo")) / F.col("_w")), F.col("_nf") - 1).cast("long")
-    fine_counts = (
-        base.select(key, pos.alias("_p"))
-        .join(hot, key)
-        .groupBy(key, F.least(F.floor((F.col("_p") - F.col("_lo")) / F.col("_w")), F.col("_nf") - 1).cast("long").alias("_fine"))
+    fine = F.least(
+        F.floor((pos - F.col("_lo")).cast("double") * F.col("_nf") / F.col("_span")), F.col("_nf") - 1
+    ).cast("long")
+    fine_rows = (
+        base.join(F.broadcast(hot), key)
+        .groupBy(key, fine.alias("_fine"))
         .agg(F.count(F.lit(1)).alias("_n"))
+        .collect()
     )
-    running = Window.partitionBy(key).orderBy("_fine").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # One row per non-empty fine bucket of a hot key: at most 32 * n rows.
-    fine_to_slice = F.broadcast(
-        fine_counts.select(
-            key,
-            "_fine",
-            (F.floor((F.sum("_n").over(running) - F.col("_n")) / F.lit(share)) + 1).cast("int").alias("_slice"),
-        )
+    slice_of = {}
+    running: dict = {}
+    for r in sorted(fine_rows, key=lambda r: (r[key], r["_fine"])):
+        before = running.get(r[key], 0)
+        slice_of[(r[key], r["_fine"])] = before // share + 1
+        running[r[key]] = before + r["_n"]
+    mapping = spark.createDataFrame(
+        [(k, f, s) for (k, f), s in slice_of.items()],
+        T.StructType(
+            [T.StructField(key, key_type), T.StructField("_fine", T.LongType()), T.StructField("_slice", T.IntegerType())]
+        ),
     )
-    with_fine = base.join(hot, key, "left").withColumn("_fine", F.when(F.col("_lo").isNotNull(), fine))
     return (
-        with_fine.join(fine_to_slice, [key, "_fine"], "left")
+        base.join(F.broadcast(hot), key, "left")
+        .withColumn("_fine", F.when(F.col("_lo").isNotNull(), fine))
+        .join(F.broadcast(mapping), [key, "_fine"], "left")
         .withColumn("_slice", F.coalesce(F.col("_slice"), F.lit(0)))
-        .drop("_lo", "_nf", "_w", "_fine")
+        .drop("_lo", "_nf", "_span", "_fine")
     )
 
 
@@ -114,32 +125,33 @@ def link_chain(
         F.lag(id_col).over(local).alias("_prev"),
         F.lead(id_col).over(local).alias("_next"),
         F.row_number().over(local).alias("_rn"),
+        F.count(F.lit(1)).over(Window.partitionBy(key, "_slice")).alias("_n"),
     )
+    # Pieces of hot keys only: at most one summary row per slice of a hot key.
     sort_key = F.struct(*order_cols)
-    per_slice = sliced.groupBy(key, "_slice").agg(
+    per_slice = sliced.where(F.col("_slice") > 0).groupBy(key, "_slice").agg(
         F.min_by(id_col, sort_key).alias("_first"),
         F.max_by(id_col, sort_key).alias("_last"),
-        F.count(F.lit(1)).alias("_n"),
+        F.count(F.lit(1)).alias("_k"),
     )
     across = Window.partitionBy(key).orderBy("_slice")
     stitched = per_slice.select(
         key,
         "_slice",
-        "_n",
         F.lag("_last").over(across).alias("_prev_slice_last"),
         F.lead("_first").over(across).alias("_next_slice_first"),
-        (F.sum("_n").over(across) - F.col("_n")).alias("_before"),
-        F.sum("_n").over(Window.partitionBy(key)).alias("_total"),
+        (F.sum("_k").over(across) - F.col("_k")).alias("_before"),
+        F.sum("_k").over(Window.partitionBy(key)).alias("_total"),
     )
-    joined = within.join(stitched, [key, "_slice"], "inner")
+    joined = within.join(F.broadcast(stitched), [key, "_slice"], "left")
     out = joined.withColumn(
         "previous_id", F.when(F.col("_rn") == 1, F.col("_prev_slice_last")).otherwise(F.col("_prev"))
     ).withColumn(
         "next_id", F.when(F.col("_rn") == F.col("_n"), F.col("_next_slice_first")).otherwise(F.col("_next"))
     )
     if positions:
-        out = out.withColumn("position", (F.col("_before") + F.col("_rn")).cast("long")).withColumn(
-            "chain_length", F.col("_total").cast("long")
-        )
+        out = out.withColumn(
+            "position", (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_rn")).cast("long")
+        ).withColumn("chain_length", F.coalesce(F.col("_total"), F.col("_n")).cast("long"))
     helper = ["_slice", "_prev", "_next", "_rn", "_n", "_prev_slice_last", "_next_slice_first", "_before", "_total"]
     return out.drop(*helper)

@@ -48,3 +48,21 @@ def test_hot_key_is_split_across_slices(spark):
     assert len(sizes) > 4 and 0 not in sizes
     assert max(sizes.values()) <= 2 * share
     assert sliced.where("user_id != 'hot'").where("_slice != 0").count() == 0
+
+
+def test_real_events_with_many_slices(spark):
+    from tests.conftest import data_dir
+
+    ev = spark.read.parquet(f"{data_dir('sf0.01')}/event_store.parquet").select("id", "user_id", "created_at")
+    assert with_slices(ev, "user_id", ["created_at", "id"], slices=64).where("_slice > 0").count() > 0
+    got = link_chain(ev, "user_id", ["created_at", "id"], "id", slices=64, positions=True)
+    w = Window.partitionBy("user_id").orderBy("created_at", "id")
+    want = ev.where("user_id is not null").select(
+        "id", "user_id",
+        F.lag("id").over(w).alias("previous_id"),
+        F.lead("id").over(w).alias("next_id"),
+        F.row_number().over(w).alias("position"),
+        F.count(F.lit(1)).over(Window.partitionBy("user_id")).alias("chain_length"),
+    )
+    cols = ["id", "user_id", "previous_id", "next_id", "position", "chain_length"]
+    assert_same_rows(got.select(*cols).collect(), want.select(*cols).collect())
