@@ -27,7 +27,9 @@ def json_object_map(text: Column | str) -> Column:
         F.array().cast(_ENTRIES),
         lambda acc, e: F.concat(F.filter(acc, lambda a: a["key"] != e["key"]), F.array(e)),
     )
-    return F.map_from_entries(last_wins)
+    # Repeated keys are rare: the quadratic de-duplication only runs for them.
+    distinct = F.size(F.array_distinct(F.map_keys(parsed))) == F.size(parsed)
+    return F.when(distinct, parsed).otherwise(F.map_from_entries(last_wins))
 
 
 def json_field(text: Column | str, name: str) -> Column:

@@ -106,3 +106,16 @@ def test_wide_has_six_tags_and_flag(spark):
     assert wide.where("has_tag").select("id", "day").distinct().count() == n_tagged
     src = long.where(F.col("tag") == "utm_source").select("id", "value").distinct()
     assert src.count() == wide.where(F.col("utm_source").isNotNull()).select("id", "utm_source").distinct().count()
+
+
+def test_json_object_map_last_key_wins(spark):
+    from eventloom.functions import json_object_map
+
+    rows = [('{"a": 1, "b": {"c": [1, 2]}, "a": "x", "n": null}',), ('{"k": "v"}',), ("[1]",), ("{bad",), (None,)]
+    df = spark.createDataFrame(rows, "t string").select(json_object_map("t").alias("m"))
+    first = df.select(F.col("m")["a"].alias("a"), F.size(F.map_keys("m")).alias("n")).first()
+    assert (first.a, first.n) == ("x", 3)
+    got = [r.m for r in df.collect()]
+    assert got[0] == {"a": "x", "b": '{"c":[1,2]}', "n": None}
+    assert got[1] == {"k": "v"}
+    assert got[2] is None and got[3] is None and got[4] is None
