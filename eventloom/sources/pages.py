@@ -45,7 +45,10 @@ def lower_keys(fields: Column) -> Column:
             F.array(F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value"))),
         ),
     )
-    return F.map_from_entries(entries)
+    lowered = F.transform(F.map_keys(fields), lambda k: F.lower(k))
+    distinct = F.size(F.array_distinct(lowered)) == F.size(fields)
+    # The quadratic merge only runs when lower-casing makes two names equal.
+    return F.when(distinct, F.transform_keys(fields, lambda k, v: F.lower(k))).otherwise(F.map_from_entries(entries))
 
 
 def explode_records(pages: DataFrame) -> DataFrame:

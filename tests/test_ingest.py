@@ -94,3 +94,11 @@ def test_broken_chain_is_incomplete(spark):
     pages = pages_df(spark).where(F.col("page_no") == 1).where(F.col("source_table") == "Web events")
     rep = ingest.cursor_report(pages).first()
     assert rep.n_pages == 1 and not rep.complete
+
+
+def test_lower_keys_merges_names_that_coincide(spark):
+    from eventloom.sources.pages import lower_keys
+
+    df = spark.createDataFrame([({"ID": "1", "Id": "2", "X": None},), ({"A": "a"},)], "f map<string,string>")
+    rows = df.select(lower_keys(F.col("f")).alias("m")).select(F.col("m")["id"].alias("id"), F.size("m").alias("n")).collect()
+    assert [(r.id, r.n) for r in rows] == [("2", 2), (None, 1)]
