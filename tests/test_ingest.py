@@ -99,6 +99,7 @@ def test_broken_chain_is_incomplete(spark):
 def test_lower_keys_merges_names_that_coincide(spark):
     from eventloom.sources.pages import lower_keys
 
-    df = spark.createDataFrame([({"ID": "1", "Id": "2", "X": None},), ({"A": "a"},)], "f map<string,string>")
+    df = spark.createDataFrame([('{"ID": "1", "Id": "2", "X": null}',), ('{"A": "a"}',)], "t string")
+    df = df.select(F.from_json("t", "map<string,string>").alias("f"))
     rows = df.select(lower_keys(F.col("f")).alias("m")).select(F.col("m")["id"].alias("id"), F.size("m").alias("n")).collect()
     assert [(r.id, r.n) for r in rows] == [("2", 2), (None, 1)]
