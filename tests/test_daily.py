@@ -78,3 +78,24 @@ def test_incremental_sequence_equals_full_rebuild(spark, scratch):
     daily.run_staged_day(wh, wh.staged().where(F.col("day") == F.lit(DAY)), DAY, incremental_sequence=True)
     full = sequence.sequence(events.replace_day(store, day_batch, DAY))
     assert_same_rows(wh.sequence().drop("bucket").collect(), full.collect())
+
+
+def test_same_day_twice_leaves_tables_unchanged(spark, scratch):
+    folder = data_dir("odd")
+    wh = Warehouse(spark, scratch)
+    wh.import_tables(
+        spark.read.parquet(f"{folder}/event_store.parquet"),
+        spark.read.parquet(f"{folder}/attribution_store.parquet"),
+        spark.read.parquet(f"{folder}/metrics_store.parquet"),
+    )
+    batch = staged(spark, folder).where(F.col("day") == F.lit(DAY))
+
+    def run():
+        wh.replace_staged_day(batch, DAY)
+        daily.run_staged_day(wh, wh.staged().where(F.col("day") == F.lit(DAY)), DAY)
+        return [t.collect() for t in (wh.events().drop("load_day"), wh.sequence(), wh.metrics(), wh.attribution())]
+
+    first = run()
+    second = run()
+    for a, b in zip(first, second):
+        assert_same_rows(b, a)

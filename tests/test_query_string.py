@@ -119,3 +119,10 @@ def test_json_object_map_last_key_wins(spark):
     assert got[0] == {"a": "x", "b": '{"c":[1,2]}', "n": None}
     assert got[1] == {"k": "v"}
     assert got[2] is None and got[3] is None and got[4] is None
+
+
+def test_slugify(spark):
+    from eventloom.functions import slugify
+
+    rows = spark.createDataFrame([("App events",), ("A--b é",), ("Web events",)], "n string")
+    assert [r.s for r in rows.select(slugify("n").alias("s")).collect()] == ["app_events", "a__b__", "web_events"]
