@@ -175,7 +175,8 @@ class Warehouse:
     def write_sequence(self, seq: DataFrame, *, buckets: list[int] | None = None) -> None:
         """Write sequence rows bucketed by user; with ``buckets`` only those buckets are replaced."""
         b = user_bucket().alias("bucket")
-        rows = seq.select("id", "user_id", "previous_id", "next_id", b)
+        # Rows of a user sit together in each file (the writer sorts by bucket anyway).
+        rows = seq.select("id", "user_id", "previous_id", "next_id", b).sortWithinPartitions("bucket", "user_id")
         if buckets is None:
             _static(rows, self.path("event_sequence"), "bucket")
         else:
