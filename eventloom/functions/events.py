@@ -55,7 +55,7 @@ def in_day(ts: Column | str, day: Column | str | dt.date, *, strict_start: bool
     """``day 00:00 UTC <= ts < next day 00:00 UTC``.
 
     With ``strict_start`` an event at exactly midnight is excluded, which
-    reproduces the original extraction filter (both bounds strict).
+    reproduces the legacy extraction filter (both bounds strict).
     """
     ts = F.col(ts) if isinstance(ts, str) else ts
     start = day_start(day)

@@ -31,7 +31,7 @@ def stage(records: DataFrame, *, lenient: bool = True, compat: bool = False) ->
     JSON columns keep the same value in canonical form; with ``lenient`` text
     that is not valid JSON is kept unchanged, otherwise it becomes null (the
     caller is expected to have failed the batch before). ``compat`` applies
-    the original extraction window, which excludes an event at exactly
+    the legacy extraction window, which excludes an event at exactly
     midnight.
     """
     conformed = conform(records)

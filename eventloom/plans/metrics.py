@@ -17,7 +17,7 @@ def daily_counts(events: DataFrame, *, compat: bool = False) -> DataFrame:
     """One row per UTC day with events: ``date``, ``nb_app_events``, ``nb_web_events``.
 
     Anonymous, repeated and late rows all count. ``compat`` reproduces the
-    original job: events at exactly midnight are lost and the two labels are
+    legacy counting rule: events at exactly midnight are lost and the two labels are
     swapped (``nb_app_events`` counts web rows).
     """
     ev = events.select("created_at", is_app().alias("_app"))
@@ -78,7 +78,7 @@ def daily_event_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_metrics_compat(spark: SparkSession, root: str) -> DataFrame:
-    """Daily counts as the original job produced them: labels swapped, midnight events lost."""
+    """Daily counts by the legacy rule: labels swapped, midnight events lost."""
     return daily_counts(read_table(spark, root, "event_store"), compat=True)
 
 

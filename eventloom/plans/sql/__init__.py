@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""SQL (DuckDB dialect) stating what some jobs return.
 
 Each ``<job>.sql`` file computes the result of the job of the same name over
 the stored tables registered as views under their table names. The test
