@@ -38,10 +38,13 @@ def with_meta(df: DataFrame, source: str = "metadata", *, only_if=None) -> DataF
     meta = json_object_map(F.col(source))
     if only_if is not None:
         meta = F.when(only_if, meta)
+    # page_search counts only when it is a JSON string (the map holds numbers as text too).
+    kind = F.schema_of_variant(F.from_json(F.col(source), "struct<page_search: variant>")["page_search"])
+    has_key = F.coalesce(F.map_contains_key("meta", F.lit("page_search")), F.lit(False))
     return spread(df).withColumn("meta", meta).select(
         "*",
-        F.col("meta")["page_search"].alias("page_search"),
-        F.coalesce(F.map_contains_key("meta", F.lit("page_search")), F.lit(False)).alias("has_page_search"),
+        F.when(has_key & (kind == "STRING"), F.col("meta")["page_search"]).alias("page_search"),
+        has_key.alias("has_page_search"),
     )
 
 
