@@ -62,7 +62,10 @@ def main(argv=None) -> None:
     elif args.cmd == "run-day":
         wh = Warehouse(spark, args.warehouse)
         pages = read_table(spark, args.tables, "api_pages")
-        staged = daily.stage_from_pages(wh, pages, args.day, allow_empty=args.allow_empty)
+        staged = daily.stage_from_pages(
+            wh, pages, args.day, allow_empty=args.allow_empty,
+            source_columns=read_table(spark, args.tables, "source_columns"),
+        )
         expected = quality.expected_columns(read_table(spark, args.tables, "source_columns"))
         daily.check_batch(wh, staged, expected, args.day, stop_on_failure=not args.report_only)
         daily.run_staged_day(wh, staged, args.day)

@@ -36,9 +36,29 @@ class StopRequested(RuntimeError):
     """Raised by a stop hook to interrupt a run (used to exercise restarts)."""
 
 
-def stage_from_pages(wh: Warehouse, pages: DataFrame, day: dt.date, *, allow_empty: bool = False) -> DataFrame:
-    """Stage the saved pages of ``day``; broken records go to the quarantine table."""
+def stage_from_pages(
+    wh: Warehouse,
+    pages: DataFrame,
+    day: dt.date,
+    *,
+    allow_empty: bool = False,
+    source_columns: DataFrame | None = None,
+) -> DataFrame:
+    """Stage the saved pages of ``day``; broken records go to the quarantine table.
+
+    With ``source_columns`` (source_table, column_name, not_null) the raw
+    records are first checked for expected fields: the report goes to
+    ``required_columns/day=D`` and a required field that no record of a
+    source carries stops the run. Without ``allow_empty`` a source table with
+    no record that day stops it too.
+    """
     records = ingest.load_rule_breaks(unwrap_pages(pages.where(F.col("request_day") == F.lit(day)))).checkpoint()
+    if source_columns is not None:
+        report = ingest.missing_fields(records, source_columns).withColumn("source", slugify("source_table"))
+        wh.replace_day_folder("required_columns", report.drop("request_day"), day, "source")
+        failed = report.where("failed").select("source_table", "column_name").limit(20).collect()
+        if failed:
+            raise BatchCheckFailed(f"required fields absent on {day}: {[tuple(r) for r in failed]}")
     bad = records.select(
         slugify("source_table").alias("source"),
         F.col("request_day").alias("day"),
@@ -165,7 +185,7 @@ def run_day(spark: SparkSession, root: str) -> DataFrame:
     pages = read_table(spark, root, "api_pages")
     day = pages.agg(F.min("request_day")).first()[0]
     wh = seeded_warehouse(spark, root, "run-day")
-    staged = stage_from_pages(wh, pages, day)
+    staged = stage_from_pages(wh, pages, day, source_columns=read_table(spark, root, "source_columns"))
     expected = quality.expected_columns(read_table(spark, root, "source_columns"))
     check_batch(wh, staged, expected, day, stop_on_failure=True)
     wh.write_sequence(sequence.sequence(wh.events()))

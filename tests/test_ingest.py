@@ -103,3 +103,27 @@ def test_lower_keys_merges_names_that_coincide(spark):
     df = df.select(F.from_json("t", "map<string,string>").alias("f"))
     rows = df.select(lower_keys(F.col("f")).alias("m")).select(F.col("m")["id"].alias("id"), F.size("m").alias("n")).collect()
     assert [(r.id, r.n) for r in rows] == [("2", 2), (None, 1)]
+
+
+def test_daily_staging_stops_when_a_required_field_is_absent(spark, scratch):
+    import pytest
+
+    from eventloom.plans import daily
+    from eventloom.plans.storage import Warehouse
+
+    pages = pages_df(spark).where(F.col("source_table") == "App events")
+    expected = spark.createDataFrame(
+        [("App events", "event_type", True), ("App events", "device_type", False)],
+        "source_table string, column_name string, not_null boolean",
+    )
+    wh = Warehouse(spark, scratch)
+    with pytest.raises(daily.BatchCheckFailed, match="event_type"):
+        daily.stage_from_pages(wh, pages, DAY, allow_empty=True, source_columns=expected)
+    ok = expected.where("column_name = 'device_type'")
+    staged = daily.stage_from_pages(wh, pages, DAY, allow_empty=True, source_columns=ok)
+    # a1 lacks event_type, which App events require: it is quarantined, not staged.
+    assert staged.count() == 0
+    quarantined = spark.read.parquet(wh.path("quarantine")).collect()
+    assert [(r.record_id, r.reason, r.source) for r in quarantined] == [("a1", "missing_required", "app_events")]
+    with pytest.raises(daily.BatchCheckFailed, match="no records"):
+        daily.stage_from_pages(wh, pages, DAY, source_columns=ok)
