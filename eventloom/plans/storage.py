@@ -55,11 +55,14 @@ def scratch_root(spark: SparkSession, name: str) -> str:
     """A new folder for one run under the session's checkpoint folder.
 
     The checkpoint folder is the shared location the cluster names in
-    ``spark.checkpoint.dir``; only when the session has none is a local
-    temporary folder set (as in tests on one machine).
+    ``spark.checkpoint.dir``. A session without one gets a local temporary
+    folder only when it runs in local mode (one machine, as in tests); on a
+    cluster the setting is required.
     """
     base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder; jobs that write keep their files there")
         import tempfile
 
         base = tempfile.mkdtemp(prefix="eventloom-")
