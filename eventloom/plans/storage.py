@@ -51,13 +51,12 @@ SEQUENCE_TABLE_SCHEMA = _with(SEQUENCE_SCHEMA, T.StructField("bucket", T.Integer
 RUNS_SCHEMA = T.StructType([T.StructField("finished_at", T.TimestampType()), T.StructField("day", T.DateType())])
 
 
-def scratch_root(spark: SparkSession, name: str) -> str:
-    """A new folder for one run under the session's checkpoint folder.
+def checkpoint_base(spark: SparkSession) -> str:
+    """The session's checkpoint folder (``spark.checkpoint.dir``), shared by the cluster.
 
-    The checkpoint folder is the shared location the cluster names in
-    ``spark.checkpoint.dir``. A session without one gets a local temporary
-    folder only when it runs in local mode (one machine, as in tests); on a
-    cluster the setting is required.
+    A session without one gets a local temporary folder only when it runs in
+    local mode (one machine, as in tests); on a cluster the setting is
+    required.
     """
     base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
@@ -66,8 +65,14 @@ def scratch_root(spark: SparkSession, name: str) -> str:
         import tempfile
 
         base = tempfile.mkdtemp(prefix="eventloom-")
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    return base
+
+
+def scratch_root(spark: SparkSession, name: str) -> str:
+    """A new folder for one run under the session's checkpoint folder."""
+    return f"{checkpoint_base(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def _dynamic(df: DataFrame, path: str, *cols: str) -> None:
@@ -91,6 +96,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Intermediate results are checkpointed before a table is overwritten.
+        checkpoint_base(spark)
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
