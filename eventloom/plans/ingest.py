@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.functions import in_day, is_valid_json, normalize_json, parse_instant, slugify, utc_date
-from eventloom.schemas import APP_SOURCE, EVENT_COLUMNS, JSON_COLUMNS
-from eventloom.sources import distinct_pages, read_table, unwrap_pages
-from eventloom.sources.pages import BODY_SCHEMA, PAGE_KEY
+from eventloom.schemas import APP_SOURCE, EVENT_COLUMNS, JSON_COLUMNS, WEB_SOURCE
+from eventloom.sources import read_table, unwrap_pages
+from eventloom.sources.pages import page_summaries
 
 # Fields a record needs to be loadable; App events also need event_type.
 REQUIRED_FIELDS = ["id", "ip_address", "device_id", "uuid"]
@@ -89,13 +89,7 @@ def quarantine(records: DataFrame) -> DataFrame:
 
 def cursor_report(pages: DataFrame) -> DataFrame:
     """Per (source_table, request_day): page and record counts and whether the cursor chain is complete."""
-    body = F.from_json("body", BODY_SCHEMA)
-    p = distinct_pages(pages).select(
-        *PAGE_KEY,
-        "n_copies",
-        F.size(F.coalesce(body["records"], F.array())).alias("n_rec"),
-        body["offset"].alias("next_offset"),
-    )
+    p = page_summaries(pages).withColumnRenamed("n_records", "n_rec")
     nxt = p.select(
         "source_table",
         "request_day",
@@ -113,8 +107,6 @@ def cursor_report(pages: DataFrame) -> DataFrame:
         F.countDistinct("page_no").alias("_n_numbers"),
         F.min("page_no").alias("_min_no"),
         F.max("page_no").alias("_max_no"),
-        F.sum("n_rec").alias("_rec_rows"),
-        F.sum("n_copies").alias("_copies"),
         F.bool_and(link_ok & first_ok).alias("_links_ok"),
     )
     # The successor join can repeat a page when two pages share a number;
@@ -141,15 +133,14 @@ def cursor_report(pages: DataFrame) -> DataFrame:
     )
 
 
-def record_counts(pages: DataFrame, sources=(APP_SOURCE, "Web events")) -> DataFrame:
+def record_counts(pages: DataFrame, sources=(APP_SOURCE, WEB_SOURCE)) -> DataFrame:
     """Record occurrences per expected (source_table, request_day), 0 for a pair without pages.
 
     Expected pairs are the configured sources on every requested day, plus
     any other source present.
     """
-    body = F.from_json("body", BODY_SCHEMA)
-    per_pair = distinct_pages(pages).groupBy("source_table", "request_day").agg(
-        F.sum(F.size(F.coalesce(body["records"], F.array()))).cast("long").alias("n_records")
+    per_pair = page_summaries(pages).groupBy("source_table", "request_day").agg(
+        F.sum("n_records").cast("long").alias("n_records")
     )
     days = pages.select("request_day").distinct()
     expected = days.select(

@@ -35,6 +35,25 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def page_summaries(pages: DataFrame) -> DataFrame:
+    """One row per page key with ``n_copies``, ``n_records`` and ``next_offset`` (no bodies).
+
+    Each stored copy's body is parsed where it is read, so only the small
+    per-page summary is shuffled; the copy with the smallest page_id wins.
+    """
+    body = F.from_json("body", BODY_SCHEMA)
+    per_copy = pages.select(
+        *PAGE_KEY,
+        "page_id",
+        F.size(F.coalesce(body["records"], F.array())).alias("n_records"),
+        body["offset"].alias("next_offset"),
+    )
+    best = F.min(F.struct("page_id", "n_records", "next_offset")).alias("_p")
+    return per_copy.groupBy(*PAGE_KEY).agg(best, F.count(F.lit(1)).alias("n_copies")).select(
+        *PAGE_KEY, "_p.page_id", "_p.n_records", "_p.next_offset", "n_copies"
+    )
+
+
 def lower_keys(fields: Column) -> Column:
     """The map with lower-cased keys; if two keys then coincide the later one wins."""
     entries = F.aggregate(
