@@ -63,8 +63,8 @@ def stage_from_pages(
         slugify("source_table").alias("source"),
         F.col("request_day").alias("day"),
         "record_id",
-        F.explode("reasons").alias("reason"),
-    )
+        F.explode_outer("reasons").alias("reason"),
+    ).where(F.col("reason").isNotNull())
     wh.replace_day_folder("quarantine", bad, day, "source")
     clean = records.where(F.size("reasons") == 0).drop("reasons")
     staged = ingest.stage(clean, lenient=True)

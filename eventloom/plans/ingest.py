@@ -83,8 +83,8 @@ def load_rule_breaks(records: DataFrame) -> DataFrame:
 def quarantine(records: DataFrame) -> DataFrame:
     """One row per record occurrence and broken load rule, with the rule as ``reason``."""
     return load_rule_breaks(records).select(
-        "source_table", "request_day", "record_id", F.explode("reasons").alias("reason")
-    )
+        "source_table", "request_day", "record_id", F.explode_outer("reasons").alias("reason")
+    ).where(F.col("reason").isNotNull())
 
 
 def cursor_report(pages: DataFrame) -> DataFrame:
@@ -162,7 +162,8 @@ def missing_fields(records: DataFrame, expected: DataFrame) -> DataFrame:
     """
     per_batch = records.groupBy("source_table", "request_day").agg(F.count(F.lit(1)).alias("_n"))
     carried = (
-        records.select("source_table", "request_day", F.explode(F.map_keys("fields")).alias("column_name"))
+        records.select("source_table", "request_day", F.explode_outer(F.map_keys("fields")).alias("column_name"))
+        .where(F.col("column_name").isNotNull())
         .groupBy("source_table", "request_day", "column_name")
         .agg(F.count(F.lit(1)).alias("_carried"))
     )

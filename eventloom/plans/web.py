@@ -63,9 +63,17 @@ def tag_map(tags: str = "tags"):
 
 
 def tags_long(enriched: DataFrame, keep=("id", "day")) -> DataFrame:
-    """One row per (event row, kept tag): tag, decoded value and the piece's position."""
-    return enriched.select(*keep, F.explode("tags").alias("t")).select(
-        *keep, F.col("t.tag").alias("tag"), F.col("t.value").alias("value"), F.col("t.pos").alias("pos")
+    """One row per (event row, kept tag): tag, decoded value and the piece's position.
+
+    ``explode_outer`` plus a filter on its output is used on parsed arrays
+    throughout: for a plain ``explode`` Catalyst infers a "non-empty array"
+    filter and pushes it below the parsing projection, which parses every
+    row twice.
+    """
+    return (
+        enriched.select(*keep, F.explode_outer("tags").alias("t"))
+        .where(F.col("t").isNotNull())
+        .select(*keep, F.col("t.tag").alias("tag"), F.col("t.value").alias("value"), F.col("t.pos").alias("pos"))
     )
 
 
@@ -87,7 +95,7 @@ def metadata_members(df: DataFrame, keep=("id", "day")) -> DataFrame:
         F.array().cast(_VENTRIES),
         lambda acc, e: F.concat(F.filter(acc, lambda a: a["key"] != e["key"]), F.array(e)),
     )
-    members = df.select(*keep, F.explode(last_wins).alias("m"))
+    members = df.select(*keep, F.explode_outer(last_wins).alias("m")).where(F.col("m").isNotNull())
     kind = F.schema_of_variant(F.col("m.value"))
     return members.select(
         *keep,
@@ -106,8 +114,8 @@ def key_inventory(events: DataFrame) -> DataFrame:
     """
     keys = events.select(
         utc_date("created_at").alias("_day"),
-        F.explode(F.map_keys(json_object_map(F.col("metadata")))).alias("key"),
-    )
+        F.explode_outer(F.map_keys(json_object_map(F.col("metadata")))).alias("key"),
+    ).where(F.col("key").isNotNull())
     per_day = keys.groupBy("key", "_day").agg(F.count(F.lit(1)).alias("_n"))
     per_key = per_day.groupBy("key").agg(F.sum("_n").cast("long").alias("n_rows"), F.count(F.lit(1)).alias("n_days"))
     folded = per_key.groupBy(F.lower("key").alias("_lower")).agg(F.count(F.lit(1)).alias("_variants"))
@@ -152,7 +160,7 @@ def utm_mask_filter(spark: SparkSession, root: str) -> DataFrame:
 
 def _pieces(spark: SparkSession, root: str) -> DataFrame:
     e = with_meta(_web(spark, root)).where(F.col("page_search").isNotNull())
-    return e.select("id", F.explode(query_pairs(F.col("page_search"))).alias("p")).select(
+    return e.select("id", F.explode_outer(query_pairs(F.col("page_search"))).alias("p")).where(F.col("p").isNotNull()).select(
         "id", F.col("p.pos").alias("pos"), F.col("p.key").alias("key"), F.col("p.value").alias("value")
     )
 
@@ -195,8 +203,9 @@ def metadata_wide_view(spark: SparkSession, root: str, *, max_columns: int = 100
     """
     e = enrich(_web(spark, root)).withColumn("utm", tag_map())
     keys = (
-        e.select(F.explode(F.map_keys("meta")).alias("k"))
-        .unionByName(e.select(F.explode("tags.tag").alias("k")).withColumn("k", F.concat(F.lit("\u0000"), "k")))
+        e.select(F.explode_outer(F.map_keys("meta")).alias("k"))
+        .unionByName(e.select(F.explode_outer("tags.tag").alias("k")).withColumn("k", F.concat(F.lit("\u0000"), "k")))
+        .where(F.col("k").isNotNull())
         .distinct()
         .limit(max_columns + 1)
         .collect()

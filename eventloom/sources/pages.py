@@ -76,9 +76,11 @@ def explode_records(pages: DataFrame) -> DataFrame:
     Works on streams as well as on tables.
     """
     body = F.from_json("body", BODY_SCHEMA)
+    # posexplode_outer plus a filter keeps Catalyst from re-parsing the body in
+    # an inferred "non-empty records" filter below this projection.
     return pages.select(
-        "source_table", "request_day", "page_no", F.posexplode(body["records"]).alias("_i", "_r")
-    ).select(
+        "source_table", "request_day", "page_no", F.posexplode_outer(body["records"]).alias("_i", "_r")
+    ).where(F.col("_i").isNotNull()).select(
         "source_table",
         "request_day",
         "page_no",

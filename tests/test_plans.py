@@ -55,3 +55,15 @@ def test_warehouse_day_read_prunes_partitions(spark, scratch):
     )
     text = plan(wh.events().where(F.col("day") == F.lit(dt.date(2025, 4, 1))))
     assert "PartitionFilters: [isnotnull(day" in text
+
+
+@pytest.mark.parametrize(
+    "job",
+    [web.utm_tags_long, web.flatten_metadata_long, web.split_query_pairs, web.metadata_key_inventory,
+     ingest.ingest_source_pages, ingest.quarantine_invalid_records, ingest.check_required_columns],
+    ids=lambda j: j.__name__,
+)
+def test_json_is_not_parsed_in_a_filter(spark, job):
+    # A filter that parses JSON runs the parsing a second time.
+    text = plan(job(spark, data_dir("sf0.001")))
+    assert not [line for line in text.splitlines() if "Filter" in line and "from_json" in line]
