@@ -159,7 +159,9 @@ def utm_mask_filter(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _pieces(spark: SparkSession, root: str) -> DataFrame:
-    e = with_meta(_web(spark, root)).where(F.col("page_search").isNotNull())
+    # A null page_search has no pieces; no separate filter, which Catalyst
+    # would push below the parsing and evaluate twice.
+    e = with_meta(_web(spark, root))
     return e.select("id", F.explode_outer(query_pairs(F.col("page_search"))).alias("p")).where(F.col("p").isNotNull()).select(
         "id", F.col("p.pos").alias("pos"), F.col("p.key").alias("key"), F.col("p.value").alias("value")
     )
