@@ -155,7 +155,10 @@ def utm_tags_wide(spark: SparkSession, root: str) -> DataFrame:
 def utm_mask_filter(spark: SparkSession, root: str) -> DataFrame:
     """Staged web events whose query string mentions a campaign tag assignment."""
     e = with_meta(_web(spark, root))
-    return e.where(mentions_utm(F.col("page_search"))).select("id", "day", "page_search")
+    # Kept rows come out of a one-element array so that the test stays above
+    # the parsing (a plain filter would be pushed below it and parse twice).
+    kept = F.explode_outer(F.when(mentions_utm(F.col("page_search")), F.array(F.col("page_search"))))
+    return e.select("id", "day", kept.alias("page_search")).where(F.col("page_search").isNotNull())
 
 
 def _pieces(spark: SparkSession, root: str) -> DataFrame:

@@ -60,7 +60,8 @@ def test_warehouse_day_read_prunes_partitions(spark, scratch):
 @pytest.mark.parametrize(
     "job",
     [web.utm_tags_long, web.flatten_metadata_long, web.split_query_pairs, web.metadata_key_inventory,
-     ingest.ingest_source_pages, ingest.quarantine_invalid_records, ingest.check_required_columns],
+     ingest.ingest_source_pages, ingest.quarantine_invalid_records, ingest.check_required_columns,
+     web.utm_mask_filter, analytics.approx_top_campaigns, attribution.first_touch_attribution_full],
     ids=lambda j: j.__name__,
 )
 def test_json_is_not_parsed_in_a_filter(spark, job):
