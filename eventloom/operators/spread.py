@@ -12,6 +12,10 @@ def spread(df: DataFrame) -> DataFrame:
     rows (JSON, query strings) would then use one core. Large inputs already
     have more splits than cores and are returned unchanged, so no shuffle is
     added where the scan is parallel. Streams are returned unchanged.
+
+    Meant for DataFrames that read tables (scans, filters, projections):
+    counting the partitions of a plan that already shuffles would run its
+    earlier stages.
     """
     if df.isStreaming:
         return df
