@@ -37,11 +37,12 @@ def replace_day(store: DataFrame, staged: DataFrame, day: dt.date) -> DataFrame:
 def replace_days(store: DataFrame, staged: DataFrame) -> DataFrame:
     """The event table after replacing every staged day with that day's staged rows.
 
-    Store rows are dropped when their UTC date is a staged day; the anti join
-    is against the distinct staged days only (a few rows), which adaptive
-    execution broadcasts.
+    Store rows are dropped when their UTC date is a staged day. The anti join
+    is against the distinct staged days, one row per calendar day whatever
+    the data volume, so that side is broadcast and the store is not shuffled
+    (a day holding a large share of the rows cannot skew it).
     """
-    days = staged.select(F.col("day").alias("_d")).distinct()
+    days = F.broadcast(staged.select(F.col("day").alias("_d")).distinct())
     kept = store.join(days, utc_date("created_at") == F.col("_d"), "left_anti").select(*EVENT_COLUMNS)
     return kept.unionByName(staged.select(*EVENT_COLUMNS))
 
