@@ -126,6 +126,18 @@ class Warehouse:
         runs = read_or_empty(self.spark, self.path("_runs"), RUNS_SCHEMA)
         return {r.day for r in runs.select("day").distinct().collect()}
 
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Expose the four tables to ``spark.sql`` as temporary views; returns their names."""
+        views = {
+            "event": self.events().drop("day", "load_day"),
+            "event_sequence": self.sequence().drop("bucket"),
+            "event_metrics": self.metrics(),
+            "attribution": self.attribution().drop("visit_day", "load_day"),
+        }
+        for name, df in views.items():
+            df.createOrReplaceTempView(prefix + name)
+        return [prefix + n for n in views]
+
     # ------------------------------------------------------------ writes
 
     def import_tables(self, events: DataFrame, attribution: DataFrame, metrics: DataFrame) -> None:

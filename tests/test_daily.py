@@ -99,3 +99,18 @@ def test_same_day_twice_leaves_tables_unchanged(spark, scratch):
     second = run()
     for a, b in zip(first, second):
         assert_same_rows(b, a)
+
+
+def test_views_expose_the_four_tables(spark, scratch):
+    folder = data_dir("odd")
+    wh = Warehouse(spark, scratch)
+    wh.import_tables(
+        spark.read.parquet(f"{folder}/event_store.parquet"),
+        spark.read.parquet(f"{folder}/attribution_store.parquet"),
+        spark.read.parquet(f"{folder}/metrics_store.parquet"),
+    )
+    names = wh.register_views(prefix="wh_")
+    assert names == ["wh_event", "wh_event_sequence", "wh_event_metrics", "wh_attribution"]
+    assert spark.sql("select count(*) from wh_event").first()[0] == spark.read.parquet(f"{folder}/event_store.parquet").count()
+    assert spark.table("wh_attribution").columns == ATTRIBUTION_COLUMNS
+    assert spark.table("wh_event").columns == EVENT_COLUMNS
