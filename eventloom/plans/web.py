@@ -59,6 +59,7 @@ def enrich(df: DataFrame, *, only_if=None) -> DataFrame:
 
 
 def tag_map(tags: str = "tags"):
+    """The tag array as ``map<tag, decoded value>``."""
     return F.map_from_entries(F.transform(F.col(tags), lambda p: F.struct(p["tag"], p["value"])))
 
 
@@ -95,7 +96,9 @@ def metadata_members(df: DataFrame, keep=("id", "day")) -> DataFrame:
         F.array().cast(_VENTRIES),
         lambda acc, e: F.concat(F.filter(acc, lambda a: a["key"] != e["key"]), F.array(e)),
     )
-    members = df.select(*keep, F.explode_outer(last_wins).alias("m")).where(F.col("m").isNotNull())
+    distinct = F.size(F.array_distinct(F.map_keys(parsed))) == F.size(parsed)
+    entries = F.when(distinct, F.map_entries(parsed)).otherwise(last_wins)
+    members = df.select(*keep, F.explode_outer(entries).alias("m")).where(F.col("m").isNotNull())
     kind = F.schema_of_variant(F.col("m.value"))
     return members.select(
         *keep,

@@ -93,3 +93,10 @@ def _same_json(stored, original):
         return json.loads(stored) == strict_loads(original)
     except ValueError:
         return stored == original
+
+
+def test_members_keep_the_last_repeated_key(spark):
+    rows = [("e1", '{"a": 1, "b": {"c": 2}, "a": "x"}'), ("e2", '{"s": "t", "n": null}'), ("e3", "[1]")]
+    df = spark.createDataFrame(rows, "id string, metadata string")
+    got = sorted((r.id, r.key, r.value, r.is_nested) for r in web.metadata_members(df, keep=("id",)).collect())
+    assert got == [("e1", "a", "x", False), ("e1", "b", '{"c":2}', True), ("e2", "n", None, False), ("e2", "s", "t", False)]
