@@ -100,3 +100,21 @@ def test_members_keep_the_last_repeated_key(spark):
     df = spark.createDataFrame(rows, "id string, metadata string")
     got = sorted((r.id, r.key, r.value, r.is_nested) for r in web.metadata_members(df, keep=("id",)).collect())
     assert got == [("e1", "a", "x", False), ("e1", "b", '{"c":2}', True), ("e2", "n", None, False), ("e2", "s", "t", False)]
+
+
+def test_wide_view_has_a_column_per_key_and_tag(spark):
+    folder = data_dir("odd")
+    wide = web.metadata_wide_view(spark, folder)
+    src = spark.read.parquet(f"{folder}/web_staged.parquet")
+    assert wide.count() == src.count()
+    cols = wide.columns
+    assert cols[:13] == [*src.columns]
+    keys = {r.key for r in web.flatten_metadata_long(spark, folder).select("key").distinct().collect()}
+    tags = {r.tag for r in web.utm_tags_long(spark, folder).select("tag").distinct().collect()}
+    assert tags <= set(cols)
+    exposed = [c for c in cols[13:] if c not in tags]
+    assert len(exposed) == len(keys)
+    # Metadata never renames an event column; a clashing key gets a prefix.
+    if "user_id" in keys:
+        assert "metadata_user_id" in cols
+    assert len({c.lower() for c in cols}) == len(cols)
