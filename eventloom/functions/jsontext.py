@@ -13,6 +13,10 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: Spark's JSON reader accepts these departures from the standard unless told otherwise.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def json_object_map(text: Column | str) -> Column:
     """Top-level members of a JSON object as ``map<string,string>``.
 
@@ -21,7 +25,10 @@ def json_object_map(text: Column | str) -> Column:
     becomes a null value. A key written twice keeps its last value. Null,
     invalid JSON and non-objects give null.
     """
-    parsed = F.from_json(_col(text), "map<string,string>")
+    c = _col(text)
+    # With an empty object after it in an array, anything that follows the value changes the array's length.
+    pair = F.from_json(F.concat(F.lit("["), c, F.lit(",{}]")), "array<map<string,string>>", _STRICT)
+    parsed = F.when(F.size(pair) == 2, pair[0])
     last_wins = F.aggregate(
         F.map_entries(parsed),
         F.array().cast(_ENTRIES),
@@ -38,10 +45,10 @@ def json_field(text: Column | str, name: str) -> Column:
 
 
 def _single_value(c: Column) -> Column:
-    # The variant parser stops after the first complete value; wrapping the
-    # text in brackets makes anything after that value an error or a second
-    # array element.
-    return F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    # The variant parser stops after the first complete value; as the first of
+    # two array elements, anything after that value is an error or changes the
+    # array's length.
+    return F.json_array_length(F.concat(F.lit("["), c, F.lit(",0]"))) == 2
 
 
 def normalize_json(text: Column | str) -> Column:
@@ -51,7 +58,8 @@ def normalize_json(text: Column | str) -> Column:
     order and spacing of the result are Spark's own; the value is unchanged.
     """
     c = _col(text)
-    return F.when(_single_value(c), F.to_json(F.try_parse_json(c)))
+    long_number = c.rlike("[0-9.]{38}")  # would lose digits: such a text stays as it was delivered
+    return F.when(_single_value(c), F.when(long_number, F.trim(c)).otherwise(F.to_json(F.try_parse_json(c))))
 
 
 def is_valid_json(text: Column | str) -> Column:

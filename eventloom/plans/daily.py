@@ -42,6 +42,7 @@ def stage_from_pages(
     day: dt.date,
     *,
     allow_empty: bool = False,
+    lenient: bool = True,
     source_columns: DataFrame | None = None,
 ) -> DataFrame:
     """Stage the saved pages of ``day``; broken records go to the quarantine table.
@@ -50,13 +51,18 @@ def stage_from_pages(
     records are first checked for expected fields: the report goes to
     ``required_columns/day=D`` and a required field that no record of a
     source carries stops the run. Without ``allow_empty`` a source table with
-    no record that day stops it too.
+    no record that day stops it too, and so do pages that don't form a
+    complete chain. Records with invalid JSON are quarantined, or stop the run
+    when ``lenient`` is false.
     """
+    broken = ingest.cursor_report(pages.where(F.col("request_day") == F.lit(day))).where("not complete").collect()
+    if broken:
+        raise BatchCheckFailed(f"pages missing on {day}: {sorted(r.source_table for r in broken)}")
     records = ingest.load_rule_breaks(unwrap_pages(pages.where(F.col("request_day") == F.lit(day)))).checkpoint()
     if source_columns is not None:
         report = ingest.missing_fields(records, source_columns).withColumn("source", slugify("source_table"))
         wh.replace_day_folder("required_columns", report.drop("request_day"), day, "source")
-        failed = report.where("failed").select("source_table", "column_name").limit(20).collect()
+        failed = report.where("failed").select("source_table", "column_name").collect()
         if failed:
             raise BatchCheckFailed(f"required fields absent on {day}: {[tuple(r) for r in failed]}")
     bad = records.select(
@@ -66,6 +72,10 @@ def stage_from_pages(
         F.explode_outer("reasons").alias("reason"),
     ).where(F.col("reason").isNotNull())
     wh.replace_day_folder("quarantine", bad, day, "source")
+    if not lenient:
+        invalid = records.where(F.exists("reasons", lambda r: r == "bad_json")).select("record_id").collect()
+        if invalid:
+            raise BatchCheckFailed(f"invalid JSON on {day} in records {sorted(r.record_id for r in invalid)}")
     clean = records.where(F.size("reasons") == 0).drop("reasons")
     staged = ingest.stage(clean, lenient=True)
     if not allow_empty:
@@ -82,7 +92,7 @@ def check_batch(wh: Warehouse, staged: DataFrame, expected: DataFrame, day: dt.d
     report = quality.batch_report(staged, expected).checkpoint()
     wh.replace_day_folder("validation", report, day, "source")
     if stop_on_failure:
-        failed = report.where("failed").select("source", "check", "column_name").limit(20).collect()
+        failed = report.where("failed").select("source", "check", "column_name").collect()
         if failed:
             raise BatchCheckFailed(f"batch checks failed on {day}: {[tuple(r) for r in failed]}")
 
@@ -113,7 +123,7 @@ def run_staged_day(
     touched = wh.replace_event_day(staged_day.select(*EVENT_COLUMNS), day)
     stop("events")
     ev = wh.events().where(F.col("day").isin([F.lit(d) for d in touched]))
-    wh.replace_metrics(metrics.daily_counts(ev))
+    wh.replace_metrics(metrics.daily_counts(ev), touched)
     stop("metrics")
     history = wh.attribution().where(F.col("visit_day") <= F.lit(day))
     new = attr.new_attributions(web_day, history, day)
@@ -203,11 +213,21 @@ def run_day(spark: SparkSession, root: str) -> DataFrame:
     return out.groupBy("table_name").agg(F.count(F.lit(1)).alias("n_rows")).withColumn("day", F.lit(day))
 
 
-def backfill_range(spark: SparkSession, root: str) -> DataFrame:
-    """The attribution table after running every staged day in ascending order."""
+def date_range(start: dt.date, end: dt.date) -> list[dt.date]:
+    """Every day from ``start`` to ``end``, both included."""
+    return [start + dt.timedelta(days=k) for k in range((end - start).days + 1)]
+
+
+def backfill_range(spark: SparkSession, root: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """The attribution table after running every day from ``start`` to ``end`` in ascending order.
+
+    They default to the first and last staged day. A day without staged rows is run too and empties what was stored for it.
+    """
     staged = union_staged(read_table(spark, root, "app_staged"), read_table(spark, root, "web_staged"), with_source=True)
     wh = seeded_warehouse(spark, root, "backfill")
-    backfill(wh, staged, staged_days(staged))
+    known = staged_days(staged)
+    if known or (start and end):
+        backfill(wh, staged, date_range(start or known[0], end or known[-1]))
     return _public_attribution(wh)
 
 

@@ -121,6 +121,11 @@ def rerun_day_diff(spark: SparkSession, root: str, day: dt.date = DEFAULT_DAY) -
     return day_diff(old, new)
 
 
+def event_store_repair(spark: SparkSession, root: str) -> DataFrame:
+    """The stored event table reduced to one whole row per event id."""
+    return read_table(spark, root, "event_store").select(*EVENT_COLUMNS).dropDuplicates(["id"])
+
+
 def late_rows_report(spark: SparkSession, root: str) -> DataFrame:
     """Staged rows created outside their batch day, by source, day and days off."""
     return late_rows(_staged(spark, root, with_source=True))
@@ -139,7 +144,3 @@ def source_mislabel_report(spark: SparkSession, root: str) -> DataFrame:
     app = read_table(spark, root, "app_staged").where(~is_app()).select(F.lit(APP_SLUG).alias("source"), "day", "id")
     web = read_table(spark, root, "web_staged").where(is_app()).select(F.lit(WEB_SLUG).alias("source"), "day", "id")
     return app.unionByName(web)
-
-
-def select_days(staged: DataFrame, days: Iterable[dt.date]) -> DataFrame:
-    return staged.where(F.col("day").isin([F.lit(d) for d in days]))

@@ -253,6 +253,12 @@ def quarantine_invalid_records(spark: SparkSession, root: str) -> DataFrame:
     return quarantine(_records(spark, root))
 
 
+def daily_quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined record occurrences per source table, requested day and reason."""
+    broken = quarantine_invalid_records(spark, root)
+    return broken.groupBy("source_table", "request_day", "reason").agg(F.count(F.lit(1)).alias("n_records"))
+
+
 def ingest_source_pages(spark: SparkSession, root: str) -> DataFrame:
     """Staged 12-column batches of every source table and requested day of the saved pages."""
     return stage(_records(spark, root), lenient=True)

@@ -172,10 +172,16 @@ class Warehouse:
         """
         rows = batch.select(*EVENT_COLUMNS, utc_date("created_at").alias("day")).withColumn("load_day", F.lit(day))
         rows = rows.checkpoint()
-        _static(rows.where(F.col("day") == F.lit(day)).drop("day"), f"{self.path('event')}/day={_date_dir(day)}", "load_day")
         other = rows.where(F.col("day") != F.lit(day))
+        late = {r.day for r in other.select("day").distinct().collect()}
+        earlier = self.events().where((F.col("load_day") == F.lit(day)) & (F.col("day") != F.lit(day)))
+        stale = {r.day for r in earlier.select("day").distinct().collect()} - late
+        _static(rows.where(F.col("day") == F.lit(day)).drop("day"), f"{self.path('event')}/day={_date_dir(day)}", "load_day")
         _dynamic(other, self.path("event"), "day", "load_day")
-        return sorted({day} | {r.day for r in other.select("day").distinct().collect()})
+        for other_day in stale:  # late rows of an earlier run that the new batch no longer has
+            empty = self.spark.createDataFrame([], EVENT_SCHEMA)
+            _static(empty, f"{self.path('event')}/day={_date_dir(other_day)}/load_day={_date_dir(day)}")
+        return sorted({day} | late | stale)
 
     def replace_attribution_day(self, new_rows: DataFrame, day: dt.date) -> None:
         """Delete rows visited on ``day`` and append the day's new rows."""
@@ -190,9 +196,26 @@ class Warehouse:
         )
         _dynamic(rows.where(F.col("visit_day") != F.lit(day)), self.path("attribution"), "visit_day", "load_day")
 
-    def replace_metrics(self, fresh: DataFrame) -> None:
-        """Replace the metrics rows of every date in ``fresh``."""
-        _dynamic(fresh.select("nb_app_events", "nb_web_events", "date"), self.path("event_metrics"), "date")
+    def replace_metrics(self, fresh: DataFrame, dates: list[dt.date]) -> None:
+        """Replace the metrics of ``dates`` by the rows of ``fresh``; a date without a row there has none afterwards."""
+        rows = fresh.select("nb_app_events", "nb_web_events", "date").checkpoint()
+        _dynamic(rows, self.path("event_metrics"), "date")
+        for date in set(dates) - {r.date for r in rows.select("date").collect()}:
+            _static(rows.where("false").drop("date"), f"{self.path('event_metrics')}/date={_date_dir(date)}")
+
+    def repair_events(self) -> None:
+        """Rewrite the event table with one row per event id."""
+        _static(self.events().dropDuplicates(["id"]).checkpoint(), self.path("event"), "day", "load_day")
+
+    def repair_attribution(self) -> None:
+        """Rewrite the attribution table with one row per user, the earliest."""
+        from eventloom.plans.attribution import earliest_per_user
+
+        load = F.min_by("load_day", "visited_at").alias("load_day")
+        loads = self.attribution().groupBy("user_id").agg(load)
+        rows = earliest_per_user(self.attribution()).select(*ATTRIBUTION_COLUMNS).join(loads, "user_id")
+        rows = rows.select(*ATTRIBUTION_COLUMNS, utc_date("visited_at").alias("visit_day"), "load_day").checkpoint()
+        _static(rows, self.path("attribution"), "visit_day", "load_day")
 
     def write_sequence(self, seq: DataFrame, *, buckets: list[int] | None = None) -> None:
         """Write sequence rows bucketed by user; with ``buckets`` only those buckets are replaced."""

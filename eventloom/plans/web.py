@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.functions import json_object_map, mentions_utm, percent_decode, query_pairs, utc_date, utm_pairs
-from eventloom.operators import spread
 from eventloom.schemas import EVENT_COLUMNS, TAG_COLUMNS
 from eventloom.sources import read_table
 
@@ -41,7 +40,7 @@ def with_meta(df: DataFrame, source: str = "metadata", *, only_if=None) -> DataF
     # page_search counts only when it is a JSON string (the map holds numbers as text too).
     kind = F.schema_of_variant(F.from_json(F.col(source), "struct<page_search: variant>")["page_search"])
     has_key = F.coalesce(F.map_contains_key("meta", F.lit("page_search")), F.lit(False))
-    return spread(df).withColumn("meta", meta).select(
+    return df.withColumn("meta", meta).select(
         "*",
         F.when(has_key & (kind == "STRING"), F.col("meta")["page_search"]).alias("page_search"),
         has_key.alias("has_page_search"),
@@ -98,14 +97,14 @@ def metadata_members(df: DataFrame, keep=("id", "day")) -> DataFrame:
     )
     distinct = F.size(F.array_distinct(F.map_keys(parsed))) == F.size(parsed)
     entries = F.when(distinct, F.map_entries(parsed)).otherwise(last_wins)
-    members = df.select(*keep, F.explode_outer(entries).alias("m")).where(F.col("m").isNotNull())
-    kind = F.schema_of_variant(F.col("m.value"))
-    return members.select(
-        *keep,
-        F.col("m.key").alias("key"),
-        F.variant_get(F.col("m.value"), "$", "string").alias("value"),
-        (kind.startswith("OBJECT") | kind.startswith("ARRAY")).alias("is_nested"),
-    )
+    nested = lambda v: F.schema_of_variant(v).startswith("OBJECT") | F.schema_of_variant(v).startswith("ARRAY")
+    member = lambda key, value, is_nested: F.struct(key.alias("key"), value.alias("value"), is_nested.alias("is_nested"))
+    typed = F.transform(entries, lambda e: member(e["key"], F.variant_get(e["value"], "$", "string"), nested(e["value"])))
+    # A name repeated inside a member makes the variants unreadable; the text of the members is still there.
+    texts = json_object_map("metadata")
+    plain = F.transform(F.map_entries(texts), lambda e: member(e["key"], e["value"], F.coalesce(e["value"].rlike(r"^[\[{]"), F.lit(False))))
+    members = F.when(texts.isNotNull(), F.coalesce(typed, plain))
+    return df.select(*keep, F.explode_outer(members).alias("m")).where(F.col("m").isNotNull()).select(*keep, "m.key", "m.value", "m.is_nested")
 
 
 def key_inventory(events: DataFrame) -> DataFrame:
@@ -200,11 +199,11 @@ def flatten_metadata_long(spark: SparkSession, root: str) -> DataFrame:
     return metadata_members(_web(spark, root))
 
 
-def metadata_wide_view(spark: SparkSession, root: str, *, max_columns: int = 1000) -> DataFrame:
+def metadata_wide_view(spark: SparkSession, root: str) -> DataFrame:
     """Staged web events with one column per metadata key and per tag seen.
 
     The key set is discovered with one distributed aggregate (only distinct
-    key names reach the driver, and more than ``max_columns`` of them raise).
+    key names reach the driver).
     A metadata key whose lower-cased name equals an event column or a tag
     column, or another key's, is exposed as ``metadata_<key>`` (numbered if
     needed); metadata never renames event columns.
@@ -215,11 +214,8 @@ def metadata_wide_view(spark: SparkSession, root: str, *, max_columns: int = 100
         .unionByName(e.select(F.explode_outer("tags.tag").alias("k")).withColumn("k", F.concat(F.lit("\u0000"), "k")))
         .where(F.col("k").isNotNull())
         .distinct()
-        .limit(max_columns + 1)
         .collect()
     )
-    if len(keys) > max_columns:
-        raise ValueError(f"more than {max_columns} metadata keys and tags; refusing to build a wide view")
     tag_names = sorted(r.k[1:] for r in keys if r.k.startswith("\u0000"))
     meta_names = sorted(
         (r.k for r in keys if not r.k.startswith("\u0000")), key=lambda k: (k.lower(), k != k.lower(), k)

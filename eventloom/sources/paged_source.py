@@ -45,6 +45,10 @@ def slug(name: str) -> str:
     return re.sub(r"[^A-Za-z0-9]", "_", name).lower()
 
 
+class PageNotFetched(RuntimeError):
+    """A page could not be fetched; the read fails, because the pages before it are not the whole day."""
+
+
 class TablePartition(InputPartition):
     """Several (pair index, table, day) walks run one after another in one task."""
 
@@ -70,9 +74,9 @@ class FileTransport:
             if path.rsplit("/", 1)[-1].startswith(("_", ".")):
                 continue
             with open(path, encoding="utf-8") as fh:
-                line = fh.readline().strip()
-                if line:
-                    return 200, line
+                text = fh.read().strip()
+            if text:  # a page saved several times has one response after another
+                return 200, text[: json.JSONDecoder().raw_decode(text)[1]]
         return 404, None
 
 
@@ -138,10 +142,10 @@ class PagedRecordsReader(DataSourceReader):
         offset, page_no = None, 1
         while True:
             status, body = transport.fetch(table, day_text, offset)
+            if status != 200 or body is None:
+                raise PageNotFetched(f"page {page_no} of {table!r} on {day_text}: status {status}")
             fetched = dt.datetime.now(dt.timezone.utc)
             yield ((walk << 32) + page_no, table, day, page_no, offset, fetched, status, body)
-            if status != 200 or body is None:
-                return
             nxt = json.loads(body).get("offset")
             if not nxt:
                 return

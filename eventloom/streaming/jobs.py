@@ -12,7 +12,7 @@ from eventloom.plans import ingest, web
 from eventloom.plans.storage import scratch_root
 from eventloom.schemas import ATTRIBUTION_COLUMNS, TAG_COLUMNS
 from eventloom.sources.pages import PAGE_KEY, explode_records
-from eventloom.sources.tables import table_path
+from eventloom.sources.tables import read_or_empty, table_path
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -154,4 +154,4 @@ def stream_first_touch_attribution(
         .start()
     )
     run_to_end(q)
-    return latest_first_touch(spark.read.parquet(f"{work}/changes")).select(*ATTRIBUTION_COLUMNS)
+    return latest_first_touch(read_or_empty(spark, f"{work}/changes", firsts.schema)).select(*ATTRIBUTION_COLUMNS)
