@@ -1,4 +1,4 @@
-"""Sources: stored tables, saved pages of the paged source, the live source and JDBC."""
+"""Sources: stored tables, saved response pages and the live paged source."""
 
 from eventloom.sources.tables import read_table, read_or_empty
 from eventloom.sources.pages import distinct_pages, unwrap_pages
