@@ -4,9 +4,9 @@
 2. Tensored banding: each document has ``COLLECTIONS`` small collections of ``HASHES`` minimum hashes. A table key joins
    two collections, so 48 minimum hashes give 120 tables of 6. Only collections that another document shares form keys.
 3. In each bucket every document is compared with the bucket's first one on full sets; links merge into components.
-4. Buckets that still hold several components are searched completely: their documents meet in blocks, on their full
-   sets if these are small, otherwise on a sample of the shingles that only sorts out pairs far below the threshold. The
-   remaining pairs are compared on full sets.
+4. Buckets that still hold several components are searched completely: their documents meet in blocks, on whole sets of
+   shortened hashes, or on a sample of them if the sets are very large. A block names only pairs that join components it
+   hasn't joined yet, so its output grows with its documents and not with their pairs. These are confirmed on full sets.
 
 A pair at the threshold shares a bucket with probability 0.9998; more similar pairs are surer.
 """
@@ -29,9 +29,11 @@ COLLECTIONS, HASHES = 16, 3
 #: Similarity in percent from which two documents are linked.
 PERCENT = 80
 #: Sets up to this size are compared whole inside a bucket; larger ones on about half as many to as many shingles.
-SAMPLE = 256
+SAMPLE = 4096
 #: Sampled similarities lie within this distance of the true ones (four standard deviations).
-MARGIN = 0.14
+MARGIN = 0.04
+#: Bytes of a shingle's hash that documents bring to a bucket.
+HASH_BYTES = 5
 #: Documents of a bucket that one task compares with as many others at a time.
 BLOCK = 500
 
@@ -101,15 +103,22 @@ def _samples(size: int):
                 counts = np.diff(starts)
                 level = np.ceil(np.log2(np.maximum(counts / SAMPLE, 1))).astype(np.uint64)
                 owner = np.repeat(np.arange(len(counts)), counts)
-                kept = mix(shingles) & ((np.uint64(1) << level[owner]) - np.uint64(1)) == 0
+                short = shingles >> np.uint64(64 - 8 * HASH_BYTES)
+                kept = short & ((np.uint64(1) << level[owner]) - np.uint64(1)) == 0
                 ends = np.concatenate([[0], np.cumsum(np.bincount(owner[kept], minlength=len(counts)))])
-                raw = shingles[kept].astype("<u8").tobytes()
-                blobs = [raw[8 * a : 8 * b] for a, b in zip(ends, ends[1:])]
+                raw = short[kept].astype("<u8").view("u1").reshape(-1, 8)[:, :HASH_BYTES].tobytes()
+                blobs = [raw[HASH_BYTES * a : HASH_BYTES * b] for a, b in zip(ends, ends[1:])]
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(level.astype(np.int32)), pa.array(blobs, pa.binary())], ["doc_id", "level", "sample"])
 
     return run
 
 
+def _unpacked(sample: bytes) -> np.ndarray:
+    wide = np.zeros((len(sample) // HASH_BYTES, 8), "u1")
+    wide[:, :HASH_BYTES] = np.frombuffer(sample, "u1").reshape(-1, HASH_BYTES)
+    return wide.view("<u8").ravel()
+
+
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """Sizes of all pairwise intersections."""
     n = len(sets)
@@ -129,40 +138,44 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _search(percent: int):
-    """Pairs of one bucket block in different components: certain ones that join them, and all that need a full comparison."""
+    """Pairs of one bucket block that would join different components."""
 
-    def pairs(rows: dict) -> Iterator[tuple[int, int, bool]]:
+    def pairs(rows: dict) -> Iterator[tuple[int, int]]:
         docs, roots, levels = (np.array(rows[c]) for c in ("doc_id", "root", "level"))
         own_block = np.array(rows["own"])
-        sets = [np.frombuffer(s, "<u8") for s in rows["sample"]]
+        sets = [_unpacked(s) for s in rows["sample"]]
         across = rows["own"][0] != rows["other"][0]  # two blocks of a large bucket meet; pairs within each meet elsewhere
         meet = (own_block[:, None] != own_block[None, :]) | (not across)
+        group = {r: r for r in roots.tolist()}
+
+        def top(r: int) -> int:
+            while group[r] != r:
+                group[r] = r = group[group[r]]
+            return r
+
         for level in np.unique(levels):
             low = np.flatnonzero(levels <= level)
-            own = [s if levels[k] == level else s[mix(s) & ((np.uint64(1) << np.uint64(level)) - np.uint64(1)) == 0] for k, s in ((k, sets[k]) for k in low)]
+            own = [sets[k] if levels[k] == level else sets[k][sets[k] & ((np.uint64(1) << np.uint64(level)) - np.uint64(1)) == 0] for k in low]
             common = _overlaps(own)
             counts = np.array([len(s) for s in own])
             union = counts[:, None] + counts[None, :] - common
-            bar = percent / 100 if level == 0 else percent / 100 - MARGIN
-            near = (common >= bar * union - 1e-6) & (roots[low][:, None] != roots[low][None, :]) & meet[np.ix_(low, low)]
-            near &= (levels[low] == level)[:, None] | (levels[low] == level)[None, :]
-            group = {r: r for r in roots[low].tolist()}
-
-            def top(r: int) -> int:
-                while group[r] != r:
-                    r = group[r]
-                return r
-
-            for i, j in zip(*np.nonzero(np.triu(near, 1))):
-                if level == 0:
-                    x, y = top(roots[low[i]]), top(roots[low[j]])
-                    if x == y:
-                        continue
+            new = (roots[low][:, None] != roots[low][None, :]) & meet[np.ix_(low, low)]
+            new &= (levels[low] == level)[:, None] | (levels[low] == level)[None, :]
+            margin = MARGIN if level else 0
+            sure = new & (common >= (percent / 100 + margin) * union - 1e-6)
+            for i, j in zip(*np.nonzero(np.triu(sure, 1))):
+                x, y = top(int(roots[low[i]])), top(int(roots[low[j]]))
+                if x != y:
                     group[x] = y
-                yield int(docs[low[i]]), int(docs[low[j]]), level == 0
+                    yield int(docs[low[i]]), int(docs[low[j]])
+            if margin:  # similarities too close to the threshold for a sample, unless sure pairs join the two anyway
+                unsure = new & ~sure & (common >= (percent / 100 - margin) * union)
+                for i, j in zip(*np.nonzero(np.triu(unsure, 1))):
+                    if top(int(roots[low[i]])) != top(int(roots[low[j]])):
+                        yield int(docs[low[i]]), int(docs[low[j]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("sure", pa.bool_())])
+        schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
         held: pa.Table | None = None
         for batch in _with_end(batches):
             table = held if batch is None else pa.Table.from_batches(([*held.to_batches()] if held is not None else []) + [batch])
@@ -212,9 +225,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = PERC
     rest = rest.withColumn("own", F.expr("pmod(xxhash64(doc_id), blocks)")).withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1L)")))
     rest = rest.select("doc_id", "root", "own", "other", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("block"))
     sampled = docs.join(rest.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_samples(shingle_words), "doc_id long, level int, sample binary")
-    found = rest.join(sampled, "doc_id").repartition("block").sortWithinPartitions("block").mapInArrow(_search(percent), "a long, b long, sure boolean")
-    found = stored(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "sure").distinct(), "candidates")
-    more = found.filter("sure").select("a", "b").unionByName(_links(found.filter("not sure").select("a", "b"), docs, shingle_words, percent))
+    found = rest.join(sampled, "doc_id").repartition("block").sortWithinPartitions("block").mapInArrow(_search(percent), "a long, b long")
+    found = stored(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "candidates")
+    more = _links(found, docs, shingle_words, percent)
     roots = components(roots.select(F.col("root").alias("a"), F.col("node").alias("b")).unionByName(more))
 
     whole = classes.join(roots, classes["first"] == roots.node, "left").select("set_hash", "n_shingles", F.coalesce("root", "first").alias("root"))
