@@ -66,31 +66,41 @@ def _levels(model_features: np.ndarray, evidence: np.ndarray, hashes: list[np.nd
 
 
 class _Chains:
-    """Sentences as word sequences of different length, longest first, for steps over all of them at once."""
+    """Sentences as word sequences of different length, for steps over all of them at once.
+
+    Their words are held place by place, longest sentences first, so that each step works on neighbouring entries.
+    """
 
     def __init__(self, starts: np.ndarray, lengths: np.ndarray):
         order = np.argsort(-lengths, kind="stable")
         self.starts, self.lengths = starts[order], lengths[order]
-        self.alive = np.searchsorted(-self.lengths, -np.arange(int(lengths.max(initial=0))), side="left")
+        alive = np.searchsorted(-self.lengths, -np.arange(int(lengths.max(initial=0))), side="left")
+        self.cuts = np.concatenate([[0], np.cumsum(alive)]).astype(np.int64)
+        sentence = np.arange(self.cuts[-1]) - np.repeat(self.cuts[:-1], alive)
+        self.words = self.starts[sentence] + np.repeat(np.arange(len(alive)), alive)
+        self.later = np.arange(self.cuts[:2][-1], self.cuts[-1])
+        self.former = self.later - np.repeat(alive[:-1], alive[1:])
 
     def marginals(self, scores: np.ndarray, change: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's probability of the toxic state, and the expected number of each change of state."""
-        weight = np.stack([np.ones(len(scores)), np.exp(np.clip(scores, -30, 30))], axis=1)
-        step, total = np.exp(change), np.zeros((2, 2))
-        ahead, behind = np.zeros_like(weight), np.ones_like(weight)
-        for t, n in enumerate(self.alive):
-            at = self.starts[:n] + t
-            ahead[at] = weight[at] * (ahead[at - 1] @ step if t else 1)
-            ahead[at] /= ahead[at].sum(axis=1, keepdims=True)
-        for t in range(len(self.alive) - 1, 0, -1):
-            at = self.starts[: self.alive[t]] + t
-            onward = weight[at] * behind[at]
-            pair = ahead[at - 1][:, :, None] * step * onward[:, None, :]
-            total += (pair / pair.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
-            behind[at - 1] = onward @ step.T
-            behind[at - 1] /= behind[at - 1].sum(axis=1, keepdims=True)
-        both = ahead * behind
-        return both[:, 1] / np.maximum(both.sum(axis=1), 1e-300), total
+        """Each word's probability of the toxic state, and the expected number of each change of state.
+
+        Messages are held as odds of the toxic against the clean state. Words outside the sentences get 0.
+        """
+        weight = np.exp(np.clip(scores[self.words], -30, 30))
+        (stay, enter), (leave, remain) = np.exp(change)
+        ahead, behind = weight.copy(), np.ones_like(weight)
+        steps = list(zip(self.cuts.tolist(), self.cuts[1:].tolist(), self.cuts[2:].tolist()))
+        for a, b, c in steps:
+            before = ahead[a : a + c - b]
+            ahead[b:c] *= (enter + before * remain) / (stay + before * leave)
+        for a, b, c in reversed(steps):
+            onward = weight[b:c] * behind[b:c]
+            behind[a : a + c - b] = (leave + onward * remain) / (stay + onward * enter)
+        before, onward = ahead[self.former], (weight * behind)[self.later]
+        pairs = np.stack([np.full(len(before), stay), enter * onward, leave * before, remain * before * onward])
+        p = np.zeros(len(scores))
+        p[self.words] = 1 - 1 / (1 + ahead * behind)
+        return p, (pairs / pairs.sum(axis=0)).sum(axis=1).reshape(2, 2)
 
 
 def _sentences(starts: np.ndarray, ends: np.ndarray, level: np.ndarray) -> _Chains:
@@ -135,11 +145,13 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     owner = np.repeat(np.arange(len(toxic)), np.diff(starts))
     n_toxic, n_clean = max(toxic.sum(), 1), max((~toxic).sum(), 1)
     names, weights = [], []
+    n = max(len(toxic), 1)
+    uses = np.unique(codes.astype(np.int64) * n + owner)  # each document's distinct words
     for h in hashes:
-        seen = np.unique(np.stack([h[codes], owner.astype(np.uint64)]), axis=1) if len(codes) else np.zeros((2, 0), np.uint64)
-        name, at = np.unique(seen[0], return_inverse=True)
-        bad = np.bincount(at, toxic[seen[1].astype(int)], minlength=len(name))
-        good = np.bincount(at, minlength=len(name)) - bad
+        name, feature = np.unique(h, return_inverse=True)
+        seen = np.unique(feature[uses // n] * n + uses % n)
+        bad = np.bincount(seen // n, toxic[seen % n], minlength=len(name))
+        good = np.bincount(seen // n, minlength=len(name)) - bad
         ratio = np.log((bad + 0.1) / n_toxic) - np.log((good + 1.5) / n_clean)
         keep = (bad >= LEAST_DOCS) & (ratio > LEVELS[0]) & (name != 0)
         names.append(name[keep])
@@ -166,11 +178,7 @@ def _scores(level: np.ndarray, emission: np.ndarray) -> np.ndarray:
 
 
 def _word_marginals(chains: _Chains, level: np.ndarray, emission: np.ndarray, change: np.ndarray) -> np.ndarray:
-    p = np.zeros(len(level))
-    inside = np.concatenate([[0], np.cumsum(chains.lengths)])
-    at = np.arange(inside[-1]) - np.repeat(inside[:-1] - chains.starts, chains.lengths)
-    p[at] = _Chains(inside[:-1], chains.lengths).marginals(_scores(level, emission)[at], change)[0]
-    return p
+    return chains.marginals(_scores(level, emission), change)[0]
 
 
 def _train(starts: np.ndarray, ends: np.ndarray, level: np.ndarray, truth: np.ndarray, steps: int = 80, longest: int = 60) -> tuple[np.ndarray, np.ndarray]:
