@@ -235,13 +235,13 @@ def _scored(model: ToxicityModel):
 def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
     """A model from labelled documents: ``docs`` has doc_id and text, ``labels`` doc_id and toxic (1 or 0; null is unlabelled).
 
-    About ``sample`` documents of each class are used, picked by a hash of doc_id.
+    About ``sample`` documents of each class are used, picked by a hash of doc_id; only their ids are broadcast.
     """
     known = labels.filter("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     counts = {r["toxic"]: r["n"] for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     share = F.when(F.col("toxic") == 1, min(1.0, sample / max(counts.get(1, 0), 1))).otherwise(min(1.0, sample / max(counts.get(0, 0), 1)))
     picked = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(picked, "doc_id").toArrow().sort_by("doc_id").combine_chunks()
+    rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(picked), "doc_id").toArrow().sort_by("doc_id").combine_chunks()
     texts = pc.fill_null(rows.column("text"), "")
     texts = pa.concat_arrays(texts.chunks) if texts.num_chunks else pa.array([], pa.string())
     toxic = rows.column("toxic").to_numpy()
