@@ -37,12 +37,15 @@ def null_counts(df: DataFrame, columns: Sequence[str], *, extra=None) -> DataFra
 def distinct_row_counts(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Per non-null key: ``n_rows`` and ``n_variants`` (distinct whole rows, nulls equal).
 
-    Exact repeats are first collapsed with a partial aggregate on the whole
-    row, so a key repeated many times costs one row per variant in the shuffle.
+    Rows are told apart by which columns are null and two 64-bit hashes of the others, so long columns are read but not
+    shuffled. A key repeated many times costs one short row per variant in the shuffle.
     """
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in columns])
+    hashes = [F.xxhash64(*columns).alias("_h1"), F.xxhash64(F.lit(1), *reversed(columns)).alias("_h2")]
     variants = (
         df.where(F.col(key).isNotNull())
-        .groupBy(*columns)
+        .select(F.col(key), nulls.alias("_nulls"), *hashes)
+        .groupBy(key, "_nulls", "_h1", "_h2")
         .agg(F.count(F.lit(1)).alias("_k"))
     )
     return variants.groupBy(key).agg(

@@ -68,3 +68,9 @@ def test_json_is_not_parsed_in_a_filter(spark, job):
     # A filter that parses JSON runs the parsing a second time.
     text = plan(job(spark, data_dir("sf0.001")))
     assert not [line for line in text.splitlines() if "Filter" in line and "from_json" in line]
+
+
+def test_repeated_rows_are_found_without_shuffling_json(spark):
+    text = plan(quality.report_repeated_rows(spark, data_dir("sf0.001")))
+    keys = [line for line in text.splitlines() if "Exchange hashpartitioning" in line or "HashAggregate(keys" in line]
+    assert keys and not any("metadata" in line or "event_properties" in line for line in keys)
