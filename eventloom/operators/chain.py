@@ -1,22 +1,8 @@
-"""Per-key chains (previous/next links and positions) that survive a hot key.
+"""Previous and next links and positions within a key, also for keys with very many rows.
 
-A plain ``lag``/``lead`` window partitioned by the key sends every row of a
-key to one task; a single user holding a large share of all events would then
-be sorted by one core. Instead each row gets a *slice*: 0 for ordinary keys,
-and for a hot key (more rows than a fair share ``total / slices``) the
-consecutive time range its row falls in, so that a hot key is cut into
-contiguous pieces of about a fair share each. Links and positions are
-computed by a window over ``(key, slice)`` (one shuffle of the rows), and a
-small per-slice summary of the hot keys stitches their pieces together.
-
-Slices come from two small aggregates that reach the driver with a proven
-bound: the hot keys with their time bounds (at most ``slices`` keys, since
-each holds more than ``1 / slices`` of the rows) and the row counts per fine
-time bucket of each hot key (at most ``32 * slices`` buckets in all). Fine
-buckets are merged into slices by running counts, so a slice exceeds the fair
-share only when one fine bucket of a hot key (1/16 of a fair share of its
-time range) holds more rows than that. Without hot keys the chain is a plain
-window over the key.
+A plain ``lag``/``lead`` window over the key would sort all rows of a busy user in one task. Here every key is cut into
+pieces of equal length in time: one window over ``(key, piece)`` links the rows of each piece, and a second one, over one
+short row for each piece, links the pieces. No task holds more than one piece's rows, and nothing reaches the driver.
 """
 
 from __future__ import annotations
@@ -27,131 +13,57 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Fine time buckets per fair share of a hot key's rows.
-FINE_PER_SLICE = 16
-
-
-def _slice_count(df: DataFrame, slices: int | None) -> int:
-    if slices:
-        return slices
-    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
-
-
-def _as_long(df: DataFrame, name: str) -> Column:
-    dtype = df.schema[name].dataType
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(F.col(name).cast("timestamp"))
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(F.col(name)).cast("long")
-    return F.col(name).cast("long")
+#: One hour in microseconds.
+PIECE = 3_600_000_000
 
 
-def with_slices(df: DataFrame, key: str, order: Sequence[str], *, slices: int | None = None) -> DataFrame:
-    """``df`` (rows with a non-null key) plus ``_slice``: 0, or the piece of a hot key the row belongs to."""
-    spark = df.sparkSession
-    n = _slice_count(df, slices)
-    base = df.where(F.col(key).isNotNull())
-    pos = _as_long(df, order[0])
-    share = max(-(-base.count() // n), 1)
-    per_key = base.groupBy(key).agg(F.count(F.lit(1)).alias("_c"), F.min(pos).alias("_lo"), F.max(pos).alias("_hi"))
-    hot_rows = per_key.where(F.col("_c") > share).collect()
-    if not hot_rows:
-        return base.withColumn("_slice", F.lit(0))
-    key_type = df.schema[key].dataType
-    hot = spark.createDataFrame(
-        [(r[key], r["_lo"], FINE_PER_SLICE * -(-r["_c"] // share), r["_hi"] - r["_lo"] + 1) for r in hot_rows],
-        T.StructType(
-            [
-                T.StructField(key, key_type),
-                T.StructField("_lo", T.LongType()),
-                T.StructField("_nf", T.LongType()),
-                T.StructField("_span", T.LongType()),
-            ]
-        ),
-    )
-    fine = F.least(
-        F.floor((pos - F.col("_lo")).cast("double") * F.col("_nf") / F.col("_span")), F.col("_nf") - 1
-    ).cast("long")
-    fine_rows = (
-        base.join(F.broadcast(hot), key)
-        .groupBy(key, fine.alias("_fine"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .collect()
-    )
-    slice_of = {}
-    running: dict = {}
-    for r in sorted(fine_rows, key=lambda r: (r[key], r["_fine"])):
-        before = running.get(r[key], 0)
-        slice_of[(r[key], r["_fine"])] = before // share + 1
-        running[r[key]] = before + r["_n"]
-    mapping = spark.createDataFrame(
-        [(k, f, s) for (k, f), s in slice_of.items()],
-        T.StructType(
-            [T.StructField(key, key_type), T.StructField("_fine", T.LongType()), T.StructField("_slice", T.IntegerType())]
-        ),
-    )
-    return (
-        base.join(F.broadcast(hot), key, "left")
-        .withColumn("_fine", F.when(F.col("_lo").isNotNull(), fine))
-        .join(F.broadcast(mapping), [key, "_fine"], "left")
-        .withColumn("_slice", F.coalesce(F.col("_slice"), F.lit(0)))
-        .drop("_lo", "_nf", "_span", "_fine")
-    )
+def _piece(df: DataFrame, name: str, length: int) -> Column:
+    """Number of the piece that a row lies in; rows without a value come first, as they do when sorting."""
+    value = F.col(name)
+    if isinstance(df.schema[name].dataType, (T.TimestampType, T.TimestampNTZType)):
+        value = F.unix_micros(value.cast("timestamp"))
+    return F.coalesce(F.floor(value / length), F.lit(-(1 << 62)))
 
 
 def link_chain(
-    df: DataFrame,
-    key: str,
-    order: Sequence[str],
-    id_col: str,
-    *,
-    slices: int | None = None,
-    positions: bool = False,
+    df: DataFrame, key: str, order: Sequence[str], id_col: str, *, piece: int = PIECE, positions: bool = False
 ) -> DataFrame:
     """Add ``previous_id`` and ``next_id`` along ``order`` within ``key``.
 
-    ``previous_id``/``next_id`` hold ``id_col`` of the neighbouring rows of
-    the same key (null at the ends). With ``positions=True`` it also adds
-    ``position`` (1-based place in the chain) and ``chain_length``. Rows with
-    a null key are removed. Rows equal in all order columns are
-    interchangeable. Every input row yields one output row. The first order
-    column must be a timestamp, date or number (it defines the time slices).
+    They hold ``id_col`` of the neighbouring rows of the same key (null at the ends). With ``positions`` it also adds
+    ``position`` (from 1) and ``chain_length``. Rows with a null key are removed; every other row yields one row, and rows
+    equal in all order columns follow each other by ``id_col``. The first order column is a timestamp or a number, and
+    ``piece`` is the length of a piece in it, for timestamps in microseconds.
     """
-    order_cols = [F.col(c) for c in order]
-    sliced = with_slices(df, key, order, slices=slices)
-    local = Window.partitionBy(key, "_slice").orderBy(*order_cols)
-    within = sliced.select(
+    sort = [*order, *([] if id_col in order else [id_col])]
+    rows = Window.partitionBy(key, "_piece")
+    along = rows.orderBy(*sort)
+    linked = df.where(F.col(key).isNotNull()).withColumn("_piece", _piece(df, order[0], piece)).select(
         "*",
-        F.lag(id_col).over(local).alias("_prev"),
-        F.lead(id_col).over(local).alias("_next"),
-        F.row_number().over(local).alias("_rn"),
-        F.count(F.lit(1)).over(Window.partitionBy(key, "_slice")).alias("_n"),
+        F.lag(id_col).over(along).alias("_previous"),
+        F.lead(id_col).over(along).alias("_next"),
+        F.row_number().over(along).alias("_place"),
+        F.count(F.lit(1)).over(rows).alias("_rows"),
     )
-    # Pieces of hot keys only: at most one summary row per slice of a hot key.
-    sort_key = F.struct(*order_cols)
-    per_slice = sliced.where(F.col("_slice") > 0).groupBy(key, "_slice").agg(
-        F.min_by(id_col, sort_key).alias("_first"),
-        F.max_by(id_col, sort_key).alias("_last"),
-        F.count(F.lit(1)).alias("_k"),
+    is_first, is_last = F.col("_place") == 1, F.col("_place") == F.col("_rows")
+    pieces = linked.where(is_first | is_last).groupBy(key, "_piece").agg(
+        F.max(F.when(is_first, F.col(id_col))).alias("_first"),
+        F.max(F.when(is_last, F.col(id_col))).alias("_last"),
+        F.max("_rows").alias("_n"),
     )
-    across = Window.partitionBy(key).orderBy("_slice")
-    stitched = per_slice.select(
+    across = Window.partitionBy(key).orderBy("_piece")
+    joints = pieces.select(
         key,
-        "_slice",
-        F.lag("_last").over(across).alias("_prev_slice_last"),
-        F.lead("_first").over(across).alias("_next_slice_first"),
-        (F.sum("_k").over(across) - F.col("_k")).alias("_before"),
-        F.sum("_k").over(Window.partitionBy(key)).alias("_total"),
-    )
-    joined = within.join(F.broadcast(stitched), [key, "_slice"], "left")
-    out = joined.withColumn(
-        "previous_id", F.when(F.col("_rn") == 1, F.col("_prev_slice_last")).otherwise(F.col("_prev"))
-    ).withColumn(
-        "next_id", F.when(F.col("_rn") == F.col("_n"), F.col("_next_slice_first")).otherwise(F.col("_next"))
+        "_piece",
+        F.lag("_last").over(across).alias("_before"),
+        F.lead("_first").over(across).alias("_after"),
+        (F.sum("_n").over(across) - F.col("_n")).alias("_earlier"),
+        F.sum("_n").over(Window.partitionBy(key)).alias("_total"),
     )
+    added = [
+        F.when(is_first, F.col("_before")).otherwise(F.col("_previous")).alias("previous_id"),
+        F.when(is_last, F.col("_after")).otherwise(F.col("_next")).alias("next_id"),
+    ]
     if positions:
-        out = out.withColumn(
-            "position", (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_rn")).cast("long")
-        ).withColumn("chain_length", F.coalesce(F.col("_total"), F.col("_n")).cast("long"))
-    helper = ["_slice", "_prev", "_next", "_rn", "_n", "_prev_slice_last", "_next_slice_first", "_before", "_total"]
-    return out.drop(*helper)
+        added += [(F.col("_earlier") + F.col("_place")).alias("position"), F.col("_total").alias("chain_length")]
+    return linked.join(joints, [key, "_piece"]).select(*df.columns, *added)

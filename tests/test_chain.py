@@ -1,4 +1,4 @@
-"""The skew-safe chain operator equals a plain per-key window, also when one key is hot."""
+"""Chains linked piece by piece equal a plain window over the key, also when one key is hot."""
 
 import random
 
@@ -7,7 +7,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from eventloom.operators import link_chain
-from eventloom.operators.chain import with_slices
 from tests.compare import assert_same_rows
 
 
@@ -24,10 +23,11 @@ def rows(n, seed):
     return out
 
 
-@pytest.mark.parametrize("slices", [1, 3, 16])
-def test_links_and_positions_match_window(spark, slices):
-    df = spark.createDataFrame(rows(3000, slices), "id string, user_id string, t int")
-    got = link_chain(df, "user_id", ["t", "id"], "id", slices=slices, positions=True)
+@pytest.mark.parametrize("piece", [1, 30, 1000])
+def test_links_and_positions_match_window(spark, piece):
+    some = [*rows(3000, piece), ("x1", "hot", None), ("x2", "hot", None), ("x3", "u1", None), ("x4", "hot", -7)]
+    df = spark.createDataFrame(some, "id string, user_id string, t int")
+    got = link_chain(df, "user_id", ["t", "id"], "id", piece=piece, positions=True)
     w = Window.partitionBy("user_id").orderBy("t", "id")
     want = df.where("user_id is not null").select(
         "id", "user_id", "t",
@@ -40,22 +40,22 @@ def test_links_and_positions_match_window(spark, slices):
     assert_same_rows(got.select(*cols).collect(), want.select(*cols).collect())
 
 
-def test_hot_key_is_split_across_slices(spark):
-    df = spark.createDataFrame(rows(3000, 1), "id string, user_id string, t int")
-    sliced = with_slices(df, "user_id", ["t", "id"], slices=16)
-    sizes = {r._slice: r["count"] for r in sliced.where("user_id = 'hot'").groupBy("_slice").count().collect()}
-    share = -(-sliced.count() // 16)
-    assert len(sizes) > 4 and 0 not in sizes
-    assert max(sizes.values()) <= 2 * share
-    assert sliced.where("user_id != 'hot'").where("_slice != 0").count() == 0
+def test_building_a_chain_starts_no_job_and_splits_keys(spark):
+    df = spark.createDataFrame(rows(300, 1), "id string, user_id string, t int")
+    spark.sparkContext.setJobGroup("chain", "built only")
+    got = link_chain(df, "user_id", ["t", "id"], "id", piece=10)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("chain")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    text = got._jdf.queryExecution().executedPlan().toString()
+    exchanged = [line for line in text.splitlines() if "Exchange hashpartitioning(user_id" in line]
+    assert exchanged and all("_piece" in line for line in exchanged if "id#" in line.split("hashpartitioning")[0])
 
 
-def test_real_events_with_many_slices(spark):
+def test_stored_events(spark):
     from tests.conftest import data_dir
 
     ev = spark.read.parquet(f"{data_dir('sf0.01')}/event_store.parquet").select("id", "user_id", "created_at")
-    assert with_slices(ev, "user_id", ["created_at", "id"], slices=64).where("_slice > 0").count() > 0
-    got = link_chain(ev, "user_id", ["created_at", "id"], "id", slices=64, positions=True)
+    got = link_chain(ev, "user_id", ["created_at", "id"], "id", positions=True)
     w = Window.partitionBy("user_id").orderBy("created_at", "id")
     want = ev.where("user_id is not null").select(
         "id", "user_id",
