@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
@@ -97,23 +98,39 @@ def build_tokenizer(file: str) -> Tokenizer:
     return tokenizer
 
 
+class _Decoder:
+    """Joins the bytes that each id stands for, for many texts at once; the ids come from encoding valid texts."""
+
+    def __init__(self, file: str):
+        model = read_model(file)
+        spelled = [bytes([int(t[3:5], 16)]) if kind == BYTE else t.replace(MARK, " ").encode() for t, _, kind in model["pieces"]]
+        self.spelled, self.add_prefix = pa.array(spelled, pa.binary()), model["add_prefix"]
+
+    def decode(self, starts: np.ndarray, ids: np.ndarray) -> pa.Array:
+        parts = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), self.spelled.take(pa.array(ids)))
+        texts = pc.binary_join(parts, b"").cast(pa.string())
+        return pc.if_else(pc.starts_with(texts, " "), pc.utf8_slice_codeunits(texts, 1), texts) if self.add_prefix else texts
+
+
 @functools.cache
-def _tokenizer(file: str) -> Tokenizer:
-    return build_tokenizer(file)
+def _tokenizer(file: str) -> tuple[Tokenizer, _Decoder]:
+    return build_tokenizer(file), _Decoder(file)
 
 
 def _coded(file: str, threads: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"], os.environ["RAYON_NUM_THREADS"] = str(threads > 1).lower(), str(threads)
-        tokenizer = _tokenizer(file)
+        tokenizer, decoder = _tokenizer(file)
         for batch in batches:
             for rows in slices(batch):
-                texts = [t or "" for t in rows.column("text").to_pylist()]
-                ids = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-                decoded = tokenizer.decode_batch(ids, skip_special_tokens=False)
-                crcs = [zlib.crc32(np.array(x, "<u4").tobytes()) for x in ids]
-                columns = [pa.array(ids, pa.list_(pa.int32())), pa.array(map(len, ids), pa.int64()), pa.array(crcs, pa.int64()), pa.array(decoded, pa.string())]
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *columns, pa.array([a == b for a, b in zip(texts, decoded)])], ["doc_id", "ids", "n_tokens", "ids_crc32", "decoded", "same"])
+                texts = pc.fill_null(rows.column("text"), "")
+                parts = [np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
+                counts = np.array([len(x) for x in parts], np.int64)
+                starts, ids = np.concatenate([[0], np.cumsum(counts)]), np.concatenate(parts)
+                decoded = decoder.decode(starts, ids)
+                lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids.view("<i4")))
+                columns = [lists, pa.array(counts), pa.array([zlib.crc32(x.tobytes()) for x in parts], pa.int64()), decoded]
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *columns, pc.equal(texts, decoded)], ["doc_id", "ids", "n_tokens", "ids_crc32", "decoded", "same"])
 
     return run
 
