@@ -28,11 +28,14 @@ BLOCKS = set(
 )
 #: Opening one of these ends an open element of the listed tags that isn't deeper than the nearest container.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "body": {"head"}}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 CONTAINERS = {"ul", "ol", "menu", "dl", "table", "div", "section", "article", "aside", "body", "html"}
-_RAW = "script|style|title|textarea|noscript|template|svg|math|iframe|object|select|button|video|audio|canvas"
+#: Elements whose content is no markup, by the pattern of their end. Without an end they reach to the end of the page.
+RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I) for tag in "script style title textarea noscript iframe".split()}
+#: Elements whose content isn't read as text: drawings, controls and what stands in for media. Without an end they are empty.
+UNREAD = set("template svg object select button video audio canvas annotation annotation-xml".split())
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_RAW})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-z][a-z0-9:-]*)([^<>]*)(?:>|(?=<)|\Z)|<[!?/][^>]*(?:>|\Z)",
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-z][a-z0-9:-]*)([^<>]*)(?:>|(?=<)|\Z)|<[!?/][^>]*(?:>|\Z)",
     re.I | re.S,
 )
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -40,7 +43,7 @@ _AWAY = re.compile(r"(?<![a-z])(?:ad|ads|advert\w*|banner|sponsor\w*|promo\w*|na
 _REPLIES = re.compile(r"(?<![a-z])(?:comment\w*|repl(?:y|ies)|respon[ds]\w*|discussion|disqus\w*|reader\w*)(?![a-z])", re.I)
 _TOWARDS = re.compile(r"(?<![a-z])(?:article\w*|content|main|post|entry|story|body|text|prose)(?![a-z])", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*\"?true", re.I)
-_TAGS = [{"nav", "menu", "form", "dialog", "fieldset"}, {"aside"}, {"footer"}, {"header"}, {"head"}, {"article", "main"}, {"p", "blockquote", "pre"}, {"h1", "h2", "h3", "h4", "h5", "h6"}, {"li", "ul", "ol", "dl", "dt", "dd"}, {"div", "section", "body", "html"}]
+_TAGS = [{"nav", "menu", "form", "dialog", "fieldset"}, {"aside"}, {"footer"}, {"header"}, {"head"}, {"article", "main"}, {"p", "blockquote", "pre"}, HEADINGS, {"li", "ul", "ol", "dl", "dt", "dd"}, {"div", "section", "body", "html"}]
 WIDTH = len(_TAGS) + 9
 
 
@@ -49,32 +52,43 @@ class Tree:
 
     def __init__(self, source: str):
         self.parent, self.depth, self.tags, self.marks = [-1], [0], ["html"], [""]
-        self.blocks: list[tuple[int, str]] = []
-        linked, open_, run, links = [0], [0], [], 0
-
-        def flush() -> None:
-            text = " ".join(html.unescape("".join(run)).split())
-            run.clear()
-            if text:
-                self.blocks.append((open_[-1], text))
+        linked, open_, links = [0], [0], 0
+        runs: list[tuple[int, list[str]]] = [(0, [])]  # pieces of text between the limits of blocks
+        unread: list[tuple] = []  # open elements of UNREAD, each with the state before it
 
         at = 0
-        for m in _MARKUP.finditer(source):
+        while m := _MARKUP.search(source, at):
             if m.start() > at:
                 piece = source[at : m.start()]
-                run.append(piece)
+                runs[-1][1].append(piece)
                 linked[open_[-1]] += len(piece) * (links > 0)
             at = m.end()
-            tag = (m[3] or m[6] or "").lower()
-            closing = m[2] or m[5]
-            if not tag:
-                continue
+            tag = (m[2] or m[5] or "").lower()
+            closing, marks = m[1] or m[4], m[3] or m[6] or ""
             if tag == "a":
                 links = max(0, links + (-1 if closing else 1))
             elif tag == "br":
-                run.append("\n")
+                runs[-1][1].append("\n")
+            elif tag in RAW and not closing:
+                if not (marks.endswith("/") and unread and unread[-1][0] == "svg"):
+                    end = RAW[tag].search(source, at)
+                    at = end.end() if end else len(source)
+            elif tag in UNREAD and not closing:
+                if not marks.endswith("/"):
+                    unread.append((tag, len(open_), len(self.tags), len(runs), len(runs[-1][1]), linked[open_[-1]], links))
+            elif tag in UNREAD:
+                k = next((k for k in range(len(unread) - 1, -1, -1) if unread[k][0] == tag), None)
+                if k is None:
+                    continue
+                _, n_open, n_tags, n_runs, n_pieces, n_linked, n_links = unread[k]
+                del unread[k:]
+                if tag == "button" and self.tags[open_[n_open - 1]] in HEADINGS and not "".join(runs[n_runs - 1][1][:n_pieces]).strip():
+                    continue  # the heading of a part that folds out
+                for kept in (self.parent, self.depth, self.tags, self.marks, linked):
+                    del kept[n_tags:]
+                del open_[n_open:], runs[n_runs:], runs[-1][1][n_pieces:]
+                linked[open_[-1]], links = n_linked, n_links
             elif tag in BLOCKS:
-                flush()
                 links = 0
                 if closing:
                     for k in range(len(open_) - 1, 0, -1):
@@ -83,23 +97,28 @@ class Tree:
                             break
                         if tag == "p" and self.tags[open_[k]] in CONTAINERS:
                             break
-                    continue
-                ends = ENDS.get(tag, set()) | {"p"}
-                for k in range(len(open_) - 1, 0, -1):
-                    if self.tags[open_[k]] in ends:
-                        del open_[k:]
-                    elif self.tags[open_[k]] in CONTAINERS:
-                        break
-                if tag in ("html", "hr"):
-                    continue
-                self.parent.append(open_[-1])
-                self.depth.append(self.depth[open_[-1]] + 1)
-                self.tags.append(tag)
-                self.marks.append(m[4] or m[7] or "")
-                linked.append(0)
-                open_.append(len(self.tags) - 1)
-        run.append(source[at:])
-        flush()
+                    while unread and unread[-1][1] > len(open_):
+                        unread.pop()
+                else:
+                    if tag == "body":
+                        unread.clear()
+                    ends = ENDS.get(tag, set()) | {"p"}
+                    for k in range(len(open_) - 1, unread[-1][1] - 1 if unread else 0, -1):
+                        if self.tags[open_[k]] in ends:
+                            del open_[k:]
+                        elif self.tags[open_[k]] in CONTAINERS:
+                            break
+                    if tag not in ("html", "hr"):
+                        self.parent.append(open_[-1])
+                        self.depth.append(self.depth[open_[-1]] + 1)
+                        self.tags.append(tag)
+                        self.marks.append(marks)
+                        linked.append(0)
+                        open_.append(len(self.tags) - 1)
+                runs.append((open_[-1], []))
+        runs[-1][1].append(source[at:])
+        texts = ((node, " ".join(html.unescape("".join(pieces)).split())) for node, pieces in runs)
+        self.blocks = [(node, text) for node, text in texts if text]
         self.linked = linked
 
     def features(self) -> np.ndarray:
@@ -202,7 +221,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """The main text of every page, without menus, headers, footers, sidebars, notices, adverts, forms and comments.
 
     ``pages`` needs ``page_id`` (long), ``url`` and ``html``; other columns are ignored and every row gives one. Character
-    references are decoded, white space in a block becomes one space and blocks stand on lines of their own. A page
+    references are decoded, white space in a block becomes one space and blocks stand on lines of their own. Formulas are
+    text; drawings, controls and what stands in for media aren't, except a button that is a heading's text. A page
     without main text, also a null or empty one, has an empty text. Returns page_id, url, text and n_chars.
     """
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))

@@ -188,6 +188,29 @@ def test_main_text_of_unseen_pages():
     assert pages.main_texts([page, "", "<"], *pages.trained()) == [expected, "", ""]
 
 
+@pytest.mark.parametrize(
+    "between, text",
+    [
+        ("<svg class='i'/>", ""),
+        ("<svg><title/><path d='M0'/></svg>", ""),
+        ("<svg><text>drawn</text></svg>", ""),
+        ("<video src=a.mp4>", ""),
+        ("<div><video src=a.mp4></div>", ""),
+        ("<video src=a.mp4><p>No video here.</p></video>", ""),
+        ("<object data='a.pdf' />", ""),
+        ("<template><template>a</template>b</template>", ""),
+        ("<button-row></button-row>", ""),
+        ("<select><option>a<option>b</select>", ""),
+        ("<h2><button>Why?</button></h2>", "Why?\n"),
+        ("<p>So <math><semantics><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></semantics></math> <svg><path/></svg>holds.</p>", "So x=2 holds.\n"),
+    ],
+)
+def test_main_text_goes_on_after_embedded_elements(between, text):
+    long = "The bridge was closed for repairs and will open again in spring, said the mayor. " * 3
+    page = f"<body><article><p>{long}</p>{between}<p>{long}</p></article>"
+    assert pages.main_texts([page], *pages.trained()) == [f"{long.strip()}\n{text}{long.strip()}"]
+
+
 def test_fingerprints_estimate_common_shingles(spark):
     texts = ODD + made_up(60, seed=2) + [t + " " + t[:200] for t in made_up(5)]
     docs = spark.createDataFrame([(3 * i, t) for i, t in enumerate(texts)], "doc_id long, text string")
