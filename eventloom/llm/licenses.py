@@ -1,8 +1,8 @@
 """Licences named or quoted in texts, found by their sentences.
 
 A text is cut into sentences, each is normalised and looked up among the known licence sentences, and the identifiers of
-the known ones, in order, are matched against licence rules. A rule is an ordered list of identifiers; unknown sentences
-may stand between them. Texts are read twice, with line ends as sentence ends and as mere spaces, so that wrapped and
+the known ones, in order, are matched against licence rules. A sentence that names several licences has an identifier for
+each. A rule is an ordered list of identifiers; unknown sentences may stand between them. Texts are read twice, with line ends as sentence ends and as mere spaces, so that wrapped and
 single-line notices are both found.
 """
 
@@ -14,13 +14,22 @@ from pyspark.sql import functions as F
 from eventloom.llm.textcolumns import let
 from eventloom.sources import read_table
 
+#: What may stand before a licence's name: a subject, the grant and other licences. Conditions and denials grant nothing.
+_UNDER = (
+    r"((?!(if|when|whether|unless|no|not|none|some|many|most|any) )([^ ]+ ){1,8}?(is|are) ((also|now|dual|free|open|source|software|made|and) )*)?"
+    r"(dual )?(licen[sc]ed|released|distributed|published|available)( and (licen[sc]ed|released|distributed|published|available))? under "
+    r"(the terms of )?(([^ ]+ ){1,12}?(and|or) )?((either|both) )?(of )?((the|a|an) )?"
+)
+#: What may follow it: further clauses, but not the rest of a longer Creative Commons name.
+_MORE, _CC_MORE = r"( .*)?", r"(?! (sa|nc|nd|share ?alike|non ?commercial|no ?deriv[a-z]*)( |$))( .*)?"
+
 #: Known sentences as regular expressions over normalised text (lower case, words of letters, digits and inner dots).
 SENTENCES = {
-    "apache-2-named": r"licensed under the apache license,? version 2(\.0)?( the license)?",
+    "apache-2-named": _UNDER + r"apache (licen[sc]e )?(version |v)?2(\.0)?" + _MORE,
     "apache-2-compliance": r"(licensed under the apache license version 2\.0 the license )?you may not use this file except in compliance with the license",
     "apache-2-copy": r"you may obtain a copy of the license at.*",
     "apache-2-as-is": r"unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis.*",
-    "mit-named": r"(released|licensed|distributed) under the (terms of the )?mit license",
+    "mit-named": _UNDER + r"mit licen[sc]e" + _MORE,
     "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software.*",
     "mit-notice": r"the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
     "mit-as-is": r"the software is provided as is without warranty of any kind.*",
@@ -29,13 +38,13 @@ SENTENCES = {
     "bsd-source": r"([0-9]\.? )?redistributions of source code must retain the above copyright notice.*",
     "bsd-binary": r"([0-9]\.? )?redistributions in binary form must reproduce the above copyright notice.*",
     "bsd-names": r"([0-9]\.? )?neither the name of .* nor the names of its contributors may be used to endorse or promote products.*",
-    "gpl-3-named": r"(this work is |this program is )?licensed under the gnu general public license,? version 3(\.0)?( or later)?",
-    "gpl-2-named": r"(this work is |this program is )?licensed under the gnu general public license,? version 2(\.0)?( or later)?",
-    "gpl-grant": r"this program is free software you can redistribute it and or modify it under the terms of the gnu general public license.*",
-    "gpl-warranty": r"this program is distributed in the hope that it will be useful but without any warranty.*",
-    "cc-by-named": r"(this work is )?licensed under (a )?(cc by|creative commons attribution)( [0-9]\.[0-9])?( international)?( license)?",
-    "cc-by-sa-named": r"(this work is )?licensed under (a )?(cc by sa|creative commons attribution sharealike)( [0-9]\.[0-9])?( international)?( license)?",
-    "cc-by-nc-named": r"(this work is )?licensed under (a )?(cc by nc|creative commons attribution noncommercial)( [0-9]\.[0-9])?( international)?( license)?",
+    "gpl-3-named": _UNDER + r"(gnu general public licen[sc]e|gnu gpl|gpl) ?(version |v)?3(\.0)?" + _MORE,
+    "gpl-2-named": _UNDER + r"(gnu general public licen[sc]e|gnu gpl|gpl) ?(version |v)?2(\.0)?" + _MORE,
+    "gpl-grant": r"(.* is free software )?you can redistribute it and or modify it under the terms of the gnu general public license.*",
+    "gpl-warranty": r".* is distributed in the hope that it will be useful but without any warranty.*",
+    "cc-by-named": _UNDER + r"(cc by|creative commons attribution)" + _CC_MORE,
+    "cc-by-sa-named": _UNDER + r"(cc by sa|creative commons attribution share ?alike)" + _CC_MORE,
+    "cc-by-nc-named": _UNDER + r"(cc by nc|creative commons attribution non ?commercial)" + _CC_MORE,
     "all-rights-reserved": r"(copyright .* )?all rights reserved",
 }
 
@@ -67,14 +76,14 @@ def _normal(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(spaced, " +", " "))
 
 
-def _identifier(sentence: Column) -> Column:
-    return F.coalesce(*[F.when(sentence.rlike(f"^(?:{pattern})$"), F.lit(name)) for name, pattern in SENTENCES.items()])
+def _identifiers(sentence: Column) -> Column:
+    return F.array(*[F.when(sentence.rlike(f"^(?:{pattern})$"), F.lit(name)) for name, pattern in SENTENCES.items()])
 
 
 def known_sentences(text: Column, end: str) -> Column:
     """Identifiers of the licence sentences of a text, in order."""
     named = F.filter(F.split(text, end), lambda s: s.rlike(TRIGGERS) | s.rlike("(?i)the license"))
-    return F.filter(F.transform(named, lambda s: let(_normal(s), _identifier)), lambda x: x.isNotNull())
+    return F.filter(F.flatten(F.transform(named, lambda s: let(_normal(s), _identifiers))), lambda x: x.isNotNull())
 
 
 def matched_licenses(found: Column) -> Column:

@@ -138,6 +138,41 @@ def test_licences_by_sentence_order(spark):
     assert {r.doc_id: r.licenses for r in rows} == {0: ["MIT"], 1: ["MIT"], 2: [], 3: [], 4: [], 5: []}
 
 
+def test_standard_notices_of_every_licence(spark):
+    warranty = "\n\nThis program is distributed in the hope that it will be useful,\nbut WITHOUT ANY WARRANTY; without even the implied warranty of\nMERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the\nGNU General Public License for more details."
+    gpl = "This program is free software{} you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation{} either version {} of the License, or\n(at your option) any later version." + warranty
+    bsd = "Copyright 2020 A. Person\n\nRedistribution and use in source and binary forms, with or without modification,\nare permitted provided that the following conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice, this\n   list of conditions and the following disclaimer.\n\n2. Redistributions in binary form must reproduce the above copyright notice,\n   this list of conditions and the following disclaimer in the documentation\n   and/or other materials provided with the distribution."
+    names = "\n\n3. Neither the name of the copyright holder nor the names of its contributors\n   may be used to endorse or promote products derived from this software without\n   specific prior written permission."
+    mit = "MIT License\n\nCopyright (c) 2020 A. Person\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\nin the Software without restriction, subject to the following conditions:\n\nThe above copyright notice and this permission notice shall be included in all\ncopies or substantial portions of the Software.\n\nTHE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR\nIMPLIED."
+    apache = "you may not use this file except in compliance with the License.\nYou may obtain a copy of the License at\n\n    http://www.apache.org/licenses/LICENSE-2.0\n"
+    notices = [
+        (gpl.format(":", ",", 3), ["GPL"]),
+        (gpl.format(";", ";", 2), ["GPL"]),
+        (bsd, ["BSD-2-Clause"]),
+        (bsd + names, ["BSD-3-Clause"]),
+        (mit, ["MIT"]),
+        ("Copyright 2020 A. Person\n\nLicensed under the Apache License, Version 2.0 (the \"License\");\n" + apache, ["Apache-2.0"]),
+        (apache.capitalize(), ["Apache-2.0"]),
+        ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.", ["ISC"]),
+        ("This project is licensed under the MIT License.", ["MIT"]),
+        ("This project is licensed under the MIT License - see the [LICENSE.md](LICENSE.md) file for details", ["MIT"]),
+        ("Licensed under either of Apache License, Version 2.0 or MIT license at your option.", ["Apache-2.0", "MIT"]),
+        ("The code is released under the Apache License 2.0.", ["Apache-2.0"]),
+        ("This project is licensed under the GNU General Public License v3.0 - see LICENSE.", ["GPL-3.0"]),
+        ("It is licensed under the GNU General Public License, version 2 or later.", ["GPL-2.0"]),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", ["CC-BY"]),
+        ("Text is available under the Creative Commons Attribution-ShareAlike License 4.0; additional terms may apply.", ["CC-BY-SA"]),
+        ("This work is licensed under CC BY-NC 4.0. To view a copy, visit the site.", ["CC-BY-NC"]),
+        ("This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.", []),
+        ("Copyright 2020 A. Person. All rights reserved.", ["Proprietary"]),
+        ("This project is not licensed under the MIT License.", []),
+        ("If your code is licensed under the MIT License, add a notice.", []),
+    ]
+    rows = licenses.scan_licenses(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(notices)], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.licenses for r in rows} == {i: names for i, (_, names) in enumerate(notices)}
+    assert {name for name, _ in licenses.RULES} == {name for _, names in notices for name in names}
+
+
 def test_language_model_counts_and_prefers_seen_text(spark):
     texts = made_up(200) + [None, "unseen words only"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
