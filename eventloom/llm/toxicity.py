@@ -182,10 +182,14 @@ def _word_marginals(chains: _Chains, level: np.ndarray, emission: np.ndarray, ch
 
 
 def _train(starts: np.ndarray, ends: np.ndarray, level: np.ndarray, truth: np.ndarray, steps: int = 80, longest: int = 60) -> tuple[np.ndarray, np.ndarray]:
-    """Weights that maximise the likelihood of the labelled tokens, by gradient steps of adapted size."""
+    """Weights that maximise the likelihood of the labelled tokens, by gradient steps of adapted size.
+
+    Sentences of more than ``longest`` words are learned in consecutive pieces, which keeps the steps over places few.
+    """
     chains = _sentences(starts, ends, level)
-    short = chains.lengths <= longest
-    chains = _Chains(chains.starts[short], chains.lengths[short])
+    pieces = -(-chains.lengths // longest)
+    skipped = longest * (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+    chains = _Chains(np.repeat(chains.starts, pieces) + skipped, np.minimum(np.repeat(chains.lengths, pieces) - skipped, longest))
     width = len(LEVELS) + 1
     emission, change = np.zeros((2, width)), np.zeros((2, 2))
     if not len(chains.starts):

@@ -213,6 +213,16 @@ def test_toxic_words_are_found_in_unseen_texts():
     assert (scores[200:] < 0.5).all()
 
 
+def test_toxicity_learns_from_texts_without_full_stops():
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices([w.strip(".") for w in WORDS], k=rng.randint(61, 200))) for _ in range(400)]
+    toxic = np.arange(400) % 4 == 0
+    texts = [t + " grumbly ka lo" if bad else t for t, bad in zip(texts, toxic)]
+    model = toxicity.fit(pa.array(texts), toxic)
+    assert model.emission[0][-1] > 1 and model.change.any()
+    assert ((toxicity._judged(model, pa.array(texts))[0] >= 0.5) == toxic).all()
+
+
 def test_main_text_of_unseen_pages():
     long = "The bridge was closed for repairs and will open again in spring, said the mayor. " * 3
     page = (
