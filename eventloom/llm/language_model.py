@@ -76,6 +76,32 @@ def _pack(keys: np.ndarray, shards: int) -> bytes:
     return short.astype(">u8").view("u1").reshape(-1, 8)[:, 8 - _KEY_BYTES :].T.tobytes()
 
 
+def _to_bytes(counts: np.ndarray, cuts: np.ndarray) -> list[bytes]:
+    """The counts from each cut to the next in 32 bits; after them the places and higher bits of the few that need more."""
+    raw = counts.astype("<u4").tobytes()
+    blobs = [raw[4 * a : 4 * b] for a, b in zip(cuts.tolist(), cuts[1:].tolist())]
+    if counts.max(initial=0) >= 2**32:
+        for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            high = counts[a:b] >> 32
+            at = np.flatnonzero(high)
+            blobs[k] += np.stack([at, high[at]], axis=1).astype("<u4").tobytes()
+    return blobs
+
+
+def _from_bytes(blobs: list[bytes], sizes: np.ndarray) -> np.ndarray:
+    """The counts of all blobs, which hold so many each."""
+    raw = b"".join(blobs)
+    if len(raw) == 4 * sizes.sum():
+        return np.frombuffer(raw, "<u4").astype(np.int64)
+    parts = []
+    for blob, n in zip(blobs, sizes):
+        values = np.frombuffer(blob, "<u4").astype(np.int64)
+        at, high = values[n:].reshape(-1, 2).T
+        values[at] += high << 32
+        parts.append(values[:n])
+    return np.concatenate(parts)
+
+
 def _answer(table: pa.Table) -> pa.Table:
     """Total counts of one range of hashes for every batch that asked, and the number of known words (batch -1)."""
     asked = []
@@ -86,9 +112,7 @@ def _answer(table: pa.Table) -> pa.Table:
     counts = [np.ascontiguousarray(np.frombuffer(b, "u1").reshape(4, -1).T).view("<u4").ravel() for b in table.column("counts").to_pylist()]
     distinct, at = np.unique(np.concatenate(asked), return_inverse=True)
     totals = np.bincount(at, np.concatenate(counts), minlength=len(distinct))
-    found = np.minimum(totals, 2**32 - 1).astype("<u4")[at]
-    ends = np.cumsum([len(a) for a in asked])
-    answers = [f.tobytes() for f in np.split(found, ends[:-1])]
+    answers = _to_bytes(totals.astype(np.int64)[at], np.cumsum([0, *map(len, asked)]))
     known = int(((distinct & np.uint64(1) == 1) & (totals > 0)).sum())
     shard = table.column("shard")[0].as_py()
     return pa.table({"batch": pa.array([*table.column("batch").to_pylist(), -1 - shard], pa.int32()), "shard": pa.array([shard] * (len(answers) + 1), pa.int32()), "counts": pa.array([*answers, b""], pa.binary()), "known": pa.array([0] * len(answers) + [known], pa.int64())})
@@ -97,27 +121,25 @@ def _answer(table: pa.Table) -> pa.Table:
 _COUNTED = pa.schema([("doc_id", pa.int64()), ("train", pa.bool_()), ("n_tokens", pa.int64()), ("words", pa.binary()), ("pairs", pa.binary()), ("known", pa.int64())])
 
 
-def _look_up(docs: pa.Table, answers: pa.Table) -> pa.Table:
+def _look_up(docs: pa.Table, answers: pa.Table, shards: int) -> pa.Table:
     """Each document with the corpus counts of its tokens and pairs, in text order."""
     if not docs.num_rows:
         return pa.Table.from_pylist([{"known": sum(answers.column("known").to_pylist())}], schema=_COUNTED)
     starts, words, pairs = _tokens(pa.concat_arrays(docs.column("text").chunks))
-    distinct = np.unique(np.concatenate([words, pairs]))
+    distinct, cuts = _asked(np.concatenate([words, pairs]), shards)
     answers = answers.sort_by("shard")
-    counts = np.frombuffer(b"".join(answers.column("counts").to_pylist()), "<u4")
-    cuts = starts * 4
-    blobs = []
-    for keys in (words, pairs):
-        raw = counts[np.searchsorted(distinct, keys)].tobytes()
-        blobs.append(pa.array([raw[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary()))
+    sizes = np.diff(cuts)
+    counts = _from_bytes(answers.column("counts").to_pylist(), sizes[sizes > 0])
+    blobs = [pa.array(_to_bytes(counts[np.searchsorted(distinct, keys)], starts), pa.binary()) for keys in (words, pairs)]
     none = pa.nulls(docs.num_rows, pa.int64())
     return pa.Table.from_arrays([docs.column("doc_id"), docs.column("train"), pa.array(np.diff(starts)), *blobs, none], schema=_COUNTED)
 
 
 def _counts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Where documents start, and for each token its count, the pair's, and that of the token before."""
-    words, pairs = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u4").astype(np.int64) for c in ("words", "pairs"))
-    starts = np.concatenate([[0], np.cumsum(batch.column("n_tokens").to_numpy())])
+    sizes = batch.column("n_tokens").to_numpy()
+    words, pairs = (_from_bytes(batch.column(c).to_pylist(), sizes) for c in ("words", "pairs"))
+    starts = np.concatenate([[0], np.cumsum(sizes)])
     before = np.roll(words, 1)
     before[starts[:-1]] = words[starts[1:] - 1]  # the end token stands before the first word
     return starts, words, pairs, before
@@ -194,7 +216,7 @@ def score_documents(docs: DataFrame, train: Column) -> DataFrame:
     rows = rows.withColumn("batch", batch)
     asked = rows.groupBy("batch").applyInArrow(lambda table: _ask(table, batches), "shard int, batch int, keys binary, counts binary")
     answers = asked.groupBy("shard").applyInArrow(_answer, "batch int, shard int, counts binary, known long")
-    found = rows.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(_look_up, "doc_id long, train boolean, n_tokens long, words binary, pairs binary, known long")
+    found = rows.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(lambda docs, answers: _look_up(docs, answers, batches), "doc_id long, train boolean, n_tokens long, words binary, pairs binary, known long")
     counted = stored(found, "counted")
     total, known = counted.agg(F.sum(F.when(F.col("train"), F.col("n_tokens"))), F.sum("known")).first()
     total, known = total or 0, known or 0

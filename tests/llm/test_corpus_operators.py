@@ -187,6 +187,21 @@ def test_language_model_counts_and_prefers_seen_text(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held) - 0.02 * sum(r.n_tokens for r in held)
 
 
+def test_language_model_counts_beyond_32_bits():
+    docs = pa.table({"doc_id": [1, 2], "text": ["a b a", ""], "train": [True, True], "batch": pa.array([0, 0], pa.int32())})
+    asked = language_model._ask(docs, 3)
+    many = [np.full(len(c) // 4, 3_000_000_000, "<u4").view("u1").reshape(-1, 4).T.tobytes() for c in asked.column("counts").to_pylist()]
+    asked = asked.set_column(3, "counts", pa.array(many, pa.binary()))
+    answers = []
+    for k in range(asked.num_rows):
+        one = asked.slice(k, 1)
+        answers.append(language_model._answer(pa.concat_tables([one, one, one] if k else [one])).slice(0, 1))
+    found = language_model._look_up(docs, pa.concat_tables(answers), 3)
+    _, words, pairs, _ = language_model._counts(found.combine_chunks().to_batches()[0])
+    assert len(words) == len(pairs) == 5 and set(words) | set(pairs) == {3_000_000_000, 9_000_000_000}
+    assert words[0] == words[2] and words[3] == words[4]
+
+
 def test_pieces_equal_the_sentencepiece_library(docs):
     import sentencepiece
 
