@@ -74,9 +74,7 @@ def compress(ids: np.ndarray, ends: np.ndarray, terminals: int) -> tuple[np.ndar
         ends[at] = ends[at + 1]
         left = np.ones(len(symbols), bool)
         left[at + 1] = False
-        saved, symbols, ends = len(at), symbols[left], ends[left]
-        if saved < 0.02 * len(symbols):
-            break
+        symbols, ends = symbols[left], ends[left]
     return symbols, ends, np.concatenate(rules), lengths
 
 

@@ -100,6 +100,16 @@ def test_grammar_shrinks_repeats_and_expands_again():
     assert all(len(token_files.expand(np.array([50 + k]), rules, 50)) == n for k, n in enumerate(lengths))
 
 
+def test_grammar_leaves_no_frequent_pair():
+    rng = np.random.default_rng(6)
+    ids = rng.integers(10, 5000, 20000)
+    for at in range(0, 20000, 500):
+        ids[at : at + 8] = range(8)
+    symbols, _, rules, _ = token_files.compress(ids, np.zeros(len(ids), bool), 5000)
+    assert max(Counter(zip(symbols.tolist(), symbols[1:].tolist())).values()) < token_files.LEAST_USES
+    assert (token_files.expand(symbols, rules, 5000) == ids).all()
+
+
 def brute_groups(texts, size, percent=80):
     sets = []
     for t in texts:
