@@ -31,7 +31,7 @@ END_ID = 0
 #: Column generation ends when the patterns are proven to be within this share of the best.
 GAP = 0.005
 STEP = 8
-_TOKEN_SLICE = 32 << 20
+_TOKEN_SLICE = 6 << 20
 
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, steps long, part long, place long"
 

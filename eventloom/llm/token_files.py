@@ -31,7 +31,7 @@ from eventloom.sources import read_table
 END_ID = 1
 #: Token ids of a block, the pairs replaced in one pass over it, and the fewest places a rule must save.
 BLOCK_IDS, PAIRS_A_PASS, LEAST_USES = 1 << 20, 4096, 24
-_TOKEN_SLICE = 32 << 20
+_TOKEN_SLICE = 8 << 20
 
 _SCHEMA = (
     "part int, block int, n_ids long, terminals long, doc_ids binary, no_id binary, doc_symbols binary, "

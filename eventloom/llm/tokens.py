@@ -20,8 +20,8 @@ from tokenizers import Tokenizer
 #: The pre-tokens of the lower-casing vocabulary with word ends.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _PIECES_AT_ONCE = 64
-#: About 40 bytes each.
-_KNOWN_PIECES = 3_000_000
+#: Bytes that a worker spends on pieces whose ids it remembers; twice as many while it adds new ones.
+_KNOWN_BYTES = 48 << 20
 
 
 def default_tokenizer_file(name: str) -> str:
@@ -84,15 +84,17 @@ class TokenEncoder:
             lengths[firsts[at]] = np.diff(direct_starts)
             begins[firsts[at]] = len(ids) + direct_starts[:-1]
             ids = np.concatenate([ids, direct_ids])
-        ends = np.cumsum(lengths)
+        ends = np.cumsum(lengths, dtype=np.int64)
         total = int(ends[-1]) if len(ends) else 0
-        source = np.arange(total) + np.repeat(begins - (ends - lengths), lengths)
+        kind = np.int32 if total + len(ids) < 2**31 else np.int64
+        source = np.repeat((begins - (ends - lengths)).astype(kind), lengths)
+        source += np.arange(total, dtype=kind)
         return np.concatenate([[0], ends])[firsts], ids[source]
 
     def _known(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where the ids of each distinct piece begin, how many they are, and the ids.
 
-        Pieces stay known by their 64-bit hashes, up to ``_KNOWN_PIECES`` of them, because the next texts repeat most.
+        Pieces stay known by their 64-bit hashes, in up to ``_KNOWN_BYTES``, because the next texts repeat most.
         """
         hashes = pd.util.hash_array(pieces.to_numpy(zero_copy_only=False).astype(object), categorize=False)
         at = np.searchsorted(self.hashes, hashes)
@@ -101,22 +103,22 @@ class TokenEncoder:
         new[inside] = self.hashes[at[inside]] != hashes[inside]
         if new.any():
             starts, ids = self._pieces(pieces.filter(pa.array(new)))
-            if len(self.hashes) + new.sum() > _KNOWN_PIECES:
+            if 16 * (len(self.hashes) + int(new.sum())) + 4 * (len(self.ids) + len(ids)) > _KNOWN_BYTES and len(self.hashes):
                 self._forget()
                 if not new.all():
                     return self._known(pieces)
             merged = np.concatenate([self.hashes, hashes[new]])
             order = np.argsort(merged, kind="stable")
             self.hashes = merged[order]
-            self.begins = np.concatenate([self.begins, starts[:-1] + len(self.ids)])[order]
-            self.lengths = np.concatenate([self.lengths, np.diff(starts)])[order]
+            self.begins = np.concatenate([self.begins, (starts[:-1] + len(self.ids)).astype(np.uint32)])[order]
+            self.lengths = np.concatenate([self.lengths, np.diff(starts).astype(np.uint32)])[order]
             self.ids = np.concatenate([self.ids, ids])
             at = np.searchsorted(self.hashes, hashes)
         return self.begins[at], self.lengths[at], self.ids
 
     def _forget(self) -> None:
         self.hashes, self.ids = np.empty(0, np.uint64), np.empty(0, np.uint32)
-        self.begins, self.lengths = np.empty(0, np.int64), np.empty(0, np.int64)
+        self.begins, self.lengths = np.empty(0, np.uint32), np.empty(0, np.uint32)
 
     def _direct(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
