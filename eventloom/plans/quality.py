@@ -6,12 +6,15 @@ driver when a run decides whether to stop.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.functions import is_web, slugify
+from eventloom.functions import is_web, slugify, utc_date
 from eventloom.operators import null_counts, repeated_keys
 from eventloom.plans.events import union_staged
+from eventloom.plans.sequence import sequence
 from eventloom.schemas import APP_SLUG, ATTRIBUTION_COLUMNS, EVENT_COLUMNS, EVENT_NOT_NULL, WEB_SLUG
 from eventloom.sources import read_table
 
@@ -108,9 +111,64 @@ def key_report(events: DataFrame, attribution: DataFrame, metrics: DataFrame) ->
     return ev.unionByName(at).unionByName(mt).withColumnRenamed("n_variants", "n_distinct_rows")
 
 
+#: Columns that may not be null in each output table, and its primary key.
+DECLARED = {
+    "event": (["id", "created_at", "ip_address", "device_id", "uuid", "event_type"], "id"),
+    "event_sequence": (["id", "user_id"], "id"),
+    "event_metrics": (["date", "nb_app_events", "nb_web_events"], "date"),
+    "attribution": (["user_id", "visited_at"], "user_id"),
+}
+
+
+def constraint_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """Violations of every declared not-null and primary-key rule of the output tables, one aggregate for each table.
+
+    A primary key is broken by each row beyond the first of a non-null value.
+    """
+    reports = []
+    for name, (columns, key) in DECLARED.items():
+        rules = [("not_null", c, F.count_if(F.col(c).isNull())) for c in columns]
+        rules.append(("primary_key", key, F.count(key) - F.count_distinct(key)))
+        counts = tables[name].agg(F.count(F.lit(1)).alias("n_rows"), *[n.alias(f"n{k}") for k, (_, _, n) in enumerate(rules)])
+        rows = [F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("column_name"), F.col(f"n{k}").alias("n_violations")) for k, (rule, c, _) in enumerate(rules)]
+        reports.append(counts.select(F.lit(name).alias("table_name"), F.explode(F.array(*rows)).alias("r"), "n_rows").select("table_name", "r.rule", "r.column_name", "n_rows", "r.n_violations"))
+    return functools.reduce(DataFrame.unionByName, reports)
+
+
+def key_conflicts(events: DataFrame, staged: DataFrame) -> DataFrame:
+    """Ids that would stand in the event table more than once after loading only that day's batch.
+
+    ``n_batch`` counts the id's rows in the batch, ``n_stored`` those that the load would keep, which lie outside the day.
+    """
+    batch = staged.where(F.col("id").isNotNull()).groupBy("day", "id").agg(F.count(F.lit(1)).alias("n_batch"))
+    stored = events.groupBy("id", utc_date("created_at").alias("stored_day")).agg(F.count(F.lit(1)).alias("n"))
+    kept = F.coalesce(F.sum(F.when(F.col("stored_day") != F.col("day"), F.col("n"))), F.lit(0))
+    found = batch.join(stored, "id", "left").groupBy("day", "id").agg(F.first("n_batch").alias("n_batch"), kept.alias("n_stored"))
+    return found.where(F.col("n_batch") + F.col("n_stored") > 1)
+
+
 # ---------------------------------------------------------------- jobs
 
 
+def check_declared_constraints(spark: SparkSession, root: str) -> DataFrame:
+    """Violations of the not-null and primary-key rules of the event, sequence, metrics and attribution tables."""
+    events = read_table(spark, root, "event_store")
+    return constraint_report(
+        {
+            "event": events,
+            "event_sequence": sequence(events),
+            "event_metrics": read_table(spark, root, "metrics_store"),
+            "attribution": read_table(spark, root, "attribution_store"),
+        }
+    )
+
+
+def preload_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Event ids that would break the event table's primary key, for each staged day loaded on its own."""
+    staged = union_staged(read_table(spark, root, "app_staged"), read_table(spark, root, "web_staged"))
+    return key_conflicts(read_table(spark, root, "event_store"), staged)
+
+
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """Nulls in each column the stored event table declares not null."""
     return not_null_report(read_table(spark, root, "event_store"))
