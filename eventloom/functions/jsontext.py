@@ -13,6 +13,9 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: Numbers that a decimal, or with an exponent a double, can't hold exactly: such a text stays as it was delivered.
+_LONG_NUMBER = r"[0-9.]{38}|[0-9.]{16}[eE]|[0-9.][eE][+-]?[0-9]{3}"
+
 #: Spark's JSON reader accepts these departures from the standard unless told otherwise.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -58,8 +61,7 @@ def normalize_json(text: Column | str) -> Column:
     order and spacing of the result are Spark's own; the value is unchanged.
     """
     c = _col(text)
-    long_number = c.rlike("[0-9.]{38}")  # would lose digits: such a text stays as it was delivered
-    return F.when(_single_value(c), F.when(long_number, F.trim(c)).otherwise(F.to_json(F.try_parse_json(c))))
+    return F.when(is_valid_json(c), F.when(c.rlike(_LONG_NUMBER), F.trim(c)).otherwise(F.to_json(F.try_parse_json(c))))
 
 
 def is_valid_json(text: Column | str) -> Column:

@@ -99,9 +99,11 @@ def metadata_members(df: DataFrame, keep=("id", "day")) -> DataFrame:
     entries = F.when(distinct, F.map_entries(parsed)).otherwise(last_wins)
     nested = lambda v: F.schema_of_variant(v).startswith("OBJECT") | F.schema_of_variant(v).startswith("ARRAY")
     member = lambda key, value, is_nested: F.struct(key.alias("key"), value.alias("value"), is_nested.alias("is_nested"))
-    typed = F.transform(entries, lambda e: member(e["key"], F.variant_get(e["value"], "$", "string"), nested(e["value"])))
-    # A name repeated inside a member makes the variants unreadable; the text of the members is still there.
+    # Long numbers keep their digits only in the text of the members.
     texts = json_object_map("metadata")
+    text = lambda e: F.when(F.schema_of_variant(e["value"]).isin("DOUBLE", "FLOAT"), texts[e["key"]]).otherwise(F.variant_get(e["value"], "$", "string"))
+    typed = F.transform(entries, lambda e: member(e["key"], text(e), nested(e["value"])))
+    # A name repeated inside a member makes the variants unreadable; the text of the members is still there.
     plain = F.transform(F.map_entries(texts), lambda e: member(e["key"], e["value"], F.coalesce(e["value"].rlike(r"^[\[{]"), F.lit(False))))
     members = F.when(texts.isNotNull(), F.coalesce(typed, plain))
     return df.select(*keep, F.explode_outer(members).alias("m")).where(F.col("m").isNotNull()).select(*keep, "m.key", "m.value", "m.is_nested")
