@@ -50,10 +50,11 @@ def main(argv=None) -> None:
     r.add_argument("--allow-empty", action="store_true")
     r.add_argument("--report-only", action="store_true", help="do not stop when a batch check fails")
     b = sub.add_parser("backfill", help="run staged days in ascending order, skipping completed days")
-    b.add_argument("--tables", required=True, help="folder with app_staged and web_staged")
+    b.add_argument("--tables", required=True, help="folder with app_staged, web_staged and source_columns")
     b.add_argument("--warehouse", required=True)
     b.add_argument("--start", required=True, type=dt.date.fromisoformat)
     b.add_argument("--end", required=True, type=dt.date.fromisoformat)
+    b.add_argument("--report-only", action="store_true", help="do not stop when a batch check fails")
     args = p.parse_args(argv)
 
     spark = session()
@@ -73,7 +74,9 @@ def main(argv=None) -> None:
         staged = events.union_staged(
             read_table(spark, args.tables, "app_staged"), read_table(spark, args.tables, "web_staged"), with_source=True
         ).where(F.col("day").between(F.lit(args.start), F.lit(args.end)))
-        daily.backfill(Warehouse(spark, args.warehouse), staged, daily.staged_days(staged))
+        expected = quality.expected_columns(read_table(spark, args.tables, "source_columns"))
+        days = daily.staged_days(staged)
+        daily.backfill(Warehouse(spark, args.warehouse), staged, days, expected=expected, stop_on_failure=not args.report_only)
 
 
 if __name__ == "__main__":

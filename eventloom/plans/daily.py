@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from eventloom.functions import slugify
 from eventloom.plans import attribution as attr
-from eventloom.plans import ingest, metrics, quality, sequence, web
+from eventloom.plans import ingest, metrics, quality, web
 from eventloom.plans.events import union_staged
 from eventloom.plans.storage import Warehouse, scratch_root
-from eventloom.schemas import EVENT_COLUMNS, WEB_SLUG
+from eventloom.schemas import APP_SLUG, EVENT_COLUMNS, WEB_SLUG
 from eventloom.sources import read_table, unwrap_pages
 
 
@@ -52,8 +52,9 @@ def stage_from_pages(
     ``required_columns/day=D`` and a required field that no record of a
     source carries stops the run. Without ``allow_empty`` a source table with
     no record that day stops it too, and so do pages that don't form a
-    complete chain. Records with invalid JSON are quarantined, or stop the run
-    when ``lenient`` is false.
+    complete chain. A record that breaks a load rule, invalid JSON among them,
+    is quarantined with its reasons and isn't staged; when ``lenient`` is
+    false, invalid JSON stops the run before anything is staged.
     """
     broken = ingest.cursor_report(pages.where(F.col("request_day") == F.lit(day))).where("not complete").collect()
     if broken:
@@ -73,9 +74,9 @@ def stage_from_pages(
     ).where(F.col("reason").isNotNull())
     wh.replace_day_folder("quarantine", bad, day, "source")
     if not lenient:
-        invalid = records.where(F.exists("reasons", lambda r: r == "bad_json")).select("record_id").collect()
+        invalid = records.where(F.array_contains("reasons", "bad_json")).count()
         if invalid:
-            raise BatchCheckFailed(f"invalid JSON on {day} in records {sorted(r.record_id for r in invalid)}")
+            raise BatchCheckFailed(f"invalid JSON on {day} in {invalid} records; {wh.path('quarantine')} names them")
     clean = records.where(F.size("reasons") == 0).drop("reasons")
     staged = ingest.stage(clean, lenient=True)
     if not allow_empty:
@@ -97,30 +98,54 @@ def check_batch(wh: Warehouse, staged: DataFrame, expected: DataFrame, day: dt.d
             raise BatchCheckFailed(f"batch checks failed on {day}: {[tuple(r) for r in failed]}")
 
 
+def load_pages(wh: Warehouse, pages: DataFrame, source_columns: DataFrame, *, lenient: bool = True) -> DataFrame:
+    """Load every requested day of the saved pages into the event table, each as one unit; returns what became of the days.
+
+    Missing fields are reported in ``required_columns/`` before the records are conformed, and records that break a load rule go to
+    ``quarantine/`` with their reasons. A day is loaded when both sources have a row left; otherwise its stored rows stay. When
+    ``lenient`` is false, invalid JSON anywhere stops the run before any load.
+
+    The result, also written to ``loads/``, has day, loaded and reason (null for a loaded day).
+    """
+    records = ingest.load_rule_breaks(unwrap_pages(pages)).checkpoint()
+    invalid = 0 if lenient else records.where(F.array_contains("reasons", "bad_json")).count()
+    if invalid:
+        raise BatchCheckFailed(f"invalid JSON in {invalid} records; nothing was loaded")
+    missing = ingest.missing_fields(records, source_columns).withColumn("source", slugify("source_table")).checkpoint()
+    bad = records.select("request_day", slugify("source_table").alias("source"), "record_id", F.explode_outer("reasons").alias("reason")).where(F.col("reason").isNotNull())
+    staged = ingest.stage(records.where(F.size("reasons") == 0)).checkpoint()
+    found = {(r.day, r.source) for r in staged.select("day", "source").distinct().collect()}
+    outcomes = []
+    for day in sorted(r.request_day for r in pages.select("request_day").distinct().collect()):
+        of_day = F.col("request_day") == F.lit(day)
+        wh.replace_day_folder("required_columns", missing.where(of_day).drop("request_day"), day, "source")
+        wh.replace_day_folder("quarantine", bad.where(of_day).drop("request_day"), day, "source")
+        lacking = [s for s in (APP_SLUG, WEB_SLUG) if (day, s) not in found]
+        if not lacking:
+            wh.replace_event_day(staged.where(F.col("day") == F.lit(day)), day)
+        outcomes.append((day, not lacking, f"no loadable rows from {' and '.join(lacking)}" if lacking else None))
+        report = wh.spark.createDataFrame(outcomes[-1:], "day date, loaded boolean, reason string")
+        wh.replace_day_folder("loads", report, day)
+    return wh.spark.createDataFrame(outcomes, "day date, loaded boolean, reason string")
+
+
 def run_staged_day(
     wh: Warehouse,
     staged_day: DataFrame,
     day: dt.date,
     *,
-    rebuild_sequence: bool = True,
-    incremental_sequence: bool = False,
     stop: Callable[[str], None] | None = None,
 ) -> None:
     """Steps of the daily run after staging: parse, load, metrics, attribution, sequence, mark done.
 
-    With ``incremental_sequence`` only the chains of users with rows added or
-    removed by the load are rebuilt (and only their buckets rewritten);
-    otherwise the sequence table is rebuilt in full when ``rebuild_sequence``.
+    ``stop`` is called after each step.
     """
     stop = stop or (lambda step: None)
-    affected = None
-    if incremental_sequence:
-        affected = sequence.affected_users(wh.events(), staged_day, day).checkpoint()
     web_day = staged_day.where(F.col("source") == WEB_SLUG)
     parsed = web.enrich(web_day.select(*EVENT_COLUMNS, "day")).select(*EVENT_COLUMNS, "day", "meta", web.tag_map().alias("utm"))
     wh.replace_day_folder("web_parsed", parsed, day)
     stop("parsed")
-    touched = wh.replace_event_day(staged_day.select(*EVENT_COLUMNS), day)
+    touched = wh.replace_event_day(staged_day.select(*EVENT_COLUMNS), day, stop=stop)
     stop("events")
     ev = wh.events().where(F.col("day").isin([F.lit(d) for d in touched]))
     wh.replace_metrics(metrics.daily_counts(ev), touched)
@@ -129,10 +154,7 @@ def run_staged_day(
     new = attr.new_attributions(web_day, history, day)
     wh.replace_attribution_day(new, day)
     stop("attribution")
-    if affected is not None:
-        wh.refresh_sequence(affected, sequence.sequence(wh.events().join(affected, "user_id", "left_semi")))
-    elif rebuild_sequence:
-        wh.write_sequence(sequence.sequence(wh.events()))
+    wh.link_days(touched)
     wh.mark_done(day)
 
 
@@ -141,19 +163,26 @@ def backfill(
     staged: DataFrame,
     days: Iterable[dt.date],
     *,
+    expected: DataFrame | None = None,
+    stop_on_failure: bool = True,
     stop: Callable[[str], None] | None = None,
 ) -> None:
-    """Run already staged days in ascending order, skipping completed ones; rebuild the sequence once."""
+    """Run already staged days in ascending order, skipping completed ones.
+
+    With ``expected`` (see :func:`check_batch`) each batch is checked before it is loaded, and a failed check stops the run unless
+    ``stop_on_failure`` is false.
+    """
     done = wh.done_days()
     for day in sorted(set(days)):
         if day in done:
             continue
         batch = staged.where(F.col("day") == F.lit(day)).checkpoint()
         wh.replace_staged_day(batch, day)
-        run_staged_day(wh, wh.staged().where(F.col("day") == F.lit(day)), day, rebuild_sequence=False, stop=stop)
+        if expected is not None:
+            check_batch(wh, batch, expected, day, stop_on_failure=stop_on_failure)
+        run_staged_day(wh, wh.staged().where(F.col("day") == F.lit(day)), day, stop=stop)
         if stop:
             stop(f"done {day}")
-    wh.write_sequence(sequence.sequence(wh.events()))
 
 
 def seeded_warehouse(spark: SparkSession, root: str, name: str) -> Warehouse:
@@ -164,6 +193,7 @@ def seeded_warehouse(spark: SparkSession, root: str, name: str) -> Warehouse:
         read_table(spark, root, "attribution_store"),
         read_table(spark, root, "metrics_store"),
     )
+    wh.link_days()
     return wh
 
 
@@ -189,8 +219,8 @@ def staged_roundtrip(spark: SparkSession, root: str, day: dt.date = dt.date(2025
 def run_day(spark: SparkSession, root: str) -> DataFrame:
     """One daily run for the first day of the saved pages; returns row counts of the tables after it.
 
-    The warehouse is seeded with the stored tables (and their sequence);
-    the day then refreshes only the chains of users it touches.
+    The warehouse is seeded with the stored tables and their sequence; the
+    day then rewrites only the links of the dates it has rows for.
     """
     pages = read_table(spark, root, "api_pages")
     day = pages.agg(F.min("request_day")).first()[0]
@@ -198,8 +228,7 @@ def run_day(spark: SparkSession, root: str) -> DataFrame:
     staged = stage_from_pages(wh, pages, day, source_columns=read_table(spark, root, "source_columns"))
     expected = quality.expected_columns(read_table(spark, root, "source_columns"))
     check_batch(wh, staged, expected, day, stop_on_failure=True)
-    wh.write_sequence(sequence.sequence(wh.events()))
-    run_staged_day(wh, staged, day, incremental_sequence=True)
+    run_staged_day(wh, staged, day)
     counts = [
         wh.events().select(F.lit("event").alias("table_name")),
         wh.sequence().select(F.lit("event_sequence").alias("table_name")),
@@ -213,6 +242,14 @@ def run_day(spark: SparkSession, root: str) -> DataFrame:
     return out.groupBy("table_name").agg(F.count(F.lit(1)).alias("n_rows")).withColumn("day", F.lit(day))
 
 
+def load_source_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The stored event table after loading every day of the saved pages that both sources have rows for."""
+    wh = Warehouse(spark, scratch_root(spark, "load-pages"))
+    wh.import_events(read_table(spark, root, "event_store"))
+    load_pages(wh, read_table(spark, root, "api_pages"), read_table(spark, root, "source_columns"))
+    return wh.events().select(*EVENT_COLUMNS)
+
+
 def date_range(start: dt.date, end: dt.date) -> list[dt.date]:
     """Every day from ``start`` to ``end``, both included."""
     return [start + dt.timedelta(days=k) for k in range((end - start).days + 1)]
@@ -227,7 +264,8 @@ def backfill_range(spark: SparkSession, root: str, start: dt.date | None = None,
     wh = seeded_warehouse(spark, root, "backfill")
     known = staged_days(staged)
     if known or (start and end):
-        backfill(wh, staged, date_range(start or known[0], end or known[-1]))
+        expected = quality.expected_columns(read_table(spark, root, "source_columns"))
+        backfill(wh, staged, date_range(start or known[0], end or known[-1]), expected=expected, stop_on_failure=False)
     return _public_attribution(wh)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventloom.functions import event_kind, in_day
@@ -44,6 +44,26 @@ def transitions(events: DataFrame) -> DataFrame:
     )
 
 
+def link_within_days(events: DataFrame) -> DataFrame:
+    """``id, user_id, previous_id, next_id, day``: links between a user's events of the same UTC ``day``."""
+    ev = events.where(F.col("user_id").isNotNull()).select("id", "user_id", "created_at", "day", F.struct("user_id", "day").alias("user_day"))
+    return link_chain(ev, "user_day", ORDER, "id").select("id", "user_id", "previous_id", "next_id", "day")
+
+
+def join_days(links: DataFrame) -> DataFrame:
+    """The sequence over all days from the links within days.
+
+    A user's days are chained by a window over one short row for each of them.
+    """
+    first, last = F.col("previous_id").isNull(), F.col("next_id").isNull()
+    days = links.where(first | last).groupBy("user_id", "day").agg(F.max(F.when(first, F.col("id"))).alias("first"), F.max(F.when(last, F.col("id"))).alias("last"))
+    along = Window.partitionBy("user_id").orderBy("day")
+    ends = days.select("user_id", "day", F.lag("last").over(along).alias("before"), F.lead("first").over(along).alias("after"))
+    return links.join(ends, ["user_id", "day"]).select(
+        "id", "user_id", F.coalesce("previous_id", "before").alias("previous_id"), F.coalesce("next_id", "after").alias("next_id")
+    )
+
+
 def affected_users(old_events: DataFrame, staged: DataFrame, day: dt.date) -> DataFrame:
     """Users with rows removed from or added to the event table by loading ``day``."""
     removed = old_events.where(in_day("created_at", day)).select("user_id")

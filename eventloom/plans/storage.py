@@ -9,33 +9,37 @@ Layout (all Parquet):
 
 A daily run replaces the whole ``day=D`` folder of each of these, so a
 rerun that finds fewer rows (or none) leaves nothing stale behind.
-* ``event/day=<UTC date of created_at>/load_day=<batch day>``: the event table.
+* ``event/load=<id>/day=<UTC date of created_at>/load_day=<batch day>``: the event table.
+* ``event_current/version=<n>``: which of these folders the event table consists of; the highest version counts.
 * ``attribution/visit_day=<UTC date of visited_at>/load_day=<batch day>``.
 * ``event_metrics/date=<date>``: one row per date.
-* ``event_sequence/bucket=<user hash bucket>``: previous/next links.
+* ``event_sequence/day=<UTC date of created_at>``: links between a user's events of one day.
 * ``_runs/day=<day>``: one row per completed daily run.
 
-Replacing a day of the event (or attribution) table overwrites the folder
-``day=D`` as a whole, which deletes every row of ``[D, D + 1)`` even when
-the new batch is empty. Rows of the batch that belong to another day (late
-events) go to ``day=X/load_day=D``, which a rerun of D replaces, so reruns
-never duplicate them. Each write only touches the partitions it names.
+A load never changes stored events. It writes its rows to a folder of its own, then one small file names the folders that
+count from now on: without those of day D and of late rows of earlier loads for D, and with the new ones. So the delete and
+the insert take effect together or, after a crash in between, not at all; a reader sees the old day or the new one. One load
+runs at a time. Folders that no longer count are left for the storage's own clean-up rules.
+
+Links are stored day by day, and the ends of a user's days are joined when the sequence is read. Loading a day therefore
+rewrites only the links of the days it has rows for.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventloom.functions import utc_date
+from eventloom.plans import sequence
 from eventloom.schemas import ATTRIBUTION_COLUMNS, ATTRIBUTION_SCHEMA, EVENT_COLUMNS, EVENT_SCHEMA, METRICS_SCHEMA, SEQUENCE_SCHEMA
 from eventloom.sources import read_or_empty
 
-SEQUENCE_BUCKETS = 64
 
 
 def _with(schema: T.StructType, *fields: T.StructField) -> T.StructType:
@@ -47,7 +51,10 @@ ATTRIBUTION_TABLE_SCHEMA = _with(
     ATTRIBUTION_SCHEMA, T.StructField("visit_day", T.DateType()), T.StructField("load_day", T.DateType())
 )
 STAGED_TABLE_SCHEMA = T.StructType([*EVENT_SCHEMA.fields, T.StructField("day", T.DateType()), T.StructField("source", T.StringType())])
-SEQUENCE_TABLE_SCHEMA = _with(SEQUENCE_SCHEMA, T.StructField("bucket", T.IntegerType()))
+SEQUENCE_TABLE_SCHEMA = _with(SEQUENCE_SCHEMA, T.StructField("day", T.DateType()))
+CURRENT_SCHEMA = T.StructType(
+    [T.StructField("load", T.StringType()), T.StructField("day", T.DateType()), T.StructField("load_day", T.DateType()), T.StructField("version", T.LongType())]
+)
 RUNS_SCHEMA = T.StructType([T.StructField("finished_at", T.TimestampType()), T.StructField("day", T.DateType())])
 
 
@@ -86,8 +93,8 @@ def _static(df: DataFrame, path: str, *cols: str) -> None:
     w.parquet(path)
 
 
-def _date_dir(d: dt.date) -> str:
-    return d.isoformat()
+def _date_dir(d: dt.date | None) -> str:
+    return d.isoformat() if d else "__HIVE_DEFAULT_PARTITION__"
 
 
 class Warehouse:
@@ -105,7 +112,23 @@ class Warehouse:
     # ------------------------------------------------------------ reads
 
     def events(self) -> DataFrame:
-        return read_or_empty(self.spark, self.path("event"), EVENT_TABLE_SCHEMA)
+        """The current event table with ``day`` and ``load_day``."""
+        folders = [self._folder(*f) for f in self._current()[1]]
+        if not folders:
+            return self.spark.createDataFrame([], EVENT_TABLE_SCHEMA)
+        reader = self.spark.read.schema(EVENT_TABLE_SCHEMA).option("basePath", self.path("event"))
+        return reader.parquet(*folders).select(*EVENT_TABLE_SCHEMA.names)
+
+    def _folder(self, load: str, day: dt.date | None, load_day: dt.date | None) -> str:
+        return f"{self.path('event')}/load={load}/day={_date_dir(day)}/load_day={_date_dir(load_day)}"
+
+    def _current(self) -> tuple[int, list[tuple[str, dt.date, dt.date]]]:
+        """The latest version and its folders as (load, day, load_day): a few for each stored day."""
+        versions = read_or_empty(self.spark, self.path("event_current"), CURRENT_SCHEMA)
+        latest = versions.agg(F.max("version")).first()[0]
+        if latest is None:
+            return 0, []
+        return latest, [(r.load, r.day, r.load_day) for r in versions.where(F.col("version") == latest).collect() if r.load]
 
     def attribution(self) -> DataFrame:
         return read_or_empty(self.spark, self.path("attribution"), ATTRIBUTION_TABLE_SCHEMA)
@@ -114,7 +137,8 @@ class Warehouse:
         return read_or_empty(self.spark, self.path("event_metrics"), METRICS_SCHEMA)
 
     def sequence(self) -> DataFrame:
-        return read_or_empty(self.spark, self.path("event_sequence"), SEQUENCE_TABLE_SCHEMA)
+        """Previous and next event of every identified event, across days."""
+        return sequence.join_days(read_or_empty(self.spark, self.path("event_sequence"), SEQUENCE_TABLE_SCHEMA))
 
     def staged(self) -> DataFrame:
         return read_or_empty(self.spark, self.path("staged"), STAGED_TABLE_SCHEMA)
@@ -130,7 +154,7 @@ class Warehouse:
         """Expose the four tables to ``spark.sql`` as temporary views; returns their names."""
         views = {
             "event": self.events().drop("day", "load_day"),
-            "event_sequence": self.sequence().drop("bucket"),
+            "event_sequence": self.sequence(),
             "event_metrics": self.metrics(),
             "attribution": self.attribution().drop("visit_day", "load_day"),
         }
@@ -142,8 +166,7 @@ class Warehouse:
 
     def import_tables(self, events: DataFrame, attribution: DataFrame, metrics: DataFrame) -> None:
         """Seed the warehouse with existing event, attribution and metrics tables."""
-        d = utc_date("created_at")
-        _static(events.select(*EVENT_COLUMNS, d.alias("day"), d.alias("load_day")), self.path("event"), "day", "load_day")
+        self.import_events(events)
         v = utc_date("visited_at")
         _static(
             attribution.select(*ATTRIBUTION_COLUMNS, v.alias("visit_day"), v.alias("load_day")),
@@ -153,6 +176,11 @@ class Warehouse:
         )
         _static(metrics.select("nb_app_events", "nb_web_events", "date"), self.path("event_metrics"), "date")
 
+    def import_events(self, events: DataFrame) -> None:
+        """Make these rows the event table."""
+        d = utc_date("created_at")
+        self._switch(self._write_events(events.select(*EVENT_COLUMNS, d.alias("day"), d.alias("load_day"))), [])
+
     def write_staged(self, staged: DataFrame) -> None:
         """Replace the (day, source) partitions present in ``staged`` (several days at once)."""
         _dynamic(staged.select(*EVENT_COLUMNS, "day", "source"), self.path("staged"), "day", "source")
@@ -165,23 +193,32 @@ class Warehouse:
         """Replace the folder ``<table>/day=<day>`` by ``df`` (without its day column)."""
         _static(df.drop("day"), f"{self.path(table)}/day={_date_dir(day)}", *cols)
 
-    def replace_event_day(self, batch: DataFrame, day: dt.date) -> list[dt.date]:
-        """Delete ``[day, day + 1)`` from the event table and insert the batch as one load.
+    def _write_events(self, rows: DataFrame) -> list[tuple[str, dt.date, dt.date]]:
+        """Write rows with ``day`` and ``load_day`` to a new folder, about one file for each day, and name what was written."""
+        load = uuid.uuid4().hex
+        path = f"{self.path('event')}/load={load}"
+        rows.hint("rebalance", "day", "load_day").write.partitionBy("day", "load_day").parquet(path)
+        written = read_or_empty(self.spark, path, EVENT_TABLE_SCHEMA).select("day", "load_day").distinct().collect()
+        return [(load, r.day, r.load_day) for r in written]
+
+    def _switch(self, new: list[tuple[str, dt.date, dt.date]], kept: list[tuple[str, dt.date, dt.date]]) -> None:
+        """Make these folders the event table, by one new file."""
+        rows = self.spark.createDataFrame([*kept, *new, (None, None, None)], T.StructType(CURRENT_SCHEMA.fields[:3]))
+        rows.coalesce(1).write.parquet(f"{self.path('event_current')}/version={self._current()[0] + 1}")
 
-        Returns the UTC dates that the load touched (the day and those of late rows).
+    def replace_event_day(self, batch: DataFrame, day: dt.date, *, stop: Callable[[str], None] | None = None) -> list[dt.date]:
+        """Delete ``[day, day + 1)`` from the event table and insert the batch, as one unit.
+
+        Late rows that an earlier load for ``day`` brought are deleted too. Returns the UTC dates that the load touched. ``stop`` is
+        called between the writing of the rows and the switch to them.
         """
-        rows = batch.select(*EVENT_COLUMNS, utc_date("created_at").alias("day")).withColumn("load_day", F.lit(day))
-        rows = rows.checkpoint()
-        other = rows.where(F.col("day") != F.lit(day))
-        late = {r.day for r in other.select("day").distinct().collect()}
-        earlier = self.events().where((F.col("load_day") == F.lit(day)) & (F.col("day") != F.lit(day)))
-        stale = {r.day for r in earlier.select("day").distinct().collect()} - late
-        _static(rows.where(F.col("day") == F.lit(day)).drop("day"), f"{self.path('event')}/day={_date_dir(day)}", "load_day")
-        _dynamic(other, self.path("event"), "day", "load_day")
-        for other_day in stale:  # late rows of an earlier run that the new batch no longer has
-            empty = self.spark.createDataFrame([], EVENT_SCHEMA)
-            _static(empty, f"{self.path('event')}/day={_date_dir(other_day)}/load_day={_date_dir(day)}")
-        return sorted({day} | late | stale)
+        new = self._write_events(batch.select(*EVENT_COLUMNS, utc_date("created_at").alias("day")).withColumn("load_day", F.lit(day)))
+        if stop:
+            stop("written")
+        current = self._current()[1]
+        gone = [f for f in current if day in f[1:]]
+        self._switch(new, [f for f in current if day not in f[1:]])
+        return sorted({day} | {f[1] for f in [*gone, *new] if f[1]})
 
     def replace_attribution_day(self, new_rows: DataFrame, day: dt.date) -> None:
         """Delete rows visited on ``day`` and append the day's new rows."""
@@ -205,7 +242,7 @@ class Warehouse:
 
     def repair_events(self) -> None:
         """Rewrite the event table with one row per event id."""
-        _static(self.events().dropDuplicates(["id"]).checkpoint(), self.path("event"), "day", "load_day")
+        self._switch(self._write_events(self.events().dropDuplicates(["id"])), [])
 
     def repair_attribution(self) -> None:
         """Rewrite the attribution table with one row per user, the earliest."""
@@ -217,41 +254,16 @@ class Warehouse:
         rows = rows.select(*ATTRIBUTION_COLUMNS, utc_date("visited_at").alias("visit_day"), "load_day").checkpoint()
         _static(rows, self.path("attribution"), "visit_day", "load_day")
 
-    def write_sequence(self, seq: DataFrame, *, buckets: list[int] | None = None) -> None:
-        """Write sequence rows bucketed by user; with ``buckets`` only those buckets are replaced."""
-        b = user_bucket().alias("bucket")
-        # Rows of a user sit together in each file (the writer sorts by bucket anyway).
-        rows = seq.select("id", "user_id", "previous_id", "next_id", b).sortWithinPartitions("bucket", "user_id")
-        if buckets is None:
-            _static(rows, self.path("event_sequence"), "bucket")
-        else:
-            _dynamic(rows.where(F.col("bucket").isin(buckets)), self.path("event_sequence"), "bucket")
-
-    def refresh_sequence(self, affected: DataFrame, rebuilt: DataFrame) -> None:
-        """Replace the chains of ``affected`` users by ``rebuilt``, rewriting only their buckets.
-
-        Rows of other users in those buckets are carried over unchanged. The
-        new bucket contents are checkpointed before the overwrite because
-        they are read from the same table.
-        """
-        users = affected.select("user_id").distinct().withColumn("bucket", user_bucket())
-        buckets = sorted(r.bucket for r in users.select("bucket").distinct().collect())
-        if not buckets:
+    def link_days(self, days: list[dt.date] | None = None) -> None:
+        """Store the links of these days' events, or of all days."""
+        events = self.events()
+        if days is None:
+            _static(sequence.link_within_days(events).hint("rebalance", "day"), self.path("event_sequence"), "day")
             return
-        kept = (
-            self.sequence()
-            .where(F.col("bucket").isin(buckets))
-            .join(users.select("user_id"), "user_id", "left_anti")
-            .select("id", "user_id", "previous_id", "next_id")
-        )
-        rows = kept.unionByName(rebuilt.select("id", "user_id", "previous_id", "next_id")).checkpoint()
-        self.write_sequence(rows, buckets=buckets)
+        links = sequence.link_within_days(events.where(F.col("day").isin([F.lit(d) for d in days]))).checkpoint()
+        for day in days:
+            self.replace_day_folder("event_sequence", links.where(F.col("day") == F.lit(day)), day)
 
     def mark_done(self, day: dt.date) -> None:
         row = self.spark.createDataFrame([(dt.datetime.now(dt.timezone.utc), day)], RUNS_SCHEMA)
         _dynamic(row, self.path("_runs"), "day")
-
-
-def user_bucket():
-    """Bucket of a user in the sequence table."""
-    return F.pmod(F.xxhash64("user_id"), F.lit(SEQUENCE_BUCKETS)).cast("int")

@@ -9,7 +9,7 @@ A page fetched twice has a new ``page_id`` but the same
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PAGE_KEY = ["source_table", "request_day", "page_no", "request_offset"]
@@ -19,20 +19,23 @@ BODY_SCHEMA = (
     "fields: map<string, string>>>, offset: string>"
 )
 
+#: Repeated fetches that may be broadcast by their ids (8 bytes each).
+MOST_REPEATS = 1_000_000
+
 _ENTRIES = "array<struct<key:string,value:string>>"
 
 
-def distinct_pages(pages: DataFrame) -> DataFrame:
-    """One row per page key, keeping the copy with the smallest page_id.
+def distinct_pages(pages: DataFrame, most_repeats: int = MOST_REPEATS) -> DataFrame:
+    """The pages without repeated fetches: of each page key the row with the smallest page_id, which tells pages apart.
 
-    Adds ``n_copies``, the number of stored copies of the page.
+    Only keys and ids are shuffled to find the repeats. Up to ``most_repeats`` of them are broadcast, so page bodies stay where
+    they are; more are removed by an ordinary join.
     """
-    best = F.min(F.struct("page_id", "body", "fetched_at", "http_status")).alias("_p")
-    return (
-        pages.groupBy(*PAGE_KEY)
-        .agg(best, F.count(F.lit(1)).alias("n_copies"))
-        .select(*PAGE_KEY, "_p.page_id", "_p.body", "_p.fetched_at", "_p.http_status", "n_copies")
-    )
+    first = F.min("page_id").over(Window.partitionBy(*PAGE_KEY))
+    repeats = pages.select(*PAGE_KEY, "page_id").withColumn("first", first).where("page_id > first").select("page_id")
+    if repeats.limit(most_repeats + 1).count() <= most_repeats:
+        repeats = F.broadcast(repeats)
+    return pages.join(repeats, "page_id", "left_anti")
 
 
 def page_summaries(pages: DataFrame) -> DataFrame:

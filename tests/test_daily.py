@@ -72,12 +72,12 @@ def test_incremental_sequence_equals_full_rebuild(spark, scratch):
     wh = Warehouse(spark, scratch)
     store = spark.read.parquet(f"{folder}/event_store.parquet")
     wh.import_tables(store, spark.read.parquet(f"{folder}/attribution_store.parquet"), spark.read.parquet(f"{folder}/metrics_store.parquet"))
-    wh.write_sequence(sequence.sequence(wh.events()))
+    wh.link_days()
     day_batch = staged(spark, folder).where(F.col("day") == F.lit(DAY))
     wh.write_staged(day_batch)
-    daily.run_staged_day(wh, wh.staged().where(F.col("day") == F.lit(DAY)), DAY, incremental_sequence=True)
+    daily.run_staged_day(wh, wh.staged().where(F.col("day") == F.lit(DAY)), DAY)
     full = sequence.sequence(events.replace_day(store, day_batch, DAY))
-    assert_same_rows(wh.sequence().drop("bucket").collect(), full.collect())
+    assert_same_rows(wh.sequence().collect(), full.collect())
 
 
 def test_same_day_twice_leaves_tables_unchanged(spark, scratch):
