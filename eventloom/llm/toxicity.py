@@ -5,6 +5,9 @@ clean documents are evidence, and the words of toxic documents that carry strong
 field has two states, toxic and clean, with weights for a word's evidence and its neighbours' and for the change of state.
 Forward-backward marginals give each word's probability; their largest value and their sum, weighed by a logistic model,
 give the document's score.
+
+Executors read the texts of the training sample. The driver gets the evidence and, of sentences that hold some, one byte for
+each word, from which it learns the weights.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventloom.llm.scratch import stored
 from eventloom.llm.wordarrays import hash_words, shingle_sets, slices, split_words
 from eventloom.sources import read_table
 
@@ -27,8 +31,8 @@ SAMPLE = 3000
 BEGINNINGS = (4, 5, 6)
 #: Evidence is a log ratio of document shares; it falls into classes at these values.
 LEVELS = np.array([1.5, 2.5, 3.5, 4.5])
-#: Documents in which a feature must stand, and evidence from which a toxic document's word is a toxic token.
-LEAST_DOCS, TOXIC_EVIDENCE = 5, 2.5
+#: Documents in which a feature must stand, and the class of evidence from which a toxic document's word is a toxic token.
+LEAST_DOCS, TOXIC_LEVEL = 5, 2
 _EDGES = ".,;:!?\"'()[]{}|*#$%&<>-"
 
 
@@ -55,14 +59,14 @@ def _features(words: pa.Array) -> tuple[list[np.ndarray], np.ndarray, np.ndarray
     return hashes, coded.indices.to_numpy(zero_copy_only=False), ends
 
 
-def _levels(model_features: np.ndarray, evidence: np.ndarray, hashes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The strongest evidence of each distinct word and its class."""
+def _levels(model_features: np.ndarray, evidence: np.ndarray, hashes: list[np.ndarray]) -> np.ndarray:
+    """The class of the strongest evidence of each distinct word."""
     best = np.zeros(len(hashes[0]))
     for h in hashes:
         at = np.minimum(np.searchsorted(model_features, h), max(len(model_features) - 1, 0))
         if len(model_features):
             best = np.maximum(best, np.where(model_features[at] == h, evidence[at], 0))
-    return best, np.searchsorted(LEVELS, best, side="right")
+    return np.searchsorted(LEVELS, best, side="right")
 
 
 class _Chains:
@@ -114,11 +118,12 @@ def _sentences(starts: np.ndarray, ends: np.ndarray, level: np.ndarray) -> _Chai
     return _Chains(first[held], (last - first + 1)[held])
 
 
-def _near(level: np.ndarray) -> np.ndarray:
-    side = np.zeros_like(level)
-    side[1:] = level[:-1]
-    side[:-1] = np.maximum(side[:-1], level[1:])
-    return side
+def _near(starts: np.ndarray, level: np.ndarray) -> np.ndarray:
+    """The larger evidence class of each word's two neighbours in its text."""
+    before, after = np.roll(level, 1), np.roll(level, -1)
+    full = starts[1:] > starts[:-1]
+    before[starts[:-1][full]] = after[starts[1:][full] - 1] = 0
+    return np.maximum(before, after)
 
 
 def _summary(starts: np.ndarray, p: np.ndarray) -> np.ndarray:
@@ -133,38 +138,65 @@ def _summary(starts: np.ndarray, p: np.ndarray) -> np.ndarray:
     return rows
 
 
-def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
-    """Learn from whole-document labels. Of near copies only one counts, so that their other words are no evidence."""
-    starts, words = split_words(texts, lower=False)
-    shingles, values = shingle_sets(starts, hash_words(words), 5)
-    low = np.array([values[a:b].min() if b > a else 0 for a, b in zip(shingles, shingles[1:])], np.uint64)
-    once = np.sort(np.unique(low, return_index=True)[1])
-    texts, toxic = texts.take(pa.array(once)), toxic[once].astype(bool)
-    starts, words = split_words(texts, lower=False)
-    hashes, codes, ends = _features(words)
-    owner = np.repeat(np.arange(len(toxic)), np.diff(starts))
-    n_toxic, n_clean = max(toxic.sum(), 1), max((~toxic).sum(), 1)
-    names, weights = [], []
-    n = max(len(toxic), 1)
-    uses = np.unique(codes.astype(np.int64) * n + owner)  # each document's distinct words
-    for h in hashes:
-        name, feature = np.unique(h, return_inverse=True)
-        seen = np.unique(feature[uses // n] * n + uses % n)
-        bad = np.bincount(seen // n, toxic[seen % n], minlength=len(name))
-        good = np.bincount(seen // n, minlength=len(name)) - bad
-        ratio = np.log((bad + 0.1) / n_toxic) - np.log((good + 1.5) / n_clean)
-        keep = (bad >= LEAST_DOCS) & (ratio > LEVELS[0]) & (name != 0)
-        names.append(name[keep])
-        weights.append(ratio[keep])
-    names, weights = np.concatenate(names), np.concatenate(weights)
-    order = np.argsort(names)
-    names, weights = names[order], weights[order]
-    best, level = _levels(names, weights, hashes)
-    best, level = best[codes], level[codes]
-    truth = (toxic[owner] & (best >= TOXIC_EVIDENCE)).astype(float)
-    emission, change = _train(starts, ends[codes], level, truth)
-    chains = _sentences(starts, ends[codes], level)
-    inputs = _summary(starts, _word_marginals(chains, level, emission, change))
+def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each text's smallest shingle hash, which near copies share."""
+    for batch in batches:
+        for rows in slices(batch):
+            starts, words = split_words(rows.column("text"), lower=False)
+            cuts, values = shingle_sets(starts, hash_words(words), 5)
+            low = np.zeros(rows.num_rows, np.uint64)
+            full = cuts[1:] > cuts[:-1]
+            low[full] = np.minimum.reduceat(values, cuts[:-1][full]) if full.any() else 0
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(low.view(np.int64))], [*rows.schema.names, "mark"])
+
+
+def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many toxic and in how many clean documents each feature stands."""
+    for batch in batches:
+        for rows in slices(batch):
+            toxic = rows.column("toxic").to_numpy() == 1
+            starts, words = split_words(rows.column("text"), lower=False)
+            hashes, codes, _ = _features(words)
+            n = rows.num_rows
+            uses = np.unique(codes.astype(np.int64) * n + np.repeat(np.arange(n), np.diff(starts)))  # each document's distinct words
+            for h in hashes:
+                names, feature = np.unique(h, return_inverse=True)
+                seen = np.unique(feature[uses // n] * n + uses % n)
+                bad = np.bincount(seen // n, toxic[seen % n], minlength=len(names)).astype(np.int64)
+                good = np.bincount(seen // n, minlength=len(names)) - bad
+                yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(bad), pa.array(good)], ["feature", "bad", "good"])
+
+
+def _sentence_levels(names: np.ndarray, weights: np.ndarray):
+    """For each text the words of the sentences that hold evidence, one byte each: their evidence class, their neighbours'
+    and whether the sentence ends there."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch):
+                starts, words = split_words(rows.column("text"), lower=False)
+                hashes, codes, ends = _features(words)
+                level = _levels(names, weights, hashes)[codes]
+                chains, kept, last = _sentences(starts, ends[codes], level), np.zeros(len(level), bool), np.zeros(len(level), bool)
+                kept[chains.words] = last[chains.starts + chains.lengths - 1] = True
+                raw = (level + _WIDTH * _near(starts, level) + _LAST * last).astype("u1")[kept].tobytes()
+                cuts = np.concatenate([[0], np.cumsum(kept)])[starts].tolist()
+                yield pa.RecordBatch.from_arrays([rows.column("toxic"), pa.array([raw[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary())], ["toxic", "levels"])
+
+    return run
+
+
+_WIDTH, _LAST = len(LEVELS) + 1, 128
+
+
+def _fit(names: np.ndarray, weights: np.ndarray, toxic: np.ndarray, levels: list[bytes]) -> ToxicityModel:
+    """The model from the evidence and the texts' labels and levels."""
+    starts = np.concatenate([[0], np.cumsum([len(x) for x in levels], dtype=np.int64)]).astype(np.int64)
+    code = np.frombuffer(b"".join(levels), "u1").astype(np.int64)
+    ends, own, side = code >= _LAST, code % _LAST % _WIDTH, code % _LAST // _WIDTH
+    chains = _sentences(starts, ends, own)
+    emission, change = _train(chains, own, side, (np.repeat(toxic, np.diff(starts)) & (own >= TOXIC_LEVEL)).astype(float))
+    inputs = _summary(starts, chains.marginals(emission[0][own] + emission[1][side], change)[0])
     document = np.zeros(3)
     for _ in range(30):  # Newton steps with a small penalty
         p = 1 / (1 + np.exp(-np.clip(inputs @ document, -30, 30)))
@@ -173,30 +205,22 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     return ToxicityModel(names, weights, emission, change, document)
 
 
-def _scores(level: np.ndarray, emission: np.ndarray) -> np.ndarray:
-    return emission[0][level] + emission[1][_near(level)]
-
-
-def _word_marginals(chains: _Chains, level: np.ndarray, emission: np.ndarray, change: np.ndarray) -> np.ndarray:
-    return chains.marginals(_scores(level, emission), change)[0]
-
-
-def _train(starts: np.ndarray, ends: np.ndarray, level: np.ndarray, truth: np.ndarray, steps: int = 80, longest: int = 60) -> tuple[np.ndarray, np.ndarray]:
+def _train(chains: _Chains, own: np.ndarray, side: np.ndarray, truth: np.ndarray, steps: int = 80, longest: int = 60) -> tuple[np.ndarray, np.ndarray]:
     """Weights that maximise the likelihood of the labelled tokens, by gradient steps of adapted size.
 
-    Sentences of more than ``longest`` words are learned in consecutive pieces, which keeps the steps over places few.
+    ``own`` and ``side`` are the evidence classes of the words and their neighbours. Sentences of more than ``longest`` words
+    are learned in consecutive pieces, which keeps the steps over places few.
     """
-    chains = _sentences(starts, ends, level)
     pieces = -(-chains.lengths // longest)
     skipped = longest * (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces))
     chains = _Chains(np.repeat(chains.starts, pieces) + skipped, np.minimum(np.repeat(chains.lengths, pieces) - skipped, longest))
-    width = len(LEVELS) + 1
+    width = _WIDTH
     emission, change = np.zeros((2, width)), np.zeros((2, 2))
     if not len(chains.starts):
         return emission, change
     at = np.concatenate([np.arange(a, a + n) for a, n in zip(chains.starts, chains.lengths)])
     packed = _Chains(np.cumsum(chains.lengths) - chains.lengths, chains.lengths)
-    own, side, y = level[at], _near(level)[at], truth[at]
+    own, side, y = own[at], side[at], truth[at]
     first = np.zeros(len(at), bool)
     first[packed.starts] = True
     pairs = np.flatnonzero(~first)
@@ -217,8 +241,9 @@ def _judged(model: ToxicityModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarr
     """Each text's score, where its words start, and each word's probability of being toxic."""
     starts, words = split_words(texts, lower=False)
     hashes, codes, ends = _features(words)
-    level = _levels(model.features, model.evidence, hashes)[1][codes]
-    p = _word_marginals(_sentences(starts, ends[codes], level), level, model.emission, model.change)
+    level = _levels(model.features, model.evidence, hashes)[codes]
+    scores = model.emission[0][level] + model.emission[1][_near(starts, level)]
+    p = _sentences(starts, ends[codes], level).marginals(scores, model.change)[0]
     return 1 / (1 + np.exp(-np.clip(_summary(starts, p) @ model.document, -30, 30))), starts, p
 
 
@@ -239,26 +264,39 @@ def _scored(model: ToxicityModel):
 def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
     """A model from labelled documents: ``docs`` has doc_id and text, ``labels`` doc_id and toxic (1 or 0; null is unlabelled).
 
-    About ``sample`` documents of each class are used, picked by a hash of doc_id; only their ids are broadcast.
+    About ``sample`` documents of each class are used, picked by a hash of doc_id; only their ids are broadcast. Of near
+    copies only one counts, so that their other words are no evidence. Unless documents of both classes are labelled, nothing
+    tells toxic texts apart, and the model finds none.
     """
-    known = labels.filter("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    known = labels.filter("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     counts = {r["toxic"]: r["n"] for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     share = F.when(F.col("toxic") == 1, min(1.0, sample / max(counts.get(1, 0), 1))).otherwise(min(1.0, sample / max(counts.get(0, 0), 1)))
     picked = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(picked), "doc_id").toArrow().sort_by("doc_id").combine_chunks()
-    texts = pc.fill_null(rows.column("text"), "")
-    texts = pa.concat_arrays(texts.chunks) if texts.num_chunks else pa.array([], pa.string())
-    toxic = rows.column("toxic").to_numpy()
-    model = fit(texts, toxic)
-    drawn, known = (toxic.sum() + 0.5) / ((toxic == 0).sum() + 0.5), (counts.get(1, 0) + 0.5) / (counts.get(0, 0) + 0.5)
-    model.document[0] += np.log(known / drawn)  # toxic documents are more frequent in the sample than among all
+    rows = docs.select(F.col("doc_id"), F.col("text").cast("string").alias("text")).join(F.broadcast(picked), "doc_id")
+    rows = rows.select(F.col("doc_id").cast("long").alias("doc_id"), "toxic", F.coalesce("text", F.lit("")).alias("text"))
+    marked = rows.mapInArrow(_marked, "doc_id long, toxic int, text string, mark long")
+    once = marked.groupBy("mark").agg(F.min(F.struct("doc_id", "toxic", "text")).alias("one"), F.sum("toxic").alias("bad"), F.count("*").alias("n"))
+    texts = stored(once.select("one.*", "bad", "n"), "toxicity-sample")
+    kept_bad, kept, bad, n = texts.agg(F.sum("toxic"), F.count("*"), F.sum("bad"), F.sum("n")).first()
+    if not kept_bad or kept_bad == kept:
+        return ToxicityModel(np.empty(0, np.uint64), np.empty(0), np.zeros((2, _WIDTH)), np.zeros((2, 2)), np.array([-30.0, 0, 0]))
+    features = texts.select("toxic", "text").mapInArrow(_feature_counts, "feature long, bad long, good long")
+    features = features.groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+    ratio = F.log((F.col("bad") + 0.1) / F.lit(kept_bad)) - F.log((F.col("good") + 1.5) / F.lit(kept - kept_bad))
+    found = features.select("feature", "bad", ratio.alias("ratio")).filter((F.col("bad") >= LEAST_DOCS) & (F.col("ratio") > float(LEVELS[0])) & (F.col("feature") != 0)).toPandas()
+    names = found["feature"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(names)
+    names, weights = names[order], found["ratio"].to_numpy(float)[order]
+    levels = texts.select("toxic", "text").mapInArrow(_sentence_levels(names, weights), "toxic int, levels binary").toPandas().sort_values(["toxic", "levels"])
+    model = _fit(names, weights, levels["toxic"].to_numpy() == 1, levels["levels"].tolist())
+    model.document[0] += np.log((counts[1] + 0.5) / (counts[0] + 0.5)) - np.log((bad + 0.5) / (n - bad + 0.5))  # the sample holds more toxic documents
     return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per row of ``docs``: doc_id (long), score from 0 to 1, and toxic_words, the places of toxic words from 0.
 
-    Only ``doc_id`` and ``text`` are used. A null or empty text has no toxic word and the lowest score.
+    Only ``doc_id`` and ``text`` are used. A null or empty text has no toxic word and the lowest score. Equal texts score alike.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return rows.mapInArrow(_scored(model), "doc_id long, score double, toxic_words array<int>")

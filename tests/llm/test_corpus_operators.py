@@ -197,15 +197,53 @@ def test_language_model_counts_and_prefers_seen_text(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held) - 0.02 * sum(r.n_tokens for r in held)
 
 
+def test_language_model_equals_a_plain_statement(spark):
+    texts = made_up(150, seed=8) + [None, "unseen ka words", "ka"] * 2
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in language_model.score_documents(docs, F.col("doc_id") % 4 != 0).collect()}
+    tokens = ["".join(c.lower() if c.isascii() else c for c in t or "").split() + [None] for t in texts]
+    pairs_of = lambda ws: list(zip([None, *ws[:-1]], ws))
+    train = [ws for i, ws in enumerate(tokens) if i % 4]
+    word, pair = Counter(w for ws in train for w in ws), Counter(p for ws in train for p in pairs_of(ws))
+    total, known = sum(word.values()), len(word)
+    kind = lambda n: int(math.log2(n)) + 1 if n else 0
+    estimates = lambda p, own: ((pair[p] - own) / max(word[p[0]] - own, 1), (word[p[1]] - own) / (total - own), 1 / (known + 1))
+    rounded = lambda p: 2 ** (-round(-4 * math.log2(p)) / 4) if p else 0  # learning rounds to quarters of a factor of two
+    places = [(kind(word[p[0]] - 1), estimates(p, 1)) for ws in train for p in pairs_of(ws)]
+    places = [(k, (rounded(pair), rounded(one), floor)) for k, (pair, one, floor) in places]
+    weights = {k: (1 / 3, 1 / 3, 1 / 3) for k in range(32)}
+    for _ in range(50):
+        sums = {k: [1e-3] * 3 for k in weights}
+        for k, ps in places:
+            shares = [w * p for w, p in zip(weights[k], ps if k else (0, *ps[1:]))]
+            for j, share in enumerate(shares):
+                sums[k][j] += share / sum(shares)
+        weights = {k: [s / sum(row) for s in row] for k, row in sums.items()}
+    weights[0] = [0, *(w / sum(weights[0][1:]) for w in weights[0][1:])]
+    for i, ws in enumerate(tokens):
+        want = sum(math.log10(sum(w * q for w, q in zip(weights[kind(word[p[0]])], estimates(p, 0)))) for p in pairs_of(ws))
+        assert got[i] == pytest.approx(want, rel=1e-6)
+
+
+def test_packed_keys_stay_apart():
+    """Keys that differ only in their lowest, middle or highest bits."""
+    for shards in (2, 3, 1000, 1 << 20):
+        width = 2**64 // shards + 1
+        for shard in (0, shards - 1):
+            top = min(width, 2**64 - shard * width) - 1
+            keys = np.unique(np.array([shard * width + d for d in (0, 1, 2, 3, 1 << 20, (1 << 20) + 1, top // 2, top - 2, top - 1, top)], np.uint64))
+            assert language_model._unpack(language_model._pack(keys, shard, shards), shard, shards).tolist() == keys.tolist()
+
+
 def test_language_model_counts_beyond_32_bits():
     docs = pa.table({"doc_id": [1, 2], "text": ["a b a", ""], "train": [True, True], "batch": pa.array([0, 0], pa.int32())})
     asked = language_model._ask(docs, 3)
-    many = [np.full(len(c) // 4, 3_000_000_000, "<u4").view("u1").reshape(-1, 4).T.tobytes() for c in asked.column("counts").to_pylist()]
+    many = [language_model._squeezed(np.full(len(language_model._restored(c)) // 4, 3_000_000_000, "<u4").tobytes()) for c in asked.column("counts").to_pylist()]
     asked = asked.set_column(3, "counts", pa.array(many, pa.binary()))
     answers = []
     for k in range(asked.num_rows):
         one = asked.slice(k, 1)
-        answers.append(language_model._answer(pa.concat_tables([one, one, one] if k else [one])).slice(0, 1))
+        answers.append(language_model._answer(pa.concat_tables([one, one, one] if k else [one]), 3).slice(0, 1))
     found = language_model._look_up(docs, pa.concat_tables(answers), 3)
     _, words, pairs, _ = language_model._counts(found.combine_chunks().to_batches()[0])
     assert len(words) == len(pairs) == 5 and set(words) | set(pairs) == {3_000_000_000, 9_000_000_000}
@@ -222,7 +260,13 @@ def test_pieces_equal_the_sentencepiece_library(docs):
         assert r.ids == own.encode(texts[r.doc_id]) and r.decoded == own.decode(r.ids)
 
 
-def test_toxic_words_are_found_in_unseen_texts():
+def learned(spark, texts, toxic):
+    """A toxicity model from texts and their labels."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return toxicity.train_toxicity(docs, spark.createDataFrame([(k, int(t)) for k, t in enumerate(toxic)], "doc_id long, toxic int"))
+
+
+def test_toxic_words_are_found_in_unseen_texts(spark):
     rng = random.Random(4)
     texts, labels = made_up(600, seed=6), []
     for k in range(len(texts)):
@@ -232,18 +276,42 @@ def test_toxic_words_are_found_in_unseen_texts():
             for _ in range(3):
                 words.insert(rng.randrange(len(words) + 1), rng.choice(["grumbly", "snarfed", "blorked"]))
             texts[k] = " ".join(words)
-    model = toxicity.fit(pa.array(texts[:400]), np.array(labels[:400]))
+    model = learned(spark, texts[:400], labels[:400])
     scores = toxicity._judged(model, pa.array(texts[400:] + ODD))[0]
     assert ((scores[:200] >= 0.5) == np.array(labels[400:])).mean() > 0.98
     assert (scores[200:] < 0.5).all()
 
 
-def test_toxicity_learns_from_texts_without_full_stops():
+def test_marginals_equal_a_sum_over_all_states():
+    """Sentences short enough to list every sequence of states."""
+    rng = np.random.default_rng(2)
+    lengths, change = np.array([1, 4, 6]), rng.normal(size=(2, 2))
+    scores, starts = rng.normal(size=lengths.sum()), np.cumsum(lengths) - lengths
+    got, moved = toxicity._Chains(starts, lengths).marginals(scores, change)
+    want, pairs = np.zeros(len(scores)), np.zeros((2, 2))
+    for a, n in zip(starts, lengths):
+        ways = list(itertools.product([0, 1], repeat=int(n)))
+        weight = np.array([math.exp(sum(scores[a + i] for i in range(n) if w[i]) + sum(change[x, y] for x, y in zip(w, w[1:]))) for w in ways])
+        for w, share in zip(ways, weight / weight.sum()):
+            want[a : a + n] += share * np.array(w)
+            for x, y in zip(w, w[1:]):
+                pairs[x, y] += share
+    assert got == pytest.approx(want) and moved == pytest.approx(pairs)
+
+
+@pytest.mark.parametrize("label", [None, 0, 1])
+def test_without_labels_of_both_classes_nothing_is_toxic(spark, label):
+    docs = spark.createDataFrame(list(enumerate(made_up(20) + [None])), "doc_id long, text string")
+    labels = spark.createDataFrame([(k, label) for k in range(10)], "doc_id long, toxic int")
+    assert toxicity.clean_documents(docs, toxicity.train_toxicity(docs, labels)).count() == 21
+
+
+def test_toxicity_learns_from_texts_without_full_stops(spark):
     rng = random.Random(8)
     texts = [" ".join(rng.choices([w.strip(".") for w in WORDS], k=rng.randint(61, 200))) for _ in range(400)]
     toxic = np.arange(400) % 4 == 0
     texts = [t + " grumbly ka lo" if bad else t for t, bad in zip(texts, toxic)]
-    model = toxicity.fit(pa.array(texts), toxic)
+    model = learned(spark, texts, toxic)
     assert model.emission[0][-1] > 1 and model.change.any()
     assert ((toxicity._judged(model, pa.array(texts))[0] >= 0.5) == toxic).all()
 
