@@ -21,12 +21,14 @@ from eventloom.llm.scratch import stored
 from eventloom.llm.wordarrays import hash_words, mix, split_words
 from eventloom.sources import read_table
 
-BATCH_DOCS = 2000
+#: Bytes of text in a batch, and the bytes that each document counts for beside its text.
+BATCH_BYTES, ROW_BYTES = 8 << 20, 1000
 #: Context-frequency classes (powers of two), and steps per factor of two in which the learning rounds probabilities.
 CONTEXTS, GRAIN = 32, 4
 _CELLS = 256
 _END, _PAIR = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
-_KEY_BYTES = 5
+#: Bytes of a key that are kept as they are; the bits above them are counted.
+_KEY_BYTES = 6
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -61,19 +63,38 @@ def _ask(table: pa.Table, shards: int) -> pa.Table:
     distinct, cuts = _asked(np.concatenate([words, pairs]), shards)
     train = np.repeat(table.column("train").to_numpy(), np.diff(starts))
     counts = np.bincount(np.searchsorted(distinct, np.concatenate([words[train], pairs[train]])), minlength=len(distinct)).astype("<u4")
-    # The range gives the highest bits, so the next ones are enough; equal bytes of sorted keys lie together and compress.
-    low = np.stack([distinct, counts], axis=1, dtype=np.uint64, casting="unsafe")
-    rows = [(k, _pack(low[a:b, 0], shards), low[a:b, 1].astype("<u4").view("u1").reshape(-1, 4).T.tobytes()) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+    rows = [(k, _pack(distinct[a:b], k, shards), _squeezed(counts[a:b].tobytes())) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
     batch = table.column("batch")[0].as_py()
     return pa.table({"shard": pa.array([r[0] for r in rows], pa.int32()), "batch": pa.array([batch] * len(rows), pa.int32()), "keys": pa.array([r[1] for r in rows], pa.binary()), "counts": pa.array([r[2] for r in rows], pa.binary())})
 
 
-def _pack(keys: np.ndarray, shards: int) -> bytes:
-    """The lowest bit and, from the place in the range on, the next 39 bits of each key."""
-    place = keys % np.uint64(2**64 // shards + 1)
-    shift = np.uint64(max(0, (2**64 // shards).bit_length() - 39))
-    short = (place >> shift) << np.uint64(1) | keys & np.uint64(1)
-    return short.astype(">u8").view("u1").reshape(-1, 8)[:, 8 - _KEY_BYTES :].T.tobytes()
+def _pack(keys: np.ndarray, shard: int, shards: int) -> bytes:
+    """The sorted keys of one range: how many there are for each value of their high bits, then their lowest 48 bits.
+
+    Equal bytes of neighbouring keys lie together, which compresses them.
+    """
+    width = 2**64 // shards + 1
+    place = keys - np.uint64(shard * width)
+    high = np.bincount((place >> np.uint64(8 * _KEY_BYTES)).astype(np.int64), minlength=(width >> 8 * _KEY_BYTES) + 1)
+    return high.astype("<u4").tobytes() + place.astype("<u8").view("u1").reshape(-1, 8)[:, :_KEY_BYTES].T.tobytes()
+
+
+def _unpack(blob: bytes, shard: int, shards: int) -> np.ndarray:
+    """The keys that :func:`_pack` packed."""
+    width = 2**64 // shards + 1
+    high = np.frombuffer(blob, "<u4", (width >> 8 * _KEY_BYTES) + 1)
+    wide = np.zeros((int(high.sum()), 8), "u1")
+    wide[:, :_KEY_BYTES] = np.frombuffer(blob, "u1", offset=high.nbytes).reshape(_KEY_BYTES, -1).T
+    above = np.repeat(np.arange(len(high), dtype=np.uint64), high) << np.uint64(8 * _KEY_BYTES)
+    return wide.view("<u8").ravel() + above + np.uint64(shard * width)
+
+
+def _squeezed(raw: bytes) -> bytes:
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
+
+
+def _restored(blob: bytes) -> bytes:
+    return pa.decompress(blob[8:], int.from_bytes(blob[:8], "little"), codec="zstd", asbytes=True)
 
 
 def _to_bytes(counts: np.ndarray, cuts: np.ndarray) -> list[bytes]:
@@ -102,19 +123,15 @@ def _from_bytes(blobs: list[bytes], sizes: np.ndarray) -> np.ndarray:
     return np.concatenate(parts)
 
 
-def _answer(table: pa.Table) -> pa.Table:
+def _answer(table: pa.Table, shards: int) -> pa.Table:
     """Total counts of one range of hashes for every batch that asked, and the number of known words (batch -1)."""
-    asked = []
-    for blob in table.column("keys").to_pylist():
-        wide = np.zeros((len(blob) // _KEY_BYTES, 8), "u1")
-        wide[:, 8 - _KEY_BYTES :] = np.frombuffer(blob, "u1").reshape(_KEY_BYTES, -1).T
-        asked.append(wide.view(">u8").ravel().astype(np.uint64))
-    counts = [np.ascontiguousarray(np.frombuffer(b, "u1").reshape(4, -1).T).view("<u4").ravel() for b in table.column("counts").to_pylist()]
+    shard = table.column("shard")[0].as_py()
+    asked = [_unpack(blob, shard, shards) for blob in table.column("keys").to_pylist()]
+    counts = [np.frombuffer(_restored(b), "<u4") for b in table.column("counts").to_pylist()]
     distinct, at = np.unique(np.concatenate(asked), return_inverse=True)
     totals = np.bincount(at, np.concatenate(counts), minlength=len(distinct))
-    answers = _to_bytes(totals.astype(np.int64)[at], np.cumsum([0, *map(len, asked)]))
+    answers = [_squeezed(b) for b in _to_bytes(totals.astype(np.int64)[at], np.cumsum([0, *map(len, asked)]))]
     known = int(((distinct & np.uint64(1) == 1) & (totals > 0)).sum())
-    shard = table.column("shard")[0].as_py()
     return pa.table({"batch": pa.array([*table.column("batch").to_pylist(), -1 - shard], pa.int32()), "shard": pa.array([shard] * (len(answers) + 1), pa.int32()), "counts": pa.array([*answers, b""], pa.binary()), "known": pa.array([0] * len(answers) + [known], pa.int64())})
 
 
@@ -129,7 +146,7 @@ def _look_up(docs: pa.Table, answers: pa.Table, shards: int) -> pa.Table:
     distinct, cuts = _asked(np.concatenate([words, pairs]), shards)
     answers = answers.sort_by("shard")
     sizes = np.diff(cuts)
-    counts = _from_bytes(answers.column("counts").to_pylist(), sizes[sizes > 0])
+    counts = _from_bytes([_restored(b) for b in answers.column("counts").to_pylist()], sizes[sizes > 0])
     blobs = [pa.array(_to_bytes(counts[np.searchsorted(distinct, keys)], starts), pa.binary()) for keys in (words, pairs)]
     none = pa.nulls(docs.num_rows, pa.int64())
     return pa.Table.from_arrays([docs.column("doc_id"), docs.column("train"), pa.array(np.diff(starts)), *blobs, none], schema=_COUNTED)
@@ -210,12 +227,13 @@ def score_documents(docs: DataFrame, train: Column) -> DataFrame:
     Returns doc_id, n_tokens, n_known (tokens that the training documents have), train_tokens, base_score (words alone, with
     one added to every count) and score.
     """
-    batches = max(2, -(-docs.count() // BATCH_DOCS))
-    batch = F.pmod(F.xxhash64("doc_id"), F.lit(batches)).cast("int")
+    size = docs.agg(F.sum(F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0)) + ROW_BYTES)).first()[0] or 0
+    batches = max(2, -(-size // BATCH_BYTES))
+    batch = F.pmod(F.xxhash64("doc_id", "text"), F.lit(batches)).cast("int")  # the text spreads rows with the same or no id
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
     rows = rows.withColumn("batch", batch)
     asked = rows.groupBy("batch").applyInArrow(lambda table: _ask(table, batches), "shard int, batch int, keys binary, counts binary")
-    answers = asked.groupBy("shard").applyInArrow(_answer, "batch int, shard int, counts binary, known long")
+    answers = asked.groupBy("shard").applyInArrow(lambda table: _answer(table, batches), "batch int, shard int, counts binary, known long")
     found = rows.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(lambda docs, answers: _look_up(docs, answers, batches), "doc_id long, train boolean, n_tokens long, words binary, pairs binary, known long")
     counted = stored(found, "counted")
     total, known = counted.agg(F.sum(F.when(F.col("train"), F.col("n_tokens"))), F.sum("known")).first()
