@@ -49,10 +49,23 @@ _MAIN = [
     f"<article data-main=1><nav data-main=0><ul>{_links(3)}</ul></nav><h1>Harbour plan</h1>{_paragraphs(1)}<div class='reader-comments' data-main=0><div><p>{_SENTENCE * 2}</p></div></div></article>",
     f"<h1 data-main=1>Harbour plan</h1><p data-main=1>{_SENTENCE * 2}</p><p data-main=1>It opens soon.</p><p data-main=1>{_SENTENCE}</p>",
     f"<div><div data-main=1><h1>Harbour plan</h1>{_paragraphs(3)}</div></div>",
+    f"<article data-main=1><h1>Harbour plan</h1>{_paragraphs(2)}<ul>{_links(3)}</ul></article>",
+    f"<main data-main=1><h1>Harbour plan</h1>{_paragraphs(1)}<h2>Sources</h2><ol>{_links(2)}</ol><p>More on Friday.</p></main>",
+]
+#: Pages of nothing but main text.
+_PLAIN = [
+    "<h1>Harbour plan</h1><p>It opens soon.</p><p>More on Friday.</p>",
+    "It opens soon.",
+    _SENTENCE * 3,
+    "<p>It opens soon.</p>",
+    f"<div><h2>Harbour plan</h2>{_paragraphs(2)}</div>",
+    "<ul><li>First the piers.</li><li>Then the road.</li></ul>",
+    f"<h1>Harbour plan</h1><ul>{_links(3)}</ul><table><tr><td>Piers</td><td>20</td></tr></table>",
 ]
 
 
 def labelled_pages() -> list[str]:
-    """Every combination of what stands before, in and after the main text."""
+    """Every combination of what stands before, in and after the main text, and as many plain pages as one of these has."""
     head = "<!DOCTYPE html><html><head><title>Harbour plan</title></head><body data-main=0>"
-    return [f"{head}{a}{main}{b}</body></html>" for a, main, b in itertools.product(_BEFORE, _MAIN, _AFTER)]
+    plain = [f"{start}<body data-main=1>{text}</body></html>" for text in _PLAIN for start in ("<html>", "<html><head><title>Harbour plan</title></head>")] * (len(_BEFORE) * len(_AFTER) // 2)
+    return [f"{head}{a}{main}{b}</body></html>" for a, main, b in itertools.product(_BEFORE, _MAIN, _AFTER)] + plain

@@ -10,6 +10,7 @@ from __future__ import annotations
 import functools
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,17 +35,21 @@ CONTAINERS = {"ul", "ol", "menu", "dl", "table", "div", "section", "article", "a
 RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I) for tag in "script style title textarea noscript iframe".split()}
 #: Elements whose content isn't read as text: drawings, controls and what stands in for media. Without an end they are empty.
 UNREAD = set("template svg object select button video audio canvas annotation annotation-xml".split())
-_MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-z][a-z0-9:-]*)([^<>]*)(?:>|(?=<)|\Z)|<[!?/][^>]*(?:>|\Z)",
-    re.I | re.S,
-)
+_ANY = r"<!--.*?(?:-->|\Z)|<(/?)([a-z][a-z0-9:-]*)({})>|<(/?)([a-z][a-z0-9:-]*)([^<>]*)(?:>|(?=<)|\Z)|<[!?/][^>]*(?:>|\Z)"
+_MARKUP = re.compile(_ANY.format(r"""(?:[^<>"']|"[^"]*"|'[^']*')*+"""), re.I | re.S)
+#: For the rest of a page on which quotes in tags stayed open so often; looking for their ends takes a pass over the page each time.
+_UNQUOTED, OPEN_QUOTES = re.compile(_ANY.format("[^<>]*+"), re.I | re.S), 50
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _AWAY = re.compile(r"(?<![a-z])(?:ad|ads|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumb\w*|foot\w*|side\w*|widget\w*|cookie\w*|consent|notice|alert|gdpr|popup|modal|newsletter|subscri\w*|signup|login|form|search|share|social|related|recommend\w*|toolbar|pagination|pager|masthead|copyright|legal)(?![a-z])", re.I)
 _REPLIES = re.compile(r"(?<![a-z])(?:comment\w*|repl(?:y|ies)|respon[ds]\w*|discussion|disqus\w*|reader\w*)(?![a-z])", re.I)
 _TOWARDS = re.compile(r"(?<![a-z])(?:article\w*|content|main|post|entry|story|body|text|prose)(?![a-z])", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*\"?true", re.I)
 _TAGS = [{"nav", "menu", "form", "dialog", "fieldset"}, {"aside"}, {"footer"}, {"header"}, {"head"}, {"article", "main"}, {"p", "blockquote", "pre"}, HEADINGS, {"li", "ul", "ol", "dl", "dt", "dd"}, {"div", "section", "body", "html"}]
-WIDTH = len(_TAGS) + 9
+WIDTH = len(_TAGS) + 10
+
+
+#: Features that set parts of a page apart: tags of surroundings and of articles, and telling names.
+_PARTS = [0, 1, 2, 3, 5, *range(len(_TAGS), len(_TAGS) + 3)]
 
 
 class Tree:
@@ -56,15 +61,38 @@ class Tree:
         runs: list[tuple[int, list[str]]] = [(0, [])]  # pieces of text between the limits of blocks
         unread: list[tuple] = []  # open elements of UNREAD, each with the state before it
 
-        at = 0
-        while m := _MARKUP.search(source, at):
+        count: Counter[str] = Counter()  # open elements by tag
+
+        def close(k: int) -> None:
+            count.subtract(self.tags[e] for e in open_[k:])
+            del open_[k:]
+
+        def begin(tag: str, marks: str) -> None:
+            self.parent.append(open_[-1])
+            self.depth.append(self.depth[open_[-1]] + 1)
+            self.tags.append(tag)
+            self.marks.append(marks)
+            linked.append(0)
+            open_.append(len(self.tags) - 1)
+            count[tag] += 1
+
+        def text(piece: str) -> None:
+            if len(self.tags) == 1 and piece.strip():  # text before any element begins the body
+                begin("body", "")
+                runs.append((1, []))
+            runs[-1][1].append(piece)
+            linked[open_[-1]] += len(piece) * (links > 0)
+
+        at, markup, unclosed = 0, _MARKUP, 0
+        while m := markup.search(source, at):
             if m.start() > at:
-                piece = source[at : m.start()]
-                runs[-1][1].append(piece)
-                linked[open_[-1]] += len(piece) * (links > 0)
+                text(source[at : m.start()])
             at = m.end()
             tag = (m[2] or m[5] or "").lower()
             closing, marks = m[1] or m[4], m[3] or m[6] or ""
+            if m[5] and ('"' in marks or "'" in marks):
+                unclosed += 1
+                markup = _UNQUOTED if unclosed > OPEN_QUOTES else markup
             if tag == "a":
                 links = max(0, links + (-1 if closing else 1))
             elif tag == "br":
@@ -84,16 +112,17 @@ class Tree:
                 del unread[k:]
                 if tag == "button" and self.tags[open_[n_open - 1]] in HEADINGS and not "".join(runs[n_runs - 1][1][:n_pieces]).strip():
                     continue  # the heading of a part that folds out
+                close(n_open)
                 for kept in (self.parent, self.depth, self.tags, self.marks, linked):
                     del kept[n_tags:]
-                del open_[n_open:], runs[n_runs:], runs[-1][1][n_pieces:]
+                del runs[n_runs:], runs[-1][1][n_pieces:]
                 linked[open_[-1]], links = n_linked, n_links
             elif tag in BLOCKS:
                 links = 0
                 if closing:
-                    for k in range(len(open_) - 1, 0, -1):
+                    for k in range(len(open_) - 1, 0, -1) if count[tag] > 0 else ():
                         if self.tags[open_[k]] == tag:
-                            del open_[k:]
+                            close(k)
                             break
                         if tag == "p" and self.tags[open_[k]] in CONTAINERS:
                             break
@@ -103,20 +132,15 @@ class Tree:
                     if tag == "body":
                         unread.clear()
                     ends = ENDS.get(tag, set()) | {"p"}
-                    for k in range(len(open_) - 1, unread[-1][1] - 1 if unread else 0, -1):
+                    for k in range(len(open_) - 1, unread[-1][1] - 1 if unread else 0, -1) if any(count[t] > 0 for t in ends) else ():
                         if self.tags[open_[k]] in ends:
-                            del open_[k:]
+                            close(k)
                         elif self.tags[open_[k]] in CONTAINERS:
                             break
                     if tag not in ("html", "hr"):
-                        self.parent.append(open_[-1])
-                        self.depth.append(self.depth[open_[-1]] + 1)
-                        self.tags.append(tag)
-                        self.marks.append(marks)
-                        linked.append(0)
-                        open_.append(len(self.tags) - 1)
+                        begin(tag, marks)
                 runs.append((open_[-1], []))
-        runs[-1][1].append(source[at:])
+        text(source[at:])
         texts = ((node, " ".join(html.unescape("".join(pieces)).split())) for node, pieces in runs)
         self.blocks = [(node, text) for node, text in texts if text]
         self.linked = linked
@@ -135,8 +159,9 @@ class Tree:
                 x[k, j] = tag in group
             if marks:
                 names = " ".join("".join(found) for found in _NAMES.findall(marks)).replace("_", "-")
-                x[k, -9:-5] = [bool(p.search(names)) for p in (_AWAY, _REPLIES, _TOWARDS)] + [bool(_HIDDEN.search(marks))]
-        x[:, -5], x[:, -4], x[:, -3] = linked > 0.5 * size, size < 40, size >= 200
+                x[k, -10:-6] = [bool(p.search(names)) for p in (_AWAY, _REPLIES, _TOWARDS)] + [bool(_HIDDEN.search(marks))]
+        x[:, -6], x[:, -5], x[:, -4] = linked > 0.5 * size, size < 40, size >= 200
+        x[:, -3] = not x[:, _PARTS].any()  # nothing on the page tells content from surroundings
         x[:, -2], x[:, -1] = np.array(self.depth) == 0, 1
         return x
 
@@ -183,7 +208,7 @@ def trained(steps: int = 400) -> tuple[np.ndarray, np.ndarray]:
     truth = np.zeros(len(forest.x))
     marks = [m for t in trees for m in t.marks]
     for k, parent in enumerate(forest.parent):
-        said = re.search(r"data-main=(\d)", marks[k])
+        said = re.search(r"data-main=(\d)", marks[k] if parent >= 0 else " ".join(marks[k : k + 3]))  # the root is like its body
         truth[k] = int(said[1]) if said else truth[parent] if parent >= 0 else 0
     inner = np.flatnonzero(forest.parent >= 0)
     seen = np.bincount((2 * truth[forest.parent[inner]] + truth[inner]).astype(int), minlength=4).reshape(2, 2)

@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -326,6 +327,31 @@ def test_main_text_of_unseen_pages():
     assert pages.main_texts([page, "", "<"], *pages.trained()) == [expected, "", ""]
 
 
+def test_plain_pages_and_linked_lists_keep_their_text():
+    long = "The bridge was closed for repairs and will open again in spring, said the mayor. " * 3
+    page = f"<body><nav><ul><li><a href=/>Home</a></ul></nav><article><h1>Bridge</h1><p>{long}</p><ul><li><a href=/a>First report</a><li><a href=/b>Second report</a></ul></article></body>"
+    plain = {
+        "<html><body><h1>Bridge</h1><p>It is closed.</p><p>It opens in spring.</p></body></html>": "Bridge\nIt is closed.\nIt opens in spring.",
+        "It is <b>closed</b>.": "It is closed.",
+        "<body>It is closed.</body>": "It is closed.",
+        "<p>It is closed.</p>": "It is closed.",
+        page: f"Bridge\n{long.strip()}\nFirst report\nSecond report",
+    }
+    assert pages.main_texts(list(plain), *pages.trained()) == list(plain.values())
+
+
+@pytest.mark.parametrize("bad", ["<a ", "<a '", "<a \"x'", "<div></section></p>", "</section>", "<blockquote>"])
+def test_page_time_grows_with_its_length(bad):
+    def seconds(n):
+        page = "<div>" * (n // 20) + bad * n
+        start = time.process_time()
+        pages.Tree(page)
+        return time.process_time() - start
+
+    seconds(2000)
+    assert seconds(32_000) < 40 * max(seconds(4000), 0.01)  # eight times the length
+
+
 @pytest.mark.parametrize(
     "between, text",
     [
