@@ -324,7 +324,7 @@ def test_main_text_of_unseen_pages():
         f"<ul><li>first<li>second</ul></main><div id='reader-comments'><p>{long}</p></div><footer>Imprint</footer>"
     )
     expected = f"Bridge & road\n{long.strip()}\nShort one.\nfirst\nsecond"
-    assert pages.main_texts([page, "", "<"], *pages.trained()) == [expected, "", ""]
+    assert pages.main_texts([page, "", "<"], *pages.trained()) == [expected, "", "<"]  # a lone "<" is text
 
 
 def test_plain_pages_and_linked_lists_keep_their_text():
