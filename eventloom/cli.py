@@ -54,7 +54,7 @@ def main(argv=None) -> None:
     b.add_argument("--warehouse", required=True)
     b.add_argument("--start", required=True, type=dt.date.fromisoformat)
     b.add_argument("--end", required=True, type=dt.date.fromisoformat)
-    b.add_argument("--report-only", action="store_true", help="do not stop when a batch check fails")
+    b.add_argument("--stop-on-failure", action="store_true", help="stop before loading a batch that fails a check")
     args = p.parse_args(argv)
 
     spark = session()
@@ -76,7 +76,7 @@ def main(argv=None) -> None:
         ).where(F.col("day").between(F.lit(args.start), F.lit(args.end)))
         expected = quality.expected_columns(read_table(spark, args.tables, "source_columns"))
         days = daily.staged_days(staged)
-        daily.backfill(Warehouse(spark, args.warehouse), staged, days, expected=expected, stop_on_failure=not args.report_only)
+        daily.backfill(Warehouse(spark, args.warehouse), staged, days, expected=expected, stop_on_failure=args.stop_on_failure)
 
 
 if __name__ == "__main__":

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventloom.functions import is_valid_json, json_object_map, normalize_json
 from eventloom.plans import metrics, web
-from eventloom.plans.daily import BatchCheckFailed, load_pages, stage_from_pages
+from eventloom.plans.daily import BatchCheckFailed, backfill, load_pages, stage_from_pages
 from eventloom.plans.storage import Warehouse
 from eventloom.schemas import ATTRIBUTION_SCHEMA, EVENT_SCHEMA, METRICS_SCHEMA, PAGES_SCHEMA
 from eventloom.sources import distinct_pages
@@ -168,3 +168,17 @@ def test_pages_fetched_twice_count_once(spark):
     page = pages_of(spark, [("App events", DAY, [fields("a", "2021-05-02T00:00:00Z")])] * 3 + [("Web events", DAY, [])])
     for most in (0, 10):
         assert sorted(r.page_id for r in distinct_pages(page, most).collect()) == [0, 3]
+
+
+def test_backfill_stops_before_a_batch_that_fails_a_check(spark, scratch):
+    noon = dt.datetime(2021, 5, 2, 12, tzinfo=UTC)
+    wh = warehouse(spark, scratch, [event("old", noon)])
+    rows = spark.createDataFrame([event("new", noon)], EVENT_SCHEMA).withColumn("day", F.lit(DAY))
+    staged = rows.withColumn("source", F.lit("app_events")).unionByName(rows.withColumn("source", F.lit("web_events")))
+    expected = spark.createDataFrame([("app_events", "platform", True), ("web_events", "id", True)], "source string, column_name string, not_null boolean")
+    with pytest.raises(BatchCheckFailed, match="platform"):
+        backfill(wh, staged, [DAY], expected=expected)
+    assert [r.id for r in wh.events().collect()] == ["old"] and not wh.done_days()
+    backfill(wh, staged, [DAY], expected=expected, stop_on_failure=False)
+    assert [r.id for r in wh.events().collect()] == ["new", "new"] and wh.done_days() == {DAY}
+    assert [r.column_name for r in spark.read.parquet(wh.path("validation")).where("failed and check = 'absent_column'").collect()] == ["platform"]
