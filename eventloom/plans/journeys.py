@@ -1,26 +1,29 @@
-"""What users do over time: sessions, returns in later weeks and first app events after a campaign."""
+"""What users do over time: sessions, paths through them, returns in later weeks and first app events after a campaign."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventloom.functions import event_kind, utc_date
+from eventloom.functions import event_kind, is_app, is_web, json_object_map, utc_date
+from eventloom.operators.chain import link_chain
 from eventloom.plans.attribution import first_touch_attribution_full
+from eventloom.plans.web import string_member
 from eventloom.sources import read_table
 
 GAP_MINUTES = 30
+#: Columns of a session, or of a part of one.
+PART_COLUMNS = ["user_id", "started_at", "ended_at", "n_events", "n_app"]
 
 
-def sessions(events: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
-    """Runs of each identified user's events with less than ``gap_minutes`` between neighbours.
+def session_parts(events: DataFrame, app: Column, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """Sessions within each (user, hour), which :func:`join_sessions` joins; ``app`` tells which rows count as app events.
 
-    Events are first joined within (user, hour), so a very active user is spread over many tasks. What meets per user
-    afterwards is a few rows for each hour, however many events it had.
+    A very active user is so spread over many tasks, and leaves a few rows for each hour, however many events it had.
     """
     at, gap = F.unix_micros("created_at"), gap_minutes * 60_000_000
     rows = events.where(F.col("user_id").isNotNull()).select(
-        "user_id", "created_at", at.alias("at"), (event_kind() == "app").cast("long").alias("app"), F.floor(at / 3_600_000_000).alias("hour")
+        "user_id", "created_at", at.alias("at"), app.cast("long").alias("app"), F.floor(at / 3_600_000_000).alias("hour")
     )
     hour = Window.partitionBy("user_id", "hour").orderBy("at")
     starts = F.coalesce((F.col("at") - F.lag("at").over(hour) >= gap).cast("int"), F.lit(0))
@@ -28,13 +31,52 @@ def sessions(events: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
     parts = part.groupBy("user_id", "hour", "part").agg(
         F.min("created_at").alias("started_at"), F.max("created_at").alias("ended_at"), F.count(F.lit(1)).alias("n_events"), F.sum("app").alias("n_app")
     )
+    return parts.select(*PART_COLUMNS)
+
+
+def join_sessions(parts: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """Join a user's parts of sessions that overlap or lie less than ``gap_minutes`` apart."""
     user = Window.partitionBy("user_id").orderBy("started_at")
-    apart = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(user)) >= gap
-    joined = parts.withColumn("starts", F.coalesce(apart.cast("int"), F.lit(0))).withColumn("session", F.sum("starts").over(user))
+    last = F.max("ended_at").over(user.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.unix_micros("started_at") - F.unix_micros(last) >= gap_minutes * 60_000_000
+    joined = parts.withColumn("starts", F.coalesce(apart.cast("int"), F.lit(0)))
+    joined = joined.withColumn("session", F.sum("starts").over(user.rowsBetween(Window.unboundedPreceding, 0)))
     found = joined.groupBy("user_id", "session").agg(
         F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("n_events").alias("n_events"), F.sum("n_app").alias("n_app")
     )
-    return found.select("user_id", "started_at", "ended_at", "n_events", "n_app", (F.col("n_events") - F.col("n_app")).alias("n_web"))
+    return found.select(*PART_COLUMNS, (F.col("n_events") - F.col("n_app")).alias("n_web"))
+
+
+def sessions(events: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """Runs of each identified user's events with less than ``gap_minutes`` between neighbours."""
+    return join_sessions(session_parts(events, is_app(), gap_minutes), gap_minutes)
+
+
+def steps(events: DataFrame) -> DataFrame:
+    """``user_id``, ``created_at``, ``id`` and ``step``: the app event or the web page that a row stands for."""
+    rows = events.where(F.col("user_id").isNotNull()).withColumn("meta", F.when(is_web(), json_object_map("metadata")))
+    named = lambda kind, name: F.concat(F.lit(kind), F.coalesce(name, F.lit("")))
+    step = F.when(is_app(), named("app:", F.col("event_type"))).otherwise(named("web:", string_member("page_path")))
+    return rows.select("user_id", "created_at", "id", step.alias("step"))
+
+
+def paths(steps: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """How often users take three steps one after another within a session, and how many users do.
+
+    A step repeated at once counts as one. Each row is linked with its neighbours in the user's chain, which no task holds
+    whole: once to drop the repeats, and again to read the steps before and after each one that is left.
+    """
+    order = ["created_at", "id", "step"]
+    linked = link_chain(steps.withColumn("mark", F.struct("created_at", "step")), "user_id", order, "mark")
+    before = F.col("previous_id")
+    idle = F.unix_micros("created_at") - F.unix_micros(before["created_at"])
+    starts = F.coalesce(idle >= gap_minutes * 60_000_000, F.lit(True))
+    moves = linked.withColumn("starts", starts).where(F.col("starts") | (F.col("step") != before["step"]))
+    linked = link_chain(moves.select("user_id", *order, F.struct("step", "starts").alias("mark")), "user_id", order, "mark")
+    middle = linked.where(~F.col("mark.starts") & ~F.col("next_id.starts"))
+    path = [F.col("previous_id.step").alias("step_1"), F.col("step").alias("step_2"), F.col("next_id.step").alias("step_3")]
+    per_user = middle.groupBy(*path, "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_user.groupBy("step_1", "step_2", "step_3").agg(F.sum("n").alias("n_paths"), F.count(F.lit(1)).alias("n_users"))
 
 
 def retention(events: DataFrame) -> DataFrame:
@@ -64,6 +106,11 @@ def user_sessions(spark: SparkSession, root: str) -> DataFrame:
     return sessions(read_table(spark, root, "event_store"))
 
 
+def session_paths(spark: SparkSession, root: str) -> DataFrame:
+    """The three steps that users take one after another within a session, across app and web, with their counts."""
+    return paths(steps(read_table(spark, root, "event_store")))
+
+
 def weekly_retention(spark: SparkSession, root: str) -> DataFrame:
     """Share of the users first seen in a week who come back in each later week."""
     return retention(read_table(spark, root, "event_store"))

@@ -28,6 +28,12 @@ def may_carry_tags(source: str = "metadata"):
     return c.contains("utm") | c.contains("\\u")
 
 
+def string_member(name: str, source: str = "metadata"):
+    """A member of the parsed map ``meta``, if it is a JSON string in ``source`` (the map holds numbers as text too)."""
+    kind = F.schema_of_variant(F.from_json(F.col(source), f"struct<{name}: variant>")[name])
+    return F.when(F.map_contains_key("meta", F.lit(name)) & (kind == "STRING"), F.col("meta")[name])
+
+
 def with_meta(df: DataFrame, source: str = "metadata", *, only_if=None) -> DataFrame:
     """Add ``meta`` (top-level metadata members as a map), ``page_search`` and ``has_page_search``.
 
@@ -37,14 +43,8 @@ def with_meta(df: DataFrame, source: str = "metadata", *, only_if=None) -> DataF
     meta = json_object_map(F.col(source))
     if only_if is not None:
         meta = F.when(only_if, meta)
-    # page_search counts only when it is a JSON string (the map holds numbers as text too).
-    kind = F.schema_of_variant(F.from_json(F.col(source), "struct<page_search: variant>")["page_search"])
     has_key = F.coalesce(F.map_contains_key("meta", F.lit("page_search")), F.lit(False))
-    return df.withColumn("meta", meta).select(
-        "*",
-        F.when(has_key & (kind == "STRING"), F.col("meta")["page_search"]).alias("page_search"),
-        has_key.alias("has_page_search"),
-    )
+    return df.withColumn("meta", meta).select("*", string_member("page_search", source).alias("page_search"), has_key.alias("has_page_search"))
 
 
 def with_tags(df: DataFrame) -> DataFrame:

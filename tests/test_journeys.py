@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from eventloom.plans import journeys
 from eventloom.plans.storage import Warehouse
 from eventloom.schemas import ATTRIBUTION_SCHEMA, EVENT_SCHEMA, METRICS_SCHEMA
+from tests.conftest import data_dir
 
 START = dt.datetime(2021, 5, 3, 23, 0, tzinfo=dt.timezone.utc)  # a Monday
 
@@ -50,3 +51,37 @@ def test_repair_keeps_one_whole_row_per_id(spark, scratch):
     assert len(rows) == 2 and rows <= {("a", "x", "ios"), ("a", "y", None), ("b", None, "ios")}
     wh.repair_attribution()
     assert [r.visited_at.day for r in wh.attribution().collect()] == [START.day]
+
+
+def test_paths_skip_repeats_and_stay_within_sessions(spark):
+    made = [("a", "x", 0, "A"), ("b", "x", 1, "A"), ("c", "x", 29, "B"), ("d", "x", 58, "A"), ("d", "x", 58, "A"), ("e", "x", 61, "B"), ("f", "x", 91, "C"), ("g", "x", 92, "D")]
+    made += [("h", "y", 0, "A"), ("i", "y", 5, "B"), ("j", "y", 5, "A"), ("k", "z", 0, "A"), ("l", "z", 1, "B"), ("m", "z", 31, "C")]
+    rows = spark.createDataFrame([(u, START + dt.timedelta(minutes=m), i, s) for i, u, m, s in made], "user_id string, created_at timestamp, id string, step string")
+    assert {tuple(r) for r in journeys.paths(rows).collect()} == {("A", "B", "A", 2, 2), ("B", "A", "B", 1, 1)}
+
+
+def test_paths_equal_a_plain_walk_through_each_chain(spark):
+    rows = journeys.steps(spark.read.parquet(f"{data_dir('odd')}/event_store.parquet"))
+    chains, walked = {}, {}
+    for r in rows.collect():
+        chains.setdefault(r.user_id, []).append((r.created_at, r.id, r.step))
+    for user, chain in chains.items():
+        last, taken = None, []
+        for at, _, step in sorted(chain):
+            if last is None or at - last >= dt.timedelta(minutes=30):
+                taken = []
+            if not taken or taken[-1] != step:
+                taken.append(step)
+                if len(taken) > 2:
+                    walked.setdefault(tuple(taken[-3:]), []).append(user)
+            last = at
+    assert {tuple(r) for r in journeys.paths(rows).collect()} == {(*path, len(users), len(set(users))) for path, users in walked.items()}
+    assert walked
+
+
+def test_steps_name_app_events_and_pages(spark):
+    full = [("a", "ios", "tap", None), ("b", "ios", None, None), ("c", None, "page_view", '{"page_path": "/p"}'), ("d", None, None, '{"page_path": 3}'), ("e", None, None, "{")]
+    rows = [tuple({"id": i, "user_id": "x", "created_at": START, "platform": p, "event_type": e, "metadata": m}.get(f.name) for f in EVENT_SCHEMA.fields) for i, p, e, m in full]
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EVENT_SCHEMA.fields)
+    found = journeys.steps(spark.createDataFrame(rows, fields)).orderBy("id").collect()
+    assert [r.step for r in found] == ["app:tap", "app:", "web:/p", "web:", "web:"]
