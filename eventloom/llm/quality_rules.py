@@ -125,5 +125,5 @@ def quality_report(docs: DataFrame) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
-    """Measures and verdict of every stored document."""
-    return quality_report(read_table(spark, tables, "documents"))
+    """Measures and verdict of every stored document, without the rule that came first, which depends on measured times."""
+    return quality_report(read_table(spark, tables, "documents")).drop("failed_rule")
