@@ -63,6 +63,50 @@ def test_multi_touch_equals_row_by_row_statement(spark, dataset):
     assert sum(r.credit for r in got) == pytest.approx(converted)
 
 
+def test_removal_effect_of_known_paths(spark):
+    rows = [visit("a", 1, "x"), visit("a", 2, "y"), app("a", 3), visit("a", 4, "z"), visit("b", 1, "x"), visit("c", 1, "y"), visit("c", 1, "w", id="w"), app("c", 9), app("d", 1)]
+    got = touchpoints.removal_effects(touchpoints.source_moves(touchpoints.touches_until_conversion(table(spark, rows), ["utm_source"]))).collect()
+    # Start leads to x (2/3) or y (1/3), x to y or away, y to w or a conversion, and w to a conversion.
+    assert_same_rows(got, [("x", 2, 1 / 2, 2 / 4), ("y", 2, 1.0, 2 / 2), ("w", 1, 1 / 2, 2 / 4)])
+    nobody = touchpoints.source_moves(touchpoints.touches_until_conversion(table(spark, rows[4:5]), ["utm_source"]))
+    assert touchpoints.removal_effects(nobody).collect() == []
+
+
+@pytest.mark.parametrize("dataset", ["odd", "sf0.001"])
+def test_removal_effect_equals_the_chain_without_each_source(spark, dataset):
+    users = defaultdict(lambda: ([], []))
+    for r in spark.read.parquet(f"{data_dir(dataset)}/event_store.parquet").collect():
+        if r.user_id is not None:
+            tags = None if brute.is_app(r) else brute.campaign_tags(r.metadata)
+            if tags is None:
+                users[r.user_id][1].append(r.created_at)
+            elif tags:
+                source = tags.get("utm_source")
+                users[r.user_id][0].append((r.created_at, r.id, source is not None, source or "", (source,)))
+    moves, n, converted, paths = defaultdict(Counter), Counter(), 0, 0
+    for visits, apps in users.values():
+        if visits:
+            end = min((t for t in apps if t > min(visits)[0]), default=None)
+            path = [v[-1] for v in sorted(visits) if end is None or v[0] < end]
+            n.update(path)
+            paths += 1
+            converted += end is not None
+            for a, b in zip(["start", *path], [*path, "lost" if end is None else "converted"]):
+                moves[a][b] += 1
+
+    def chance(removed=None):
+        p = dict.fromkeys(moves, 0.0) | {"converted": 1.0, "lost": 0.0}
+        for _ in range(3000):
+            for a, to in moves.items():
+                p[a] = sum(k * (0.0 if b == removed else p[b]) for b, k in to.items()) / to.total()
+        return p["start"]
+
+    assert chance() == pytest.approx(converted / paths)
+    effect = {s: 1 - chance(s) / chance() for s in n}
+    want = [(s[0], n[s], e, converted * e / sum(effect.values())) for s, e in effect.items()]
+    assert_same_rows(touchpoints.source_removal_effect(spark, data_dir(dataset)).collect(), want)
+
+
 def test_shared_and_busy_devices(spark):
     at = lambda k: dt.datetime(2021, 5, 2, tzinfo=UTC) + dt.timedelta(minutes=7 * k)
     event = lambda k, device, user: {"id": str(k), "created_at": at(k), "device_id": device, "user_id": user}
