@@ -16,7 +16,7 @@ from eventloom.sources import read_table
 
 #: What may stand before a licence's name: a subject, the grant and other licences. Conditions and denials grant nothing.
 _UNDER = (
-    r"((?!(if|when|whether|unless|no|not|none|some|many|most|any) )([^ ]+ ){1,8}?(is|are) ((also|now|dual|free|open|source|software|made|and) )*)?"
+    r"((?!(if|when|whether|unless|no|not|none|nothing|neither|never|nor|unlike|some|many|most|any) )([^ ]+ ){1,8}?(is|are) ((also|now|dual|free|open|source|software|made|and) )*)?"
     r"(dual )?(licen[sc]ed|released|distributed|published|available)( and (licen[sc]ed|released|distributed|published|available))? under "
     r"(the terms of )?(([^ ]+ ){1,12}?(and|or) )?((either|both) )?(of )?((the|a|an) )?"
 )
@@ -40,6 +40,12 @@ SENTENCES = {
     "bsd-names": r"([0-9]\.? )?neither the name of .* nor the names of its contributors may be used to endorse or promote products.*",
     "gpl-3-named": _UNDER + r"(gnu general public licen[sc]e|gnu gpl|gpl) ?(version |v)?3(\.0)?" + _MORE,
     "gpl-2-named": _UNDER + r"(gnu general public licen[sc]e|gnu gpl|gpl) ?(version |v)?2(\.0)?" + _MORE,
+    "bsd-3-named": _UNDER + r"((new|revised|modified) bsd|bsd 3 clause|3 clause bsd)( licen[sc]e)?" + _MORE,
+    "bsd-2-named": _UNDER + r"((simplified|freebsd) bsd|bsd 2 clause|2 clause bsd)( licen[sc]e)?" + _MORE,
+    "lgpl-named": _UNDER + r"(gnu (lesser|library) general public licen[sc]e|gnu lgpl|lgpl)" + _MORE,
+    "lgpl-grant": r"(.* is free software )?you can redistribute it and or modify it under the terms of the gnu (lesser|library) general public license.*",
+    "mpl-2-named": _UNDER + r"(mozilla public licen[sc]e|mpl) ?(version |v)?2(\.0)?" + _MORE,
+    "mpl-2-notice": r"this source code form is subject to the terms of the mozilla public license.*",
     "gpl-grant": r"(.* is free software )?you can redistribute it and or modify it under the terms of the gnu general public license.*",
     "gpl-warranty": r".* is distributed in the hope that it will be useful but without any warranty.*",
     "cc-by-named": _UNDER + r"(cc by|creative commons attribution)" + _CC_MORE,
@@ -48,8 +54,35 @@ SENTENCES = {
     "all-rights-reserved": r"(copyright .* )?all rights reserved",
 }
 
-#: Licences by the sentences that prove them, in this order.
+#: Licences by the short names that stand in titles, in ``License:`` lines and in SPDX marks, normalised like sentences.
+NAMES = {
+    "apache 2.0": "Apache-2.0",
+    "apache license 2.0": "Apache-2.0",
+    "apache license version 2.0": "Apache-2.0",
+    "mit": "MIT",
+    "isc": "ISC",
+    "bsd 2 clause": "BSD-2-Clause",
+    "bsd 3 clause": "BSD-3-Clause",
+    "gpl 2.0": "GPL-2.0",
+    "gplv2": "GPL-2.0",
+    "gpl 3.0": "GPL-3.0",
+    "gplv3": "GPL-3.0",
+    "lgpl 2.1": "LGPL",
+    "lgpl 3.0": "LGPL",
+    "mpl 2.0": "MPL-2.0",
+    "mozilla public license 2.0": "MPL-2.0",
+    "mozilla public license version 2.0": "MPL-2.0",
+    "cc by 4.0": "CC-BY",
+    "cc by sa 4.0": "CC-BY-SA",
+    "cc by nc 4.0": "CC-BY-NC",
+}
+#: What stands around a short name, and the mark after which unknown names may stand beside known ones.
+_AROUND = r"^(.*spdx license identifier |licen[sc]e )?(the )?| (licen[sc]e)( mit)?$| (only|or later)(?= |$)| with .*$"
+_SPDX = r"(^| )spdx license identifier "
+
+#: Licences by the sentences that prove them, in this order. ``name:`` stands for a short name.
 RULES = [
+    *((name, [f"name:{name}"]) for name in dict.fromkeys(NAMES.values())),
     ("Apache-2.0", ["apache-2-named"]),
     ("Apache-2.0", ["apache-2-compliance", "apache-2-copy"]),
     ("MIT", ["mit-named"]),
@@ -60,6 +93,12 @@ RULES = [
     ("GPL-3.0", ["gpl-3-named"]),
     ("GPL-2.0", ["gpl-2-named"]),
     ("GPL", ["gpl-grant", "gpl-warranty"]),
+    ("BSD-3-Clause", ["bsd-3-named"]),
+    ("BSD-2-Clause", ["bsd-2-named"]),
+    ("LGPL", ["lgpl-named"]),
+    ("LGPL", ["lgpl-grant", "gpl-warranty"]),
+    ("MPL-2.0", ["mpl-2-named"]),
+    ("MPL-2.0", ["mpl-2-notice"]),
     ("CC-BY", ["cc-by-named"]),
     ("CC-BY-SA", ["cc-by-sa-named"]),
     ("CC-BY-NC", ["cc-by-nc-named"]),
@@ -68,7 +107,8 @@ RULES = [
 
 #: Every known sentence has one of these words, so other texts and sentences need no look-up.
 TRIGGERS = r"(?i)licen[sc]e|permission|redistribut|all\s+rights\s+reserved|copyright|without\s+(any\s+)?warranty"
-_SENTENCE_END = r"(?<=[.;:!?])\s+|\n\s*\n"
+#: A colon after "License" or "Identifier" keeps the name that follows in the same sentence.
+_SENTENCE_END = r"(?<=[.;:!?])(?<!(?i:licen[sc]e|identifier):)\s+|\n\s*\n"
 
 
 def _normal(sentence: Column) -> Column:
@@ -76,8 +116,16 @@ def _normal(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(spaced, " +", " "))
 
 
+def _short_names(sentence: Column) -> Column:
+    """Licences of a sentence that consists of short names only, or of those known after an SPDX mark."""
+    known = F.create_map(*[F.lit(x) for name, licence in NAMES.items() for x in (name, f"name:{licence}")])
+    parts = F.split(F.regexp_replace(sentence, _AROUND, ""), " (?:and|or) ")
+    return let(F.transform(parts, lambda p: known[p]), lambda f: F.when(sentence.rlike(_SPDX) | F.forall(f, lambda x: x.isNotNull()), f).otherwise(F.array()))
+
+
 def _identifiers(sentence: Column) -> Column:
-    return F.array(*[F.when(sentence.rlike(f"^(?:{pattern})$"), F.lit(name)) for name, pattern in SENTENCES.items()])
+    whole = F.array(*[F.when(sentence.rlike(f"^(?:{pattern})$"), F.lit(name)) for name, pattern in SENTENCES.items()])
+    return F.concat(whole, _short_names(sentence))
 
 
 def known_sentences(text: Column, end: str) -> Column:

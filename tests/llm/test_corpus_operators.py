@@ -178,6 +178,18 @@ def test_standard_notices_of_every_licence(spark):
         ("Copyright 2020 A. Person. All rights reserved.", ["Proprietary"]),
         ("This project is not licensed under the MIT License.", []),
         ("If your code is licensed under the MIT License, add a notice.", []),
+        ("Nothing here is licensed under the MIT License.", []),
+        ("// SPDX-License-Identifier: MIT\nint main() {}", ["MIT"]),
+        ("# SPDX-License-Identifier: (GPL-2.0-or-later WITH Linux-syscall-note)", ["GPL-2.0"]),
+        ("/* SPDX-License-Identifier: GPL-2.0-only OR BSD-3-Clause OR Unknown-1.0 */", ["BSD-3-Clause", "GPL-2.0"]),
+        ("MIT License\n\nMore text.", ["MIT"]),
+        ("The MIT License (MIT)\n", ["MIT"]),
+        ("Name: x\nLicense: Apache-2.0\nVersion: 1", ["Apache-2.0"]),
+        ("License: to be decided", []),
+        ("Driving license or mit", []),
+        ("Licensed under the BSD 3-Clause License.", ["BSD-3-Clause"]),
+        ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\nfile, You can obtain one at the site.", ["MPL-2.0"]),
+        (gpl.format(";", ";", 2).replace("GNU General", "GNU Lesser General"), ["LGPL"]),
     ]
     rows = licenses.scan_licenses(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(notices)], "doc_id long, text string")).collect()
     assert {r.doc_id: r.licenses for r in rows} == {i: names for i, (_, names) in enumerate(notices)}
