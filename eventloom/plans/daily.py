@@ -51,14 +51,15 @@ def stage_from_pages(
     records are first checked for expected fields: the report goes to
     ``required_columns/day=D`` and a required field that no record of a
     source carries stops the run. Without ``allow_empty`` a source table with
-    no record that day stops it too, and so do pages that don't form a
-    complete chain. A record that breaks a load rule, invalid JSON among them,
+    no record that day stops it too, and so does a page that another one names
+    as the next but that isn't saved; a day may have been fetched several
+    times. A record that breaks a load rule, invalid JSON among them,
     is quarantined with its reasons and isn't staged; when ``lenient`` is
     false, invalid JSON stops the run before anything is staged.
     """
-    broken = ingest.cursor_report(pages.where(F.col("request_day") == F.lit(day))).where("not complete").collect()
-    if broken:
-        raise BatchCheckFailed(f"pages missing on {day}: {sorted(r.source_table for r in broken)}")
+    missing = ingest.missing_pages(pages.where(F.col("request_day") == F.lit(day))).select("source_table").distinct().collect()
+    if missing:
+        raise BatchCheckFailed(f"pages missing on {day}: {sorted(r.source_table for r in missing)}")
     records = ingest.load_rule_breaks(unwrap_pages(pages.where(F.col("request_day") == F.lit(day)))).checkpoint()
     if source_columns is not None:
         report = ingest.missing_fields(records, source_columns).withColumn("source", slugify("source_table"))

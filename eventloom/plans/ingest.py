@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eventloom.functions import in_day, is_valid_json, normalize_json, parse_instant, slugify, utc_date
 from eventloom.schemas import APP_SOURCE, EVENT_COLUMNS, JSON_COLUMNS, WEB_SOURCE
 from eventloom.sources import read_table, unwrap_pages
-from eventloom.sources.pages import page_summaries
+from eventloom.sources.pages import PAGE_KEY, page_summaries
 
 # Fields a record needs to be loadable; App events also need event_type.
 REQUIRED_FIELDS = ["id", "ip_address", "device_id", "uuid"]
@@ -133,6 +133,22 @@ def cursor_report(pages: DataFrame) -> DataFrame:
     )
 
 
+def missing_pages(pages: DataFrame) -> DataFrame:
+    """Pages that are not saved although a saved page names them as the next one, and first pages that are not saved.
+
+    Every fetch of a day gets offsets of its own from the source, so a day that was fetched again has several chains of pages,
+    and no page is missing when all of them go on to their ends. Returns the key columns of the missing pages.
+    """
+    saved = page_summaries(pages)
+    named = saved.where(F.col("next_offset").isNotNull()).select(
+        "source_table", "request_day", (F.col("page_no") + 1).alias("page_no"), F.col("next_offset").alias("request_offset")
+    )
+    first = saved.select("source_table", "request_day", F.lit(1).alias("page_no"), F.lit(None).cast("string").alias("request_offset"))
+    due, found = named.unionByName(first).distinct().alias("due"), saved.alias("found")
+    same = [F.col(f"due.{c}").eqNullSafe(F.col(f"found.{c}")) for c in PAGE_KEY]
+    return due.join(found, same, "left_anti")
+
+
 def record_counts(pages: DataFrame, sources=(APP_SOURCE, WEB_SOURCE)) -> DataFrame:
     """Record occurrences per expected (source_table, request_day), 0 for a pair without pages.
 

@@ -153,11 +153,16 @@ class PagedRecordsReader(DataSourceReader):
     def read(self, partition: TablePartition) -> Iterator[tuple]:
         transport = transport_for(self.options)
         for walk, table, day in partition.walks:
-            offset, page_no = None, 1
-            while offset or page_no == 1:
-                row, offset = fetch_page(transport, (walk << 32) + page_no, table, day, page_no, offset)
-                yield row
-                page_no += 1
+            yield from self._walk(transport, walk, table, day)
+
+    @staticmethod
+    def _walk(transport, walk: int, table: str, day: str) -> Iterator[tuple]:
+        """All pages of one table and day."""
+        offset, page_no = None, 1
+        while offset or page_no == 1:
+            row, offset = fetch_page(transport, (walk << 32) + page_no, table, day, page_no, offset)
+            yield row
+            page_no += 1
 
 
 class PagedRecordsStreamReader(SimpleDataSourceStreamReader):

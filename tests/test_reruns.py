@@ -60,6 +60,21 @@ def test_incomplete_chain_stops_staging(spark, scratch):
         stage_from_pages(Warehouse(spark, scratch), pages, DAY)
 
 
+def test_day_fetched_twice_is_staged_whole(spark, scratch):
+    """The second fetch has offsets of its own, so the day's pages form two chains; all records are made up."""
+    def page(k, source, no, offset, following):
+        when = dt.datetime(2021, 5, 3, tzinfo=UTC)
+        record = {"id": f"r{k}", "createdTime": "", "fields": fields(f"e{k}", "2021-05-02T10:00:00Z")}
+        return k, source, DAY, no, offset, when, 200, json.dumps({"records": [record]} | ({"offset": following} if following else {}))
+
+    rows = [page(1, "App events", 1, None, "a"), page(2, "App events", 2, "a", None), page(3, "App events", 1, None, "b"), page(4, "App events", 2, "b", "c"), page(5, "App events", 3, "c", None), page(6, "Web events", 1, None, None)]
+    staged = stage_from_pages(Warehouse(spark, scratch), spark.createDataFrame(rows, PAGES_SCHEMA), DAY)
+    assert sorted(r.id for r in staged.collect()) == ["e1", "e2", "e4", "e5", "e6"]  # the first page counts once
+    for gone in ({1, 3}, {2}, {5}):
+        with pytest.raises(BatchCheckFailed, match="pages missing"):
+            stage_from_pages(Warehouse(spark, scratch), spark.createDataFrame([r for r in rows if r[0] not in gone], PAGES_SCHEMA), DAY)
+
+
 @pytest.mark.parametrize("text", ["{'a':1}", '{"a":1}x', '{"a":NaN}', '{"page_search":"?utm_source=x"} tail', '{"a":1}],[2', '{"a":1},{"b":2}', "", "[1]"])
 def test_invalid_metadata_has_no_members(spark, text):
     assert spark.createDataFrame([(text,)], "t string").select(json_object_map("t")).first()[0] is None
