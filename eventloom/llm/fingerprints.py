@@ -40,7 +40,7 @@ def fingerprint(text: Column) -> Column:
 
         def filled(bins: Column) -> Column:
             own = lambda i: F.array_position(bins, i).cast("int")
-            lent = lambda i: own(F.filter(F.get(orders, i), lambda j: F.array_contains(bins, j))[0])
+            lent = lambda i: own(F.array_intersect(F.get(orders, i), bins)[0])  # in the order of the first array
             place = lambda i: let(own(i), lambda p: F.when(p > 0, p).otherwise(lent(i)))
             return let(value, lambda v: F.concat_ws("", F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)), lambda i: F.substring(v, place(i), F.lit(1)))))
 

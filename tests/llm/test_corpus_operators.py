@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from eventloom.llm import fingerprints, language_model, licenses, near_duplicates, packing, pages, pieces, quality_rules, token_files, toxicity
+from eventloom.llm.textcolumns import window_hashes, words
 from eventloom.llm.tokens import TokenEncoder, default_tokenizer_file
 
 WORDS = [a + b for a, b in itertools.product(["ka", "lo", "mi", "ru", "Te", "vé"], ["do", "na", "shi", "x", "12", "."])]
@@ -387,6 +388,13 @@ def test_main_text_goes_on_after_embedded_elements(between, text):
     assert pages.main_texts([page], *pages.trained()) == [f"{long.strip()}\n{text}{long.strip()}"]
 
 
+def test_empty_bins_borrow_in_their_own_order(spark):
+    text = F.lit("one two three four five six seven eight")
+    found, hashes, orders = spark.range(1).select(fingerprints.fingerprint(text), window_hashes(words(text), fingerprints.SHINGLE_WORDS), fingerprints._borrow_orders()).first()
+    bins = {(h >> 57) + 64: h & 15 for h in sorted(hashes, reverse=True)}
+    assert len(hashes) == 4 and found == "".join(f"{bins[i if i in bins else next(j for j in orders[i] if j in bins)]:x}" for i in range(128))
+
+
 def test_fingerprints_estimate_common_shingles(spark):
     texts = ODD + made_up(60, seed=2) + [t + " " + t[:200] for t in made_up(5)]
     docs = spark.createDataFrame([(3 * i, t) for i, t in enumerate(texts)], "doc_id long, text string")
